@@ -1,18 +1,17 @@
 """What counts as a missing value or as an equal row. NaN and the infinities are missing."""
 
-import operator
 import sys
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FLOATING_TYPES = ("double", "float")
+_LARGEST = sys.float_info.max
 
 
 def is_finite(number: Column) -> Column:
     """True for an ordinary number. Written as a range so that Parquet scans can apply it."""
-    return number.between(-sys.float_info.max, sys.float_info.max)
+    return number.between(-_LARGEST, _LARGEST)
 
 
 def finite(number: Column) -> Column:
@@ -20,22 +19,23 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def clip(number: Column, bound: float) -> Column:
-    """The number held within plus or minus ``bound``; a missing one gives null."""
-    return F.when(is_finite(number), F.greatest(F.lit(-bound), F.least(F.lit(bound), number)))
-
-
-def presence(df: DataFrame) -> dict[str, Column]:
-    """For every column, a never-null test that its value is not missing."""
-    tests = {name: F.col(name).isNotNull() for name in df.columns}
+def presence(df: DataFrame) -> dict[str, str]:
+    """For every column, a never-null SQL test that its value is not missing."""
+    tests = {name: f"`{name}` IS NOT NULL" for name in df.columns}
     for name in floating_columns(df):
-        tests[name] &= is_finite(F.col(name))
+        tests[name] += f" AND `{name}` BETWEEN {-_LARGEST} AND {_LARGEST}"
     return tests
 
 
 def is_whole(df: DataFrame) -> Column:
     """True if no column of the row is missing; never null."""
-    return reduce(operator.and_, presence(df).values())
+    return F.expr(" AND ".join(presence(df).values()))
+
+
+def clipped(name: str, bound: float) -> Column:
+    """The named number held within plus or minus ``bound``; a missing one gives null."""
+    held = f"greatest({-bound}D, least({bound}D, `{name}`))"
+    return F.expr(f"CASE WHEN abs(`{name}`) <= {_LARGEST} THEN {held} END")
 
 
 def floating_columns(df: DataFrame) -> list[str]:

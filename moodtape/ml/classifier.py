@@ -37,6 +37,10 @@ PREDICTION = "predicted_bucket"
 PROBABILITIES = [f"prob_{bucket.lower()}" for bucket in BUCKETS]
 TEST_PREDICTION_COLUMNS = [*DAY_KEY, LABEL, TARGET, PREDICTION, *PROBABILITIES]
 FORECAST_INPUTS = [*DAY_KEY, "realized_pnl", "trades_count"]
+FORECAST_SCHEMA = """
+    account string, trade_date date, realized_pnl double, trades_count bigint,
+    predicted_next_day_bucket string, prob_loss double, prob_neutral double, prob_profit double
+"""
 
 _LEAST_FITTING_TASK_ROWS = 250
 _LEAST_SCORING_TASK_ROWS = 1_000

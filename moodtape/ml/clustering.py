@@ -77,7 +77,7 @@ class Sweep:
         """Per k and account: its cluster, its distance to that cluster's mean, and the fit's cost."""
         costs = self.moments.groupBy("grouping").agg(F.sum("cost").alias("cost"))
         clusters = self.moments.drop("cost").join(costs, "grouping")
-        distance = F.sqrt(kmeans.squared_distance(F.col("vector"), F.col("mean")))
+        distance = F.sqrt(F.expr(kmeans.squared_distance_to("mean")))
         joined = join_lookup(self.members, clusters, silhouette.CLUSTER_KEY, rows_per_key="size")
         return joined.select(
             F.col("grouping").alias("k"), "account", "cluster", distance.alias("distance"), "cost"

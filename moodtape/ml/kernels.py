@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,6 +43,27 @@ def draw_seeds(seeds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
+def warm_up(
+    runs: list[np.ndarray], n_tasks: int, max_steps: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Move the centres of this task's share of the runs until they settle on the task's rows.
+
+    A centre that attracts none of them, such as one seeded on a far outlier, stays where it is.
+    """
+    held = [_with_norms(_matrix(batch["vector"])) for batch in batches]
+    if not held:
+        return
+    terms = np.vstack(held)
+    for run in range(TaskContext.get().partitionId(), len(runs), n_tasks):
+        centres = runs[run]
+        for _ in range(max_steps):
+            sums, before = _sums_by_centre(terms, centres), centres
+            centres = np.divide(sums[:, 2:], sums[:, :1], out=before.copy(), where=sums[:, :1] > 0)
+            if np.array_equal(centres, before):
+                break
+        yield pa.record_batch({"run": [run], "centres": [centres.tolist()]})
+
+
 def cluster_sums(
     runs: list[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -55,8 +76,7 @@ def cluster_sums(
     for batch in batches:
         terms = _with_norms(_matrix(batch["vector"]))
         for centres, total in zip(runs, totals):
-            nearest = (terms @ _distance_factors(centres)).argmin(axis=1)
-            total += (nearest == np.arange(len(centres))[:, None]) @ terms
+            total += _sums_by_centre(terms, centres)
     sums = np.vstack(totals)
     columns = {f"sum_{index}": column for index, column in enumerate(sums.T)}
     yield pa.record_batch({"slot": np.arange(len(sums)), **columns})
@@ -77,7 +97,7 @@ def distance_sums(members: pa.Table, partners: pa.Table) -> pa.Table:
         for columns in _slabs(len(partners), _SLAB_COLUMNS):
             for rows in _slabs(len(members), _SLAB_ROWS):
                 slab = terms[rows] @ factors[:, columns]
-                np.sqrt(np.maximum(slab, 0, out=slab), out=slab)
+                np.sqrt(slab.clip(0, np.inf, out=slab), out=slab)
                 distances[rows] += slab @ weights[columns]
 
     totals = np.tile(weights.sum(axis=0), (len(members), 1))
@@ -92,6 +112,11 @@ def distance_sums(members: pa.Table, partners: pa.Table) -> pa.Table:
     )
 
 
+def _sums_by_centre(terms: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    nearest = (terms @ _distance_factors(centres)).argmin(axis=1)
+    return (nearest == np.arange(len(centres))[:, None]).astype(float) @ terms
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 

@@ -3,11 +3,16 @@
 Twenty starts for five values of k are a hundred fits. MLlib's ``KMeans`` runs one at a time and
 would scan the data some thousands of times. Here every pass moves all unfinished fits one step, so
 the whole sweep takes as many scans as its slowest fit. Tasks return only sums per centre.
+
+Each fit is seeded from all rows, warmed up on one partition, and then converges on all rows. The
+partitions are random samples of the accounts, so the warm-up saves most of the full passes.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,6 +44,7 @@ class _Run:
     centres: np.ndarray
     proposed: np.ndarray | None
     cost: float = float("inf")
+    gain: float = float("inf")
 
     def advance(self, sums: np.ndarray, tolerance: float) -> None:
         """Take in the ``kernels.cluster_sums`` of the proposed centres."""
@@ -47,49 +53,52 @@ class _Run:
         if not sizes.all():
             # The step would leave a cluster empty, so this start ends where it was.
             return
-        self.centres = tried
-        self.cost = norms.sum() + (tried * (sizes * tried - 2 * totals)).sum()
+        cost = norms.sum() + (tried * (sizes * tried - 2 * totals)).sum()
+        self.centres, self.cost, self.gain = tried, cost, self.cost - cost
         means = totals / sizes
         if ((means - tried) ** 2).sum() > tolerance:
             self.proposed = means
 
+    def can_reach(self, cost: float, steps_left: int) -> bool:
+        """Whether the run still moves, and at its present pace could get down to ``cost``."""
+        in_reach = self.cost == cost or self.cost - cost <= self.gain * steps_left
+        return self.proposed is not None and in_reach
+
 
 def best_centres(
     points: DataFrame, ks: Sequence[int], settings: KMeansSettings = KMeansSettings()
 ) -> dict[int, Centres]:
     """For each k, the centres of the start that ends with the least summed squared distance.
 
-    ``points`` has an ``account`` and a ``vector`` and is read many times. There are fewer than k
-    centres only if fewer vectors are distinct. Centres are sorted, so that a cluster's number does
-    not depend on which start found it.
+    ``points`` has an ``account`` and a ``vector``, and is checkpointed in partitions by account.
+    There are fewer than k centres only if fewer vectors are distinct. Centres are sorted, so that a
+    cluster's number does not depend on which start found it.
     """
     seeds = _seeds(points, max(ks), settings)
     runs = [_Run(k, drawn[:k], drawn[:k]) for k in ks for drawn in seeds]
-    for _ in range(settings.max_iterations):
-        moving = [run for run in runs if run.proposed is not None]
+    warm_up_steps = settings.max_iterations // 3
+    _warm_up(points, runs, warm_up_steps)
+    for steps_left in range(settings.max_iterations - warm_up_steps, 0, -1):
+        leaders = _leaders(runs)
+        moving = [run for run in runs if run.can_reach(leaders[run.k].cost, steps_left)]
         if not moving:
             break
         for run, sums in zip(moving, _cluster_sums(points, [run.proposed for run in moving])):
             run.advance(sums, settings.tolerance)
-    best = {k: min((run for run in runs if run.k == k), key=lambda run: run.cost) for k in ks}
-    return {k: sorted(run.centres.tolist()) for k, run in best.items()}
+    return {k: sorted(run.centres.tolist()) for k, run in _leaders(runs).items()}
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """The squared Euclidean distance between two array columns."""
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def squared_distance_to(point: str) -> str:
+    """SQL for the squared Euclidean distance between the row's ``vector`` and ``point``."""
+    squares = f"zip_with(vector, {point}, (x, y) -> (x - y) * (x - y))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
 
 def nearest_centre(centres: Centres) -> Column:
-    """For the row's ``vector``: a struct of ``squared_distance`` and the nearest ``cluster``."""
-
-    def candidate(cluster: int, centre: Sequence[float]) -> Column:
-        gaps = [f"(vector[{index}] - {value!r}D)" for index, value in enumerate(centre)]
-        distance = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-        return F.struct(distance.alias("squared_distance"), F.lit(cluster).alias("cluster"))
-
-    return F.array_min(F.array(*(candidate(*numbered) for numbered in enumerate(centres))))
+    """A struct of the ``squared_distance`` and ``cluster`` nearest to ``vector``; ties go low."""
+    listed = ", ".join(f"array({', '.join(f'{value}D' for value in centre)})" for centre in centres)
+    candidate = f"struct({squared_distance_to('centre')} AS squared_distance, number AS cluster)"
+    return F.expr(f"array_min(transform(array({listed}), (centre, number) -> {candidate}))")
 
 
 def assign(points: DataFrame, centres_by_k: Mapping[int, Centres]) -> DataFrame:
@@ -101,6 +110,11 @@ def assign(points: DataFrame, centres_by_k: Mapping[int, Centres]) -> DataFrame:
     return points.select("account", "vector", F.inline(F.array(*memberships)))
 
 
+def _leaders(runs: list[_Run]) -> dict[int, _Run]:
+    by_k = groupby(runs, key=attrgetter("k"))
+    return {k: min(starts, key=attrgetter("cost")) for k, starts in by_k}
+
+
 def _seeds(points: DataFrame, count: int, settings: KMeansSettings) -> np.ndarray:
     """Draw ``count`` k-means++ seeds per start, one pass each. The first k seed the fit for k."""
     seeds = np.empty((settings.starts, 0, 0))
@@ -125,6 +139,14 @@ def _seeds(points: DataFrame, count: int, settings: KMeansSettings) -> np.ndarra
     return seeds
 
 
+def _warm_up(points: DataFrame, runs: list[_Run], max_steps: int) -> None:
+    n_tasks = points.rdd.getNumPartitions()
+    kernel = partial(kernels.warm_up, [run.centres for run in runs], n_tasks, max_steps)
+    moved = points.select("vector").mapInArrow(kernel, "run bigint, centres array<array<double>>")
+    for index, centres in moved.collect():
+        runs[index].proposed = np.array(centres)
+
+
 def _cluster_sums(points: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
     """One pass of ``kernels.cluster_sums``, added up over all tasks and split by run."""
     columns = [f"sum_{index}" for index in range(runs[0].shape[1] + 2)]

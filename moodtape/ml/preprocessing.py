@@ -37,8 +37,8 @@ class NumberScaling:
 
     def z_score(self) -> Column:
         """The input, filled if null, minus its center and over its spread."""
-        filled = F.coalesce(F.col(self.feature).cast("double"), F.lit(self.fill_number))
-        return ((filled - self.center) / self.spread).alias(f"z_{self.feature}")
+        filled = _filled(self.feature, self.fill_number)
+        return F.expr(f"({filled} - {self.center}D) / {self.spread}D AS `z_{self.feature}`")
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,10 @@ class CategoryEncoding:
     fill_text: str | None
     categories: list[str]
 
-    def indicators(self) -> list[Column]:
+    def indicators(self) -> Column:
         """One 0 or 1 per known category; all are 0 for a value that was not seen in fitting."""
         filled = F.coalesce(self.feature, F.lit(self.fill_text))
-        return [(filled == category).cast("int") for category in self.categories]
+        return F.transform(F.lit(self.categories), lambda known: (known == filled).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -90,8 +90,8 @@ class Preprocessor:
 
     def indicators(self) -> Column:
         """The indicators of all category inputs, in one array."""
-        slots = [slot for encoding in self.categories for slot in encoding.indicators()]
-        return F.array(*slots).cast("array<int>").alias("indicators")
+        blocks = (encoding.indicators() for encoding in self.categories)
+        return F.concat(*blocks).alias("indicators")
 
     def features(self) -> Column:
         """The model's whole input as one array: z-scores, then indicators."""
@@ -105,17 +105,16 @@ class Preprocessor:
 def fit_scalings(rows: DataFrame, fill_numbers: Mapping[str, float]) -> list[NumberScaling]:
     """The mean and population deviation of each column, once its nulls are filled."""
 
-    def moments(name: str) -> Column:
-        filled = F.coalesce(F.col(name).cast("double"), F.lit(fill_numbers[name]))
+    def moments(name: str) -> str:
+        x = _filled(name, fill_numbers[name])
         # A constant column is told by its range: its computed deviation need not be exactly 0.
-        varies = F.min(filled) < F.max(filled)
-        return F.struct(
-            F.count_if(F.col(name).isNull()).alias("n_missing"),
-            F.coalesce(F.when(varies, F.avg(filled)), F.min(filled), F.lit(0.0)).alias("center"),
-            F.when(varies, F.stddev_pop(filled)).otherwise(1.0).alias("spread"),
-        ).alias(name)
-
-    fitted = rows.agg(*map(moments, fill_numbers)).first()
+        return f"""struct(
+            count_if(`{name}` IS NULL) AS n_missing,
+            if(min({x}) < max({x}), avg({x}), coalesce(min({x}), 0)) AS center,
+            if(min({x}) < max({x}), stddev_pop({x}), 1) AS spread
+        ) AS `{name}`"""
+
+    fitted = rows.selectExpr(*map(moments, fill_numbers)).first()
     return [
         NumberScaling(feature=name, fill_number=fill, **fitted[name].asDict())
         for name, fill in fill_numbers.items()
@@ -136,3 +135,7 @@ def fit_encodings(rows: DataFrame, columns: Sequence[str]) -> list[CategoryEncod
         return CategoryEncoding(name, n_missing, max(values, key=counts.get, default=None), values)
 
     return [encoding(name) for name in columns]
+
+
+def _filled(name: str, fill_number: float) -> str:
+    return f"coalesce(CAST(`{name}` AS DOUBLE), {fill_number}D)"

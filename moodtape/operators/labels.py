@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.errors import UnusableInputError
-from moodtape.functions.values import clip
+from moodtape.functions.values import clipped
 from moodtape.operators.cleaning import UNKNOWN, clean_fills
 from moodtape.operators.features import DAY_LABELS, daily_features
 from moodtape.operators.joins import with_totals
@@ -88,7 +88,7 @@ def bounded_inputs(days: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS) ->
     """Clip the numeric inputs, and supply absent ones as null and absent categories as Unknown."""
     types = dict(days.dtypes)
     numbers = {
-        name: clip(F.col(name), INPUT_BOUND).cast(types[name])
+        name: clipped(name, INPUT_BOUND).cast(types[name])
         if name in types
         else F.lit(None).cast("double")
         for name in numeric

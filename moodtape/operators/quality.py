@@ -24,7 +24,7 @@ def profile_table(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(types[name]).alias("data_type"),
-            F.count_if(is_present).alias("n_present"),
+            F.count_if(F.expr(is_present)).alias("n_present"),
         )
         for name, is_present in presence(df).items()
     )

@@ -7,7 +7,6 @@ Each narrowing is one scan that shuffles only sketches; a trillion values need t
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,15 +61,11 @@ def quantile_values(df: DataFrame, wanted: Mapping[str, Quantile]) -> dict[str,
 
 def _stacked_values(df: DataFrame, wanted: Mapping[str, Quantile], by: Sequence[str]) -> DataFrame:
     # The share is a decimal, so that a position such as 0.33 * 100 is exactly a whole rank.
-    entries = (
-        F.struct(
-            F.lit(name).alias("_name"),
-            F.lit(Decimal(str(quantile.share))).cast("decimal(13, 12)").alias("_share"),
-            F.col(quantile.column).cast("double").alias("_value"),
-        )
-        for name, quantile in wanted.items()
+    entries = ", ".join(
+        f"struct('{name}' AS _name, {share}BD AS _share, CAST(`{column}` AS DOUBLE) AS _value)"
+        for name, (column, share) in wanted.items()
     )
-    return df.select(*by, F.inline(F.array(*entries))).where(F.col("_value").isNotNull())
+    return df.selectExpr(*by, f"inline(array({entries}))").where("_value IS NOT NULL")
 
 
 def _position() -> Column:

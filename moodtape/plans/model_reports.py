@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from moodtape.ml.classifier import FORECAST_SCHEMA
 from moodtape.sources.outputs import OutputFolder
 
 
@@ -27,7 +28,6 @@ _DAY_COLUMNS = """
     consistency_bucket string, next_day_realized_pnl double, next_day_trades bigint,
     profitability_bucket string, bucket_low_threshold double, bucket_high_threshold double
 """
-_PROBABILITY_COLUMNS = "prob_loss double, prob_neutral double, prob_profit double"
 _BEHAVIOUR_COLUMNS = """
     avg_daily_trades double, avg_daily_volume double, avg_daily_pnl double, pnl_volatility double,
     avg_win_rate double, avg_leverage double, avg_coin_diversity double
@@ -37,14 +37,10 @@ ALL_DAYS = Report("all_days", _DAY_COLUMNS)
 LABELLED_DAYS = Report("labelled_days", _DAY_COLUMNS)
 TEST_PREDICTIONS = Report(
     "test_predictions",
-    f"""account string, trade_date date, profitability_bucket string, next_day_realized_pnl double,
-    predicted_bucket string, {_PROBABILITY_COLUMNS}""",
-)
-LATEST_PREDICTIONS = Report(
-    "latest_predictions",
-    f"""account string, trade_date date, realized_pnl double, trades_count bigint,
-    predicted_next_day_bucket string, {_PROBABILITY_COLUMNS}, place bigint""",
+    """account string, trade_date date, profitability_bucket string, next_day_realized_pnl double,
+    predicted_bucket string, prob_loss double, prob_neutral double, prob_profit double""",
 )
+LATEST_PREDICTIONS = Report("latest_predictions", f"{FORECAST_SCHEMA}, place bigint")
 ACCOUNT_ARCHETYPES = Report(
     "account_archetypes",
     f"""account string, active_days bigint, {_BEHAVIOUR_COLUMNS}, avg_buy_ratio double,

@@ -119,53 +119,57 @@ class DayTable(_CommittedTable):
 class KeyedTable(_CommittedTable):
     """A table with one row per key, for frequent upserts that are scattered over all keys.
 
-    An upsert only writes the changed rows, and reading keeps the newest row of each key: the one
-    that is greatest in ``newest_by``, then the one written last. Repeating an upsert changes nothing.
+    An upsert only writes the changed rows, and reading keeps the newest row of each key. So
+    repeating an upsert changes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], newest_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, location)
-        self.keys = keys
-        self.newest_by = newest_by
+    @classmethod
+    def of(
+        cls, rows: DataFrame, location: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> "KeyedTable":
+        """The table at ``location``; if there is none, a new empty one with the columns of ``rows``.
+
+        A key's newest row is the greatest in ``newest_by``, and among equals the last written.
+        """
+        table = cls(rows.sparkSession, location)
+        if not table.version():
+            layout = {"schema": rows.schema.toDDL(), "keys": keys, "newest_by": newest_by}
+            table._publish({"version": 0}, **layout, folders=[])
+        return table
 
     def read(self) -> DataFrame:
         """The current rows."""
         commit = self.commit()
-        return self._newest_rows(commit["schema"], commit["folders"])
+        return self._newest_rows(commit["folders"], commit)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        previous = {"version": self.version()}
-        self._publish(previous, schema=rows.schema.toDDL(), folders=[self._write(rows)])
+        self._publish(self.commit(), folders=[self._write(rows)])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace the given rows, which hold each key at most once."""
-        if not self.version():
-            self.replace(rows)
-            return
         commit = self.commit()
         folders = [*commit["folders"], self._write(rows)]
         if len(folders) > _MOST_CHANGE_FOLDERS:
-            folders = self._compact(commit["schema"], folders)
+            folders = self._compact(folders, commit)
         self._publish(commit, folders=folders)
 
-    def _compact(self, schema: str, folders: list[str]) -> list[str]:
+    def _compact(self, folders: list[str], layout: dict[str, Any]) -> list[str]:
         """Merge the changes with each other, and with the oldest folder once they outweigh it."""
         oldest, *changes = (files.size_in_bytes(self.spark, self._data_path(f)) for f in folders)
         n_kept = 1 if sum(changes) < oldest else 0
-        return [*folders[:n_kept], self._write(self._newest_rows(schema, folders[n_kept:]))]
+        return [*folders[:n_kept], self._write(self._newest_rows(folders[n_kept:], layout))]
 
-    def _newest_rows(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self._read_folders(schema, folders)
+    def _newest_rows(self, folders: Sequence[str], layout: dict[str, Any]) -> DataFrame:
+        if len(folders) <= 1:
+            return self._read_folders(layout["schema"], folders)
         layers = (
-            self._read_folders(schema, [folder]).withColumn("_layer", F.lit(layer))
+            self._read_folders(layout["schema"], [folder]).withColumn("_layer", F.lit(layer))
             for layer, folder in enumerate(folders)
         )
         stacked = reduce(DataFrame.unionByName, layers)
-        return latest_per_key(stacked, self.keys, [*self.newest_by, "_layer"]).drop("_layer")
+        newest_by = [*layout["newest_by"], "_layer"]
+        return latest_per_key(stacked, layout["keys"], newest_by).drop("_layer")
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.ml.classifier import Forest
+from moodtape.ml.classifier import FORECAST_SCHEMA, Forest
 from moodtape.operators import features
 from moodtape.operators.cleaning import clean_fills
 from moodtape.operators.ranking import latest_per_key
@@ -15,15 +15,14 @@ from moodtape.streaming.runner import Feed
 
 def stream_daily_features(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Maintain the account-day features, filling in a target once the next active day is seen."""
-    table = KeyedTable(spark, f"{output}/daily_features", features.DAY_KEY)
+    days = _running_days(spark, feed)
+    with_targets = days.withColumns({name: F.col(of) for name, of in features.TARGETS.items()})
+    table = KeyedTable.of(with_targets, f"{output}/daily_features", features.DAY_KEY)
 
     def upsert(changed_days: DataFrame) -> None:
-        if table.version():
-            table.upsert(_with_revised_neighbours(materialize(changed_days), table.read()))
-        else:
-            table.replace(features.with_next_day_targets(changed_days))
+        table.upsert(_with_revised_neighbours(materialize(changed_days), table.read()))
 
-    feed.for_each_batch(_running_days(spark, feed), output, "update", upsert)
+    feed.for_each_batch(days, output, "update", upsert)
     return table.read()
 
 
@@ -33,7 +32,8 @@ def stream_forecasts(spark: SparkSession, feed: Feed, model: str, output: str) -
     A late row of an earlier day never displaces the forecast made from a later one.
     """
     forest = Forest.load(spark, model)
-    table = KeyedTable(spark, f"{output}/forecasts", ["account"], newest_by=["trade_date"])
+    no_forecasts = spark.createDataFrame([], FORECAST_SCHEMA)
+    table = KeyedTable.of(no_forecasts, f"{output}/forecasts", ["account"], ["trade_date"])
 
     def upsert(changed_days: DataFrame) -> None:
         table.upsert(forest.forecast(changed_days))

@@ -28,7 +28,7 @@ def stream_sentiment_performance(
 ) -> DataFrame:
     """Publish performance per sentiment class after every batch."""
     performance = reports.performance_by_sentiment(_complete_stream(spark, feed, sentiment))
-    table = KeyedTable(spark, f"{output}/performance_by_sentiment", ["classification"])
+    table = KeyedTable.of(performance, f"{output}/performance_by_sentiment", ["classification"])
     feed.for_each_batch(performance, output, "complete", table.replace)
     return table.read()
 
@@ -38,7 +38,7 @@ def stream_daily_long_short(
 ) -> DataFrame:
     """Keep each day's fill count and buy-to-sell ratio current; late fills revise past days."""
     days = reports.daily_long_short(_complete_stream(spark, feed, sentiment))
-    table = KeyedTable(spark, f"{output}/daily_long_short", ["date_only"])
+    table = KeyedTable.of(days, f"{output}/daily_long_short", ["date_only"])
     feed.for_each_batch(days, output, "update", table.upsert)
     return table.read()
 
@@ -48,7 +48,7 @@ def stream_account_scorecard(
 ) -> DataFrame:
     """Keep every account's running statistics current."""
     accounts = reports.account_scorecard(_complete_stream(spark, feed, sentiment))
-    table = KeyedTable(spark, f"{output}/account_scorecard", ["account"])
+    table = KeyedTable.of(accounts, f"{output}/account_scorecard", ["account"])
     feed.for_each_batch(accounts, output, "update", table.upsert)
     return table.read()
 
@@ -72,8 +72,8 @@ def stream_quality_monitor(spark: SparkSession, feed: Feed, output: str) -> Data
             F.count_if(~F.col("is_whole")).alias("n_incomplete"),
         )
     )
-    tallies = KeyedTable(spark, f"{output}/tallies", keys)
-    counts = KeyedTable(spark, f"{output}/quality_by_day", ["date_only"])
+    tallies = KeyedTable.of(running, f"{output}/tallies", keys)
+    counts = KeyedTable.of(_quality_by_day(tallies.read()), f"{output}/quality_by_day", ["date_only"])
 
     def publish(changed: DataFrame) -> None:
         tallies.upsert(changed.where("is_day OR n_rows > 1"))

@@ -1,6 +1,7 @@
 """Reading landed Parquet files as a stream, and running a stream into an output folder."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,9 @@ from moodtape.storage.workspace import new_scratch_folder
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream changes session settings for a moment, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -59,7 +63,7 @@ class Feed:
     def _run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger)
-        with _state_defaults(spark):
+        with _STARTING, _state_defaults(spark):
             query = writer.start()
         try:
             query.awaitTermination()

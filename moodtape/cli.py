@@ -49,8 +49,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 _LOCATIONS = {
-    "fills": "Parquet table of fills",
-    "sentiment": "Parquet table of the daily index",
+    "fills": "the fills, as Parquet or CSV",
+    "sentiment": "the daily index, as Parquet or CSV",
     "handoff": "the model job's input, as Parquet or CSV",
     "updates": "Parquet table of late and corrected fills",
     "fill_files": "CSV exports of fills: a file, folder or pattern",
@@ -69,7 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         parameters = inspect.signature(job).parameters
         for location in (parameter for parameter in parameters if parameter in _LOCATIONS):
             option = f"--{location.replace('_', '-')}"

@@ -38,7 +38,7 @@ def split_header(line: Column) -> Column:
 
 def null_if_missing_mark(field: Column) -> Column:
     """The field, or null if it is empty or a mark for a missing value."""
-    return F.when(~field.isin(*MISSING_MARKS), field)
+    return F.when(~F.array_contains(F.lit(list(MISSING_MARKS)), field), field)
 
 
 def _unquote(field: Column) -> Column:

@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def sample_deviation(name: str) -> str:
+    """SQL for a deviation that is exactly 0 for equal values; merged partials can leave 1e-17."""
+    return f"stddev_samp({name}) * CAST(min({name}) < max({name}) AS INT)"
+
+
 # Aggregates over complete fills. All combine before the shuffle, so a busy key costs nothing extra.
 FILL_MEASURES = {
     "n_trades": "count(*)",
@@ -15,8 +21,7 @@ FILL_MEASURES = {
     "avg_leverage": "avg(leverage_proxy)",
     "buy_count": "count_if(side = 'BUY')",
     "sell_count": "count_if(side = 'SELL')",
-    # Merging partial results can leave 1e-17 where all values are equal, which would break ties.
-    "pnl_std": "stddev_samp(closed_pnl) * CAST(min(closed_pnl) < max(closed_pnl) AS INT)",
+    "pnl_std": sample_deviation("closed_pnl"),
 }
 
 

@@ -4,13 +4,12 @@ Spark's own casts accept too much for dirty exports (``1d`` as a number, ``2024`
 each reader checks the shape of the text first.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodtape.functions.values import is_finite
-
 # The two ways in which exports write a trade's wall-clock time, the common one first.
 TRADE_TIME_FORMATS = ("dd-MM-yyyy HH:mm", "yyyy-MM-dd HH:mm:ss")
 DATE_FORMAT = "yyyy-MM-dd"
@@ -18,21 +17,22 @@ DATE_FORMAT = "yyyy-MM-dd"
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 
-# Fields of a time format, largest first. Spark would accept a year 0 and a 60th second.
+# Fields of a time format, largest first. Whether the day exists in its month is left to Spark.
 _TIME_FIELDS = {
     "yyyy": "(?!0000)[0-9]{4}",
-    "MM": "[0-9]{2}",
-    "dd": "[0-9]{2}",
-    "HH": "[0-9]{2}",
-    "mm": "[0-9]{2}",
+    "MM": "[0-9][0-9]",
+    "dd": "[0-9][0-9]",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
     "ss": "[0-5][0-9]",
 }
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal or scientific number, ignoring surrounding spaces."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Text such as 1e999 overflows. Unlike a ``when``, ``nullif`` reads the number only once.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_integer(text: Column) -> Column:
@@ -56,7 +56,22 @@ def parse_timestamp(text: Column, formats: Sequence[str] = TRADE_TIME_FORMATS) -
     A format is made of the zero-padded fields yyyy, MM, dd, HH, mm and ss, and separators. Day and
     month are never swapped to make a value fit.
     """
-    return F.coalesce(*(_parse_in_format(text, time_format) for time_format in formats))
+
+    def timestamp(time_format: str) -> Column:
+        fields = (_field(text, time_format, field).try_cast("int") for field in _TIME_FIELDS)
+        return F.when(_has_shape(text, time_format), F.try_make_timestamp_ntz(*fields))
+
+    return F.coalesce(*map(timestamp, formats))
+
+
+def parse_day_of_time(text: Column, formats: Sequence[str] = TRADE_TIME_FORMATS) -> Column:
+    """The day of ``parse_timestamp``, at about half its cost."""
+
+    def iso_date(time_format: str) -> Column:
+        fields = (_field(text, time_format, field) for field in ("yyyy", "MM", "dd"))
+        return F.when(_has_shape(text, time_format), F.concat_ws("-", *fields))
+
+    return F.coalesce(*map(iso_date, formats)).try_cast("date")
 
 
 def parse_as(text: Column, data_type: str) -> Column:
@@ -68,7 +83,7 @@ def parse_as(text: Column, data_type: str) -> Column:
         "date": parse_date,
         "timestamp_ntz": parse_timestamp,
     }
-    return text if data_type == "string" else parsers[data_type](text)
+    return parsers[data_type](text)
 
 
 def _has_shape(text: Column, time_format: str) -> Column:
@@ -78,11 +93,7 @@ def _has_shape(text: Column, time_format: str) -> Column:
     return text.rlike(rf"\A{shape}\z")
 
 
-def _parse_in_format(text: Column, time_format: str) -> Column:
-    fields = [
-        text.substr(time_format.index(field) + 1, len(field)).try_cast("int")
-        if field in time_format
-        else F.lit(0)
-        for field in _TIME_FIELDS
-    ]
-    return F.when(_has_shape(text, time_format), F.try_make_timestamp_ntz(*fields))
+def _field(text: Column, time_format: str, field: str) -> Column:
+    if field not in time_format:
+        return F.lit("0")
+    return text.substr(time_format.index(field) + 1, len(field))

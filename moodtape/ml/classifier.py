@@ -175,7 +175,7 @@ class Forest(Classifier):
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the forest in MLlib's format, with its preprocessing as JSON beside it."""
         with OutputFolder(spark, location).rewriting() as folder:
-            self.model.write().session(spark).overwrite().save(folder.path("forest"))
+            self.model.write().session(spark).overwrite().save(folder.target("forest"))
             document = {"buckets": self.buckets, "preprocessor": asdict(self.preprocessor)}
             folder.write_json("classifier.json", document)
 

@@ -74,7 +74,7 @@ class Sweep:
         return cls(scalings, centres, members, moments)
 
     def assignments(self) -> DataFrame:
-        """Per k and account: its cluster, its distance to that cluster's mean, and the fit's cost."""
+        """Per k and account: its cluster, the distance to its mean, and the fit's cost."""
         costs = self.moments.groupBy("grouping").agg(F.sum("cost").alias("cost"))
         clusters = self.moments.drop("cost").join(costs, "grouping")
         distance = F.sqrt(F.expr(kmeans.squared_distance_to("mean")))

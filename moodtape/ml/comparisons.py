@@ -28,7 +28,7 @@ def segment_silhouettes(labelled: DataFrame) -> DataFrame:
 
 
 def approx_segment_silhouette(labelled: DataFrame, tolerance: float = 0.02) -> DataFrame:
-    """The mean silhouette of each segment and of ``ALL_SEGMENTS``, in time linear in the accounts."""
+    """The mean silhouette of each segment and of ``ALL_SEGMENTS``, in linear time."""
     members = _segment_members(labelled)
     moments = materialize(silhouette.cluster_moments(members, len(PROFILE_FEATURES)))
     means = (

@@ -68,7 +68,7 @@ class Confusion:
         ]
 
     def report(self, with_balanced_accuracy: bool = False) -> list[Scores]:
-        """``per_bucket`` and its averages. A line with one figure repeats it in all three scores."""
+        """``per_bucket`` and its averages. A single figure fills all three scores of its line."""
         if not self.counts:
             return []
         lines, total = self.per_bucket(), self.counts.total()

@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances are computed in slabs of this many rows and columns, which fit the processor's cache.
 _SLAB_ROWS, _SLAB_COLUMNS = 64, 1_024
-# Shrinking squared norms by this much outweighs their rounding, so equal vectors are exactly 0 apart.
+# Shrinking squared norms by more than their rounding error puts equal vectors exactly 0 apart.
 _NORM_SHRINK = 1 - 1e-14
 
 

@@ -107,11 +107,12 @@ def fit_scalings(rows: DataFrame, fill_numbers: Mapping[str, float]) -> list[Num
 
     def moments(name: str) -> str:
         x = _filled(name, fill_numbers[name])
-        # A constant column is told by its range: its computed deviation need not be exactly 0.
+        # Means of equal numbers can differ in their last digit. Such a column is still constant.
+        varies = f"max({x}) - min({x}) > 1e-13 * abs(max({x}))"
         return f"""struct(
             count_if(`{name}` IS NULL) AS n_missing,
-            if(min({x}) < max({x}), avg({x}), coalesce(min({x}), 0)) AS center,
-            if(min({x}) < max({x}), stddev_pop({x}), 1) AS spread
+            if({varies}, avg({x}), coalesce(min({x}), 0)) AS center,
+            if({varies}, stddev_pop({x}), 1) AS spread
         ) AS `{name}`"""
 
     fitted = rows.selectExpr(*map(moments, fill_numbers)).first()

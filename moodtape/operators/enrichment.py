@@ -5,24 +5,30 @@ row of its day in which no value is missing. Repeated rows count, so a day that
 twice doubles its fills; ``quality.join_loss_by_day`` shows where that happens.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.measures import is_win, leverage_proxy
-from moodtape.functions.parsing import parse_date, parse_timestamp
+from moodtape.functions.parsing import parse_date, parse_day_of_time, parse_timestamp
 from moodtape.functions.values import finite, floating_columns, is_whole
 from moodtape.operators.joins import join_lookup
 
 
+def trading_day() -> Column:
+    """The day of a stored fill, as ``date_only``; null if its time is unreadable."""
+    return parse_day_of_time(F.col("timestamp_ist")).alias("date_only")
+
+
 def dated_fills(fills: DataFrame) -> DataFrame:
     """Fills with their time as ``trade_ts`` and its wall-clock day as ``date_only``.
 
     Stored fills carry the time as text in ``timestamp_ist``; ingested ones already have it typed.
     """
-    if "timestamp_ist" in fills.columns:
-        renamed = fills.withColumnRenamed("timestamp_ist", "trade_ts")
-        fills = renamed.withColumn("trade_ts", parse_timestamp(F.col("trade_ts")))
-    return fills.withColumn("date_only", F.col("trade_ts").cast("date"))
+    if "timestamp_ist" not in fills.columns:
+        return fills.withColumn("date_only", F.col("trade_ts").cast("date"))
+    time = parse_timestamp(F.col("timestamp_ist")).alias("trade_ts")
+    columns = (time if name == "timestamp_ist" else name for name in fills.columns)
+    return fills.select(*columns, trading_day())
 
 
 def dated_index(sentiment: DataFrame) -> DataFrame:

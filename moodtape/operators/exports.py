@@ -42,7 +42,7 @@ class ParsedExport:
 
     def rows(self) -> DataFrame:
         """One typed row per loaded line. Absent, marked-missing and unreadable values are null."""
-        return self._lines.where("status = 'loaded'").select(*LINE_KEY, *self._typed_columns())
+        return self._typed(self._lines.where("status = 'loaded'"), *LINE_KEY)
 
     def rejected_lines(self) -> DataFrame:
         """The rejected lines as they landed, each with the reason."""
@@ -50,9 +50,9 @@ class ParsedExport:
         return rejected.select(*LINE_KEY, "line_text", F.col("status").alias("reason"))
 
     def audit(self) -> DataFrame:
-        """Per file: how many lines are empty, loaded, rejected or incomplete, and absent headers."""
+        """Per file: its empty, loaded, rejected and incomplete lines, and its absent headers."""
         status = F.col("status")
-        typed = self._lines.select("file_name", "status", *self._typed_columns())
+        typed = self._typed(self._lines, "file_name", "status")
         is_incomplete = ~is_whole(typed.drop("file_name", "status"))
         counts = typed.groupBy("file_name").agg(
             F.count_if(status != "header").alias("n_lines"),
@@ -86,11 +86,19 @@ class ParsedExport:
             F.coalesce("count", F.lit(0)).alias("n_filled"),
         )
 
-    def _typed_columns(self) -> list[Column]:
-        return [
-            parse_as(_wanted_field(index), field.data_type).alias(field.name)
+    def _typed(self, lines: DataFrame, *keep: str) -> DataFrame:
+        """The ``keep`` columns of the lines, and the declared ones.
+
+        Picking and parsing are separate steps, so that the code of each stays small enough for the
+        JVM to compile. The parsed row passes through ``inline``, below which Spark cannot push a
+        later filter; pushed down, a filter would parse every field again.
+        """
+        texts = (
+            F.get("fields", F.get("positions", index)).alias(field.name)
             for index, field in enumerate(self._declared)
-        ]
+        )
+        parsed = F.struct(*keep, *(_parsed(field).alias(field.name) for field in self._declared))
+        return lines.select(*keep, *texts).select(F.inline(F.array(parsed)))
 
 
 def rows_by_header(lines: DataFrame) -> DataFrame:
@@ -110,8 +118,17 @@ def rows_by_header(lines: DataFrame) -> DataFrame:
         .when(F.col("status").isin("header", "empty"), False)
         .otherwise(F.raise_error(complaint))
     )
-    rows = _split_lines(lines, headers, names).where(is_row)
-    return rows.select(*(_wanted_field(index).alias(name) for index, name in enumerate(names)))
+    # One loop over the positions keeps the generated code small, however many columns there are.
+    values = F.transform("positions", lambda at: null_if_missing_mark(F.get("fields", at)))
+    rows = _split_lines(lines, headers, names).where(is_row).withColumn("values", values)
+    return rows.select(*(F.col("values")[index].alias(name) for index, name in enumerate(names)))
+
+
+def _parsed(field: Field) -> Column:
+    # Only text needs the test for a missing mark: no mark reads as any other type.
+    if field.data_type == "string":
+        return null_if_missing_mark(F.col(field.name))
+    return parse_as(F.col(field.name), field.data_type)
 
 
 def _file_headers(lines: DataFrame) -> DataFrame:
@@ -130,7 +147,7 @@ def _unique_names(headers: Column) -> Column:
 
 
 def _split_lines(lines: DataFrame, headers: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Every line with its ``fields``, its ``status`` and the ``positions`` of the wanted headers."""
+    """Every line with its ``fields``, its ``status`` and the wanted headers' ``positions``."""
     positions = F.transform(
         F.lit(list(wanted)), lambda header: (F.array_position("headers", header) - 1).cast("int")
     )
@@ -147,7 +164,3 @@ def _split_lines(lines: DataFrame, headers: DataFrame, wanted: Sequence[str]) ->
     )
     split = lines.withColumn("fields", split_fields(strip_carriage_return(F.col("line_text"))))
     return join_lookup(split, layouts, ["file_name"], "left").withColumn("status", status)
-
-
-def _wanted_field(index: int) -> Column:
-    return null_if_missing_mark(F.get("fields", F.get("positions", index)))

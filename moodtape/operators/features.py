@@ -7,6 +7,7 @@ task are bounded by the calendar, however much the account trades.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from moodtape.functions.measures import sample_deviation
 from moodtape.operators.ranking import latest_per_key
 
 DAY_KEY = ["account", "trade_date"]
@@ -26,7 +27,7 @@ PROFILE_FEATURES = {
     "avg_daily_trades": "avg(trades_count)",
     "avg_daily_volume": "avg(total_volume_usd)",
     "avg_daily_pnl": "avg(realized_pnl)",
-    "pnl_volatility": "stddev_samp(realized_pnl)",
+    "pnl_volatility": sample_deviation("realized_pnl"),
     "avg_win_rate": "avg(win_rate)",
     "avg_leverage": "avg(mean_leverage_proxy)",
     "avg_coin_diversity": "avg(unique_coins)",

@@ -2,12 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.parsing import parse_timestamp
 from moodtape.functions.values import finite, is_whole, presence, row_fingerprint
-from moodtape.operators.enrichment import dated_fills, dated_index, join_sentiment
+from moodtape.operators.enrichment import dated_index, join_sentiment, trading_day
 from moodtape.operators.joins import join_lookup
 from moodtape.storage.workspace import materialize
 
@@ -75,16 +74,11 @@ def duplicate_counts(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
 def date_coverage(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     """``date_range`` of both inputs, to see whether the index spans the trading period."""
     return _by_dataset(
-        fills=date_range(dated_fills(fills), "date_only"),
+        fills=date_range(fills.select(trading_day()), "date_only"),
         sentiment=date_range(dated_index(sentiment), "index_date"),
     )
 
 
-def trading_day() -> Column:
-    """The day of a stored fill, as ``date_only``; null if its time is unreadable."""
-    return parse_timestamp(F.col("timestamp_ist")).cast("date").alias("date_only")
-
-
 def join_loss_by_day(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Per trading day, how many fills reach the study, and how many are dropped on the way.
 
@@ -116,11 +110,10 @@ def flag_fills(fills: DataFrame) -> DataFrame:
     # The null id stays in the lookup, so that the join knows how many rows carry it.
     repeated_ids = materialize(fills.groupBy("trade_id").count().where("count > 1"))
     counted = join_lookup(fills, repeated_ids, ["trade_id"], "left", rows_per_key="count")
-    time = F.col("timestamp_ist")
     price, tokens, usd = (finite(F.col(c)) for c in ("execution_price", "size_tokens", "size_usd"))
     broken = {
         "has_missing": ~is_whole(fills),
-        "bad_time": time.isNotNull() & parse_timestamp(time).isNull(),
+        "bad_time": F.col("timestamp_ist").isNotNull() & trading_day().isNull(),
         "bad_side": ~F.col("side").isin(*SIDES),
         "bad_size": F.abs(usd - price * tokens) > SIZE_TOLERANCE_USD,
         "shared_id": F.col("trade_id").isNotNull() & F.col("count").isNotNull(),

@@ -67,11 +67,11 @@ def daily_long_short(complete: DataFrame) -> DataFrame:
 def daily_behaviour_by_sentiment(complete: DataFrame) -> DataFrame:
     """Trading frequency, leverage, size and long/short bias per class.
 
-    Frequency is given per day and per account-day, because some classes last far longer than others.
+    Frequency is given per day and per account-day, because some classes last much longer.
     """
-    sizes = materialize(complete.select("classification", "size_usd"))
-    medians = exact_quantiles(sizes, {"median_size_usd": Quantile("size_usd")}, ["classification"])
-    per_day = complete.groupBy("classification", "date_only").agg(
+    fills = materialize(complete.select(*REPORT_COLUMNS).drop("closed_pnl", "win"))
+    medians = exact_quantiles(fills, {"median_size_usd": Quantile("size_usd")}, ["classification"])
+    per_day = fills.groupBy("classification", "date_only").agg(
         *measures("n_trades", "buy_count", "sell_count"),
         F.count_distinct("account").alias("n_accounts"),
         F.sum("leverage_proxy").alias("leverage_sum"),

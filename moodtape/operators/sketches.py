@@ -11,7 +11,7 @@ from moodtape.operators.labels import BUCKET_CUTS, TARGET
 
 # An estimated quantile is off by at most 1 / RANK_ACCURACY in rank.
 RANK_ACCURACY = 10_000
-# A distinct count keeps 2 ** 14 hashes: it is exact up to that, with a standard error of 0.8% above.
+# A distinct count keeps 2 ** 14 hashes: exact up to that, with a standard error of 0.8% above.
 DISTINCT_SKETCH_BITS = 14
 LOSS_PERCENTS = (1, 5, 25, 50)
 

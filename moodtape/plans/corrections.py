@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.operators import revisions
-from moodtape.operators.enrichment import complete_fills, null_non_finite
+from moodtape.operators.enrichment import complete_fills, null_non_finite, trading_day
 from moodtape.operators.exports import ParsedExport
 from moodtape.operators.joins import join_lookup
-from moodtape.operators.quality import trading_day
 from moodtape.operators.reports import daily_pnl
 from moodtape.sources.inputs import read_fill_updates, read_fills, read_lines, read_sentiment
 from moodtape.sources.tables import Day, DayTable, append_new_rows
@@ -92,9 +91,11 @@ def merge_deliveries(table: DayTable, deliveries: DataFrame) -> None:
     A correction may move a fill to another day, so its old rows are first found by id, reading
     three narrow columns. Only the days that lose or gain a row are then rewritten.
     """
-    offered = materialize(_as_stored(revisions.newest_deliveries(deliveries)))
-    offered_ids = offered.select("trade_id", F.col("delivery_id").alias("offered_id"))
     stored_ids = table.read().select("trade_id", "date_only", "delivery_id")
+    id_as_stored = F.col("trade_id").cast(stored_ids.schema["trade_id"].dataType)
+    newest = revisions.newest_deliveries(deliveries.withColumn("trade_id", id_as_stored))
+    offered = materialize(_as_stored(newest))
+    offered_ids = offered.select("trade_id", F.col("delivery_id").alias("offered_id"))
     is_current = F.coalesce(F.col("delivery_id") >= F.col("offered_id"), F.lit(False))
     found = materialize(
         join_lookup(stored_ids, offered_ids, ["trade_id"])

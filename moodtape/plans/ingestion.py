@@ -49,8 +49,8 @@ def _ingest(
 ) -> DataFrame:
     export = ParsedExport(lines, declared)
     folder = OutputFolder(lines.sparkSession, output)
+    tables = {table: export.rows(), f"{table}_rejected": export.rejected_lines()}
     appends = [
-        partial(append_new_rows, export.rows(), folder.path(table), LINE_KEY),
-        partial(append_new_rows, export.rejected_lines(), folder.path(f"{table}_rejected"), LINE_KEY),
+        partial(append_new_rows, rows, folder.path(name), LINE_KEY) for name, rows in tables.items()
     ]
     return concurrently(lines.sparkSession, appends)[0]

@@ -16,7 +16,7 @@ from moodtape.operators.views import newest_first
 from moodtape.plans import model_reports
 from moodtape.session import concurrently
 from moodtape.sources.inputs import read_handoff
-from moodtape.sources.outputs import OutputFolder
+from moodtape.sources.outputs import OutputFolder, OutputWriter
 from moodtape.storage.workspace import materialize, small_table
 
 
@@ -41,10 +41,11 @@ def run_model_job(
         model_reports.LABELLED_DAYS.name: labelled.orderBy(*features.DAY_KEY),
     }
 
-    def classify(folder: OutputFolder) -> tuple[list[str], Confusion]:
+    def classify(folder: OutputWriter) -> tuple[list[str], Confusion]:
         forest = Forest.fit(TrainingSet.prepare(train), forest_settings)
         save = partial(forest.save, spark, folder.path(model_reports.CLASSIFIER_MODEL))
-        _, confusion = concurrently(spark, [save, partial(_write_predictions, forest, split, folder)])
+        predict = partial(_write_predictions, forest, split, folder)
+        _, confusion = concurrently(spark, [save, predict])
         return forest.buckets, confusion
 
     with OutputFolder(spark, output).rewriting() as folder:
@@ -102,12 +103,12 @@ def run_clustering(
     return model_reports.ACCOUNT_ARCHETYPES.read(folder)
 
 
-def _write_predictions(forest: Forest, split: DataFrame, folder: OutputFolder) -> Confusion:
+def _write_predictions(forest: Forest, split: DataFrame, folder: OutputWriter) -> Confusion:
     """Score the test days and each account's latest day in one pass, and write both reports."""
     is_latest = F.lead("trade_date").over(features.account_timeline()).isNull()
-    wanted = materialize(split.withColumn("is_latest", is_latest).where("is_latest OR NOT is_train"))
+    wanted = split.withColumn("is_latest", is_latest).where("is_latest OR NOT is_train")
     keep = [*classifier.FORECAST_INPUTS, labels.LABEL, labels.TARGET, "is_train", "is_latest"]
-    scored = forest.score(wanted, keep)
+    scored = forest.score(materialize(wanted), keep)
     test = scored.where("NOT is_train").select(*classifier.TEST_PREDICTION_COLUMNS)
     latest = newest_first(classifier.as_forecast(scored.where("is_latest")))
     folder.write_csvs(
@@ -116,7 +117,7 @@ def _write_predictions(forest: Forest, split: DataFrame, folder: OutputFolder) -
     return Confusion.of(test)
 
 
-def _cluster(labelled: DataFrame, folder: OutputFolder, settings: KMeansSettings) -> Clustering:
+def _cluster(labelled: DataFrame, folder: OutputWriter, settings: KMeansSettings) -> Clustering:
     profiles = materialize(features.account_profiles(labelled))
     clustering = Clustering.fit(profiles, settings)
     clustering.save(folder.spark, folder.path(model_reports.CLUSTERING_MODEL))

@@ -43,7 +43,8 @@ def run_study_from_files(
     """
     fills = ParsedExport(read_lines(spark, fill_files), schemas.FILL_EXPORT)
     index = ParsedExport(read_lines(spark, sentiment_files), schemas.SENTIMENT_EXPORT)
-    complete = complete_fills(fills.rows().drop(*LINE_KEY), materialize(index.rows().drop(*LINE_KEY)))
+    readings = materialize(index.rows().drop(*LINE_KEY))
+    complete = complete_fills(fills.rows().drop(*LINE_KEY), readings)
     performance = reports.performance_by_sentiment(complete)
     rejected = fills.rejected_lines().unionByName(index.rejected_lines())
     with OutputFolder(spark, output).rewriting() as folder:

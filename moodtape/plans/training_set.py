@@ -24,14 +24,14 @@ def run_training_set(spark: SparkSession, fills: str, sentiment: str, output: st
     The first stage writes the enriched fills and the second starts from them. If a run stopped in
     between and the inputs have not changed since, the next run skips the first stage.
     """
-    folder = OutputFolder(spark, output)
+    last_run = OutputFolder(spark, output)
     inputs = [files.signature(spark, location) for location in (fills, sentiment)]
     can_resume = (
-        folder.is_unfinished()
-        and folder.has(_ENRICHED_FROM)
-        and folder.read_json(_ENRICHED_FROM) == inputs
+        last_run.is_unfinished()
+        and last_run.has(_ENRICHED_FROM)
+        and last_run.read_json(_ENRICHED_FROM) == inputs
     )
-    with folder.rewriting():
+    with last_run.rewriting() as folder:
         if not can_resume:
             complete = complete_fills(read_fills(spark, fills), read_sentiment(spark, sentiment))
             folder.write_table(ENRICHED_FILLS, attach_segments(complete))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.operators import enrichment, quality
-from moodtape.operators.ranking import preview
 from moodtape.plans import ingestion
 from moodtape.queries import datasets
 from moodtape.storage.workspace import new_output_folder
@@ -47,12 +46,6 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_coverage(*datasets.study_inputs(spark, data_dir))
 
 
-def preview_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five earliest and five latest usable index readings, to see how fresh the index is."""
-    index = enrichment.drop_incomplete(enrichment.dated_index(datasets.sentiment(spark, data_dir)))
-    return preview(index, ["index_date", "sentiment_epoch", "index_value", "classification"])
-
-
 def join_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fill with its day's index reading, or with nulls if there is none."""
     return enrichment.join_sentiment(*datasets.study_inputs(spark, data_dir))

@@ -127,19 +127,6 @@ def _coverage(table: str, day: str) -> str:
     """
 
 
-def edges(rows: str, order: Sequence[str]) -> str:
-    """The first and last five rows."""
-    return " UNION ALL ".join(
-        f"""
-        SELECT '{edge}' AS edge,
-               CAST(row_number() OVER (ORDER BY {", ".join(f"{c} {way}" for c in order)}) AS INT)
-                   AS place, *
-        FROM ({rows}) QUALIFY place <= 5
-        """
-        for edge, way in (("head", "ASC"), ("tail", "DESC"))
-    )
-
-
 TRADE_DAY = f"CAST({time_of('timestamp_ist')} AS DATE)"
 TYPED_FILL = {field.name: field.data_type for field in schemas.FILL_EXPORT}
 TYPED_READING = {field.name: field.data_type for field in schemas.SENTIMENT_EXPORT}
@@ -215,10 +202,6 @@ DATE_COVERAGE = f"""
 
 USABLE_INDEX = f"SELECT * FROM ({DATED_INDEX}) WHERE {is_whole(TYPED_READING)}"
 
-PREVIEW_SENTIMENT = edges(
-    USABLE_INDEX, ["index_date", "sentiment_epoch", "index_value", "classification"]
-)
-
 JOIN_LOSS_BY_DAY = f"""
 SELECT *, n_whole_fills * n_whole_index_rows AS n_complete,
        CASE WHEN n_whole_index_rows = 0 THEN n_fills ELSE n_fills - n_whole_fills END AS n_dropped

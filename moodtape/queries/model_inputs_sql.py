@@ -77,7 +77,8 @@ def _split(labelled: str) -> str:
         FROM labelled
     ),
     cut AS (
-        SELECT dates[fifths // 5 + 1] AS earlier, coalesce(dates[fifths // 5 + 2], earlier) AS later,
+        SELECT dates[fifths // 5 + 1] AS earlier,
+               coalesce(dates[fifths // 5 + 2], earlier) AS later,
                earlier + CAST((later - earlier) * (fifths % 5) // 5 AS INT) AS by_rows,
                CASE WHEN by_rows < dates[-1] THEN by_rows
                     ELSE days[greatest(1, 4 * len(days) // 5)] END AS split_date
@@ -145,7 +146,8 @@ GROUP BY account, trade_date
 """
 
 LATEST_ACCOUNT_DAYS = f"""
-SELECT account, max(d.trade_date) AS trade_date, arg_max(trades_count, d.trade_date) AS trades_count,
+SELECT account, max(d.trade_date) AS trade_date,
+       arg_max(trades_count, d.trade_date) AS trades_count,
        arg_max(realized_pnl, d.trade_date) AS realized_pnl,
        list(d.trade_date ORDER BY d.trade_date DESC)[2] AS last_labelled_date
 FROM ({DAILY_FEATURES}) d GROUP BY account

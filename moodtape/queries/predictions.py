@@ -82,7 +82,7 @@ def trained_forest(split: DataFrame) -> Forest:
 
 
 def saved_forest(spark: SparkSession, data_dir: str, output: str) -> str:
-    """Train the forest on the folder's hand-off, save it below ``output`` and return its location."""
+    """Train the forest on the hand-off, save it below ``output`` and return its location."""
     location = f"{output}/{model_reports.CLASSIFIER_MODEL}"
     trained_forest(datasets.split_days(spark, data_dir)).save(spark, location)
     return location

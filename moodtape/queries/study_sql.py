@@ -17,7 +17,8 @@ def _performance(complete: str) -> str:
            avg(closed_pnl) AS mean_pnl, count(*) FILTER (closed_pnl > 0) / count(*) AS win_rate,
            avg(closed_pnl) FILTER (closed_pnl < 0) AS mean_loss,
            min(closed_pnl) FILTER (closed_pnl < 0) AS worst_loss, avg(size_usd) AS avg_size_usd,
-           count(*) FILTER (side = 'BUY') AS buy_count, count(*) FILTER (side = 'SELL') AS sell_count
+           count(*) FILTER (side = 'BUY') AS buy_count,
+           count(*) FILTER (side = 'SELL') AS sell_count
     FROM ({complete}) GROUP BY classification
     """
 
@@ -108,10 +109,22 @@ JOIN balances earlier ON earlier.account = later.account AND earlier.date_only <
 GROUP BY later.account
 """
 
-_FILL_ORDER = ["trade_ts", "trade_id", "account", "classification", "size_usd", "start_position"]
-PREVIEW_FILLS = intake_sql.edges(
-    f"SELECT {', '.join(_FILL_ORDER)}, leverage_proxy FROM ({COMPLETE_FILLS})", _FILL_ORDER
+PREVIEW_FILLS = f"""
+WITH numbered AS (
+    SELECT CAST(row_number() OVER by_time AS INT) AS place, trade_ts, trade_id, account,
+           classification, size_usd, start_position, leverage_proxy
+    FROM ({COMPLETE_FILLS})
+    WINDOW by_time AS (
+        ORDER BY trade_ts, trade_id, account, classification, size_usd, start_position
+    )
 )
+SELECT * FROM (
+    SELECT 'head' AS edge, * FROM numbered
+    UNION ALL
+    SELECT 'tail', * REPLACE (max(place) OVER () + 1 - place AS place) FROM numbered
+)
+WHERE place <= 5
+"""
 
 ACCOUNT_SEGMENTS = f"""
 SELECT *, {_LABELS}
@@ -149,7 +162,9 @@ GROUP BY CUBE (classification, leverage_group, freq_group, consistency_group) HA
 
 POINT_IN_TIME_SEGMENTS = f"""
 WITH complete AS ({COMPLETE_FILLS}),
-months AS (SELECT DISTINCT CAST(date_trunc('month', date_only) AS DATE) AS month_start FROM complete),
+months AS (
+    SELECT DISTINCT CAST(date_trunc('month', date_only) AS DATE) AS month_start FROM complete
+),
 earlier AS (
     SELECT month_start, account, count(*) AS n_trades, avg(leverage_proxy) AS avg_leverage,
            stddev_samp(closed_pnl) AS pnl_std

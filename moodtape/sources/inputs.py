@@ -1,57 +1,41 @@
-"""Readers for the input tables and for the lines of landed CSV files."""
+"""Readers for the input tables and for the lines of landed CSV files.
 
-from collections.abc import Iterable
+Columns are found by name: either this package's, or the CSV header of the export. Of repeated
+headers the first counts.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.errors import UnusableInputError
+from moodtape.functions.parsing import parse_as
 from moodtape.operators.exports import rows_by_header
 from moodtape.operators.joins import join_lookup
 from moodtape.storage.workspace import materialize
 
 
-def require_columns(df: DataFrame, columns: Iterable[str], location: str) -> None:
-    """Raise one error that names every column ``df`` lacks."""
-    missing = [name for name in columns if name not in df.columns]
-    if missing:
-        raise UnusableInputError(f"{location} lacks the columns {', '.join(missing)}.")
-
-
 def read_fills(spark: SparkSession, location: str) -> DataFrame:
-    """The stored fills."""
-    return _read_declared(spark, location, schemas.FILLS)
+    """Fills in their stored form, from a Parquet table, an ingested table or CSV exports."""
+    table = _read_named(spark, location)
+    if "timestamp_ist" not in table.columns:
+        table = table.withColumnRenamed("trade_ts", "timestamp_ist")
+    return _as_declared(table, schemas.FILLS, location)
 
 
 def read_sentiment(spark: SparkSession, location: str) -> DataFrame:
-    """The stored daily fear/greed index."""
-    return _read_declared(spark, location, schemas.SENTIMENT)
+    """The daily fear/greed index in its stored form, from Parquet or CSV."""
+    return _as_declared(_read_named(spark, location), schemas.SENTIMENT, location)
 
 
 def read_fill_updates(spark: SparkSession, location: str) -> DataFrame:
-    """Deliveries of late and corrected fills."""
-    return _read_declared(spark, location, schemas.FILL_UPDATES)
+    """A Parquet table of deliveries of late and corrected fills."""
+    return _as_declared(spark.read.parquet(location), schemas.FILL_UPDATES, location)
 
 
 def read_handoff(spark: SparkSession, location: str) -> DataFrame:
-    """The model job's input, from Parquet or CSV, with whichever columns it has.
-
-    Columns are found by name: either this package's or the export's CSV header. Of repeated
-    headers the first counts.
-    """
-    if _is_parquet(spark, location):
-        table = spark.read.parquet(location)
-    else:
-        table = read_csv(spark, location)
-    own_name = {f.header: f.name for f in (*schemas.FILL_EXPORT, *schemas.SENTIMENT_EXPORT)}
-    names: list[str] = []
-    for position, header in enumerate(table.columns):
-        name = own_name.get(header, header)
-        # Spark resolves names without regard to case, so a stray FEE must not shadow fee.
-        is_usable = name.islower() and name not in names
-        names.append(name if is_usable else f"extra_{position}")
-    return table.toDF(*names)
+    """The model job's input, from Parquet or CSV, with whichever columns it has."""
+    return _read_named(spark, location)
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -67,7 +51,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     of the earlier blocks turn these into positions in the file.
     """
     if _is_parquet(spark, location):
-        return _read_declared(spark, location, schemas.LINES)
+        return _as_declared(spark.read.parquet(location), schemas.LINES, location)
     block = ["file_name", "block_start"]
     lines = materialize(
         spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
@@ -86,10 +70,33 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _read_declared(spark: SparkSession, location: str, columns: dict[str, str]) -> DataFrame:
-    table = spark.read.parquet(location)
-    require_columns(table, columns, location)
-    return table.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in columns.items()))
+def _read_named(spark: SparkSession, location: str) -> DataFrame:
+    is_parquet = _is_parquet(spark, location)
+    table = spark.read.parquet(location) if is_parquet else read_csv(spark, location)
+    own_name = {f.header: f.name for f in (*schemas.FILL_EXPORT, *schemas.SENTIMENT_EXPORT)}
+    names: list[str] = []
+    for position, header in enumerate(table.columns):
+        name = own_name.get(header, header)
+        # Spark resolves names without regard to case, so a stray FEE must not shadow fee.
+        is_usable = name.islower() and name not in names
+        names.append(name if is_usable else f"extra_{position}")
+    return table.toDF(*names)
+
+
+def _as_declared(table: DataFrame, columns: dict[str, str], location: str) -> DataFrame:
+    found = dict(table.dtypes)
+    if missing := [name for name in columns if name not in found]:
+        raise UnusableInputError(f"{location} lacks the columns {', '.join(missing)}.")
+
+    def typed(name: str) -> Column | str:
+        # Trade ids are only compared and counted, so those that arrive as text stay text.
+        if found[name] == columns[name] or name == "trade_id":
+            return name
+        if found[name] == "string":
+            return parse_as(F.col(name), columns[name]).alias(name)
+        return F.col(name).cast(columns[name]).alias(name)
+
+    return table.select(*map(typed, columns))
 
 
 def _is_parquet(spark: SparkSession, location: str) -> bool:

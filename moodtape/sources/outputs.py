@@ -1,6 +1,7 @@
 """A job's output folder: named reports that read back exactly as they were written."""
 
-from collections.abc import Iterable, Iterator, Mapping
+import json
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -8,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moodtape.errors import MissingOutputError
+from moodtape.errors import MissingOutputError, MoodtapeError
 from moodtape.session import concurrently
 from moodtape.storage import files
 
@@ -34,7 +35,7 @@ _CSV_READING = {
 
 
 class OutputFolder:
-    """Writes and reads the named outputs below one folder, and leaves its other content alone."""
+    """The named outputs below one folder."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -45,22 +46,23 @@ class OutputFolder:
         return f"{self.location}/{name}"
 
     @contextmanager
-    def rewriting(self) -> Iterator["OutputFolder"]:
-        """Mark the folder as unfinished until the block succeeds.
+    def rewriting(self) -> Iterator["OutputWriter"]:
+        """Write outputs, with the folder marked as unfinished until the block succeeds.
 
         A job that stops halfway leaves old and new reports side by side. The mark keeps readers
-        from mixing them until a rerun has replaced them all.
+        from mixing them until a rerun has replaced them all. It also remembers what the folder held
+        before the first run, which is never replaced.
         """
-        self.write_json(_STATUS_FILE, {"finished": False})
-        yield self
-        self.write_json(_STATUS_FILE, {"finished": True})
+        present = files.child_names(self.spark, self.location)
+        foreign = sorted(set(present).intersection(self._status().get("foreign", present)))
+        status_file = self.path(_STATUS_FILE)
+        files.write_json(self.spark, status_file, {"finished": False, "foreign": foreign})
+        yield OutputWriter(self.spark, self.location, foreign)
+        files.write_json(self.spark, status_file, {"finished": True, "foreign": foreign})
 
     def is_unfinished(self) -> bool:
         """Whether a job is writing here, or stopped while it was."""
-        if not self.has(_STATUS_FILE):
-            return False
-        is_cut_short = files.size_in_bytes(self.spark, self.path(_STATUS_FILE)) == 0
-        return is_cut_short or not self.read_json(_STATUS_FILE)["finished"]
+        return not self._status().get("finished", True)
 
     def has(self, name: str) -> bool:
         """Whether the named document exists, or the named table was written to its end."""
@@ -75,9 +77,44 @@ class OutputFolder:
         if self.is_unfinished():
             raise MissingOutputError(f"Run {written_by} again: {self.location} is unfinished.")
 
+    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
+        """A written report. Reading fails if its header or a value does not fit ``schema``."""
+        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_READING)
+        return reader.csv(self.path(name))
+
+    def read_table(self, name: str) -> DataFrame:
+        """A written Parquet table."""
+        return self.spark.read.parquet(self.path(name))
+
+    def read_json(self, name: str) -> Any:
+        """A written JSON document."""
+        return files.read_json(self.spark, self.path(name))
+
+    def _status(self) -> dict[str, Any]:
+        try:
+            return self.read_json(_STATUS_FILE) if self.has(_STATUS_FILE) else {}
+        except json.JSONDecodeError:
+            # The job stopped in the middle of writing this very file.
+            return {"finished": False, "foreign": []}
+
+
+class OutputWriter(OutputFolder):
+    """An output folder during a run. Each write replaces that output of an earlier run."""
+
+    def __init__(self, spark: SparkSession, location: str, foreign: Collection[str]):
+        super().__init__(spark, location)
+        self._foreign = foreign
+
+    def target(self, name: str) -> str:
+        """The path to write an output to, unless it holds something that no job here wrote."""
+        entry = name.partition("/")[0]
+        if entry in self._foreign:
+            raise MoodtapeError(f"{self.path(entry)} was not written by this job: move it away.")
+        return self.path(name)
+
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a report with CSV files that each have a header. Returns the written rows."""
-        df.write.mode("overwrite").options(**_CSV_DIALECT).csv(self.path(name))
+        """Write a report as CSV files that each have a header. Returns the written rows."""
+        df.write.mode("overwrite").options(**_CSV_DIALECT).csv(self.target(name))
         return self.read_csv(name, df.schema)
 
     def write_csvs(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -85,25 +122,12 @@ class OutputFolder:
         writes = [partial(self.write_csv, name, df) for name, df in reports.items()]
         return dict(zip(reports, concurrently(self.spark, writes)))
 
-    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        """A written report. Reading fails if its header or a value does not fit ``schema``."""
-        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_READING)
-        return reader.csv(self.path(name))
-
     def write_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a Parquet table. Returns the written rows."""
+        """Write a Parquet table. Returns the written rows."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=partition_by)
+        writer.parquet(self.target(name), partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
-    def read_table(self, name: str) -> DataFrame:
-        """A written Parquet table."""
-        return self.spark.read.parquet(self.path(name))
-
     def write_json(self, name: str, document: Any) -> None:
-        """Replace a small JSON document."""
-        files.write_json(self.spark, self.path(name), document)
-
-    def read_json(self, name: str) -> Any:
-        """A written JSON document."""
-        return files.read_json(self.spark, self.path(name))
+        """Write a small JSON document."""
+        files.write_json(self.spark, self.target(name), document)

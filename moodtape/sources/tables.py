@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.errors import MissingOutputError
+from moodtape.operators.joins import join_lookup
 from moodtape.operators.ranking import latest_per_key
 from moodtape.storage import files
+from moodtape.storage.workspace import materialize
 
 Day = dt.date | None
 
@@ -127,7 +129,7 @@ class KeyedTable(_CommittedTable):
     def of(
         cls, rows: DataFrame, location: str, keys: Sequence[str], newest_by: Sequence[str] = ()
     ) -> "KeyedTable":
-        """The table at ``location``; if there is none, a new empty one with the columns of ``rows``.
+        """The table at ``location``, or else a new, empty one with the columns of ``rows``.
 
         A key's newest row is the greatest in ``newest_by``, and among equals the last written.
         """
@@ -184,8 +186,11 @@ def append_new_rows(rows: DataFrame, location: str, keys: Sequence[str]) -> Data
     """
     spark = rows.sparkSession
     if files.exists(spark, location):
-        stored = spark.read.schema(rows.schema).parquet(location)
-        rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+        # Only stored keys that share the first column, such as the file name, need to be compared.
+        stored = spark.read.schema(rows.schema).parquet(location).select(*keys)
+        arriving = materialize(rows.select(keys[0]).distinct())
+        comparable = join_lookup(stored, arriving, keys[:1], "left_semi")
+        rows = rows.join(comparable, list(keys), "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

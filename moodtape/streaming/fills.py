@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.values import is_whole, row_fingerprint
 from moodtape.operators import reports
-from moodtape.operators.enrichment import complete_fills
-from moodtape.operators.quality import trading_day
+from moodtape.operators.enrichment import complete_fills, trading_day
 from moodtape.sources.inputs import read_sentiment
 from moodtape.sources.tables import KeyedTable
 from moodtape.streaming.runner import Feed
@@ -73,7 +72,7 @@ def stream_quality_monitor(spark: SparkSession, feed: Feed, output: str) -> Data
         )
     )
     tallies = KeyedTable.of(running, f"{output}/tallies", keys)
-    counts = KeyedTable.of(_quality_by_day(tallies.read()), f"{output}/quality_by_day", ["date_only"])
+    counts = KeyedTable.of(_quality_by_day(running), f"{output}/quality_by_day", ["date_only"])
 
     def publish(changed: DataFrame) -> None:
         tallies.upsert(changed.where("is_day OR n_rows > 1"))

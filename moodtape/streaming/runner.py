@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtape import schemas
@@ -39,10 +40,9 @@ class Feed:
         """
         rows = spark.read.parquet(table)
         if len(rows.inputFiles()) < batches:
-            table = f"{new_scratch_folder(spark)}/landed"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(table)
+            table = _cut_into_files(rows, batches)
             rows = spark.read.schema(rows.schema).parquet(table)
-        return cls(table, files_per_batch=max(1, len(rows.inputFiles()) // batches))
+        return cls(table, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
 
     def read(self, spark: SparkSession, columns: dict[str, str]) -> DataFrame:
         """The feed as a streaming DataFrame with the declared columns."""
@@ -51,7 +51,8 @@ class Feed:
 
     def append_to(self, rows: DataFrame, output: str, table: str) -> None:
         """Run a stream into the Parquet folder ``table``, which gets every row exactly once."""
-        self._run(rows.sparkSession, rows.writeStream.format("parquet").option("path", table), output)
+        writer = rows.writeStream.format("parquet").option("path", table)
+        self._run(rows.sparkSession, writer, output)
 
     def for_each_batch(
         self, rows: DataFrame, output: str, mode: str, action: Callable[[DataFrame], None]
@@ -71,6 +72,15 @@ class Feed:
             query.stop()
 
 
+def _cut_into_files(rows: DataFrame, files_per_task: int) -> str:
+    """Copy rows without a shuffle. Every task writes several files, so each batch is parallel."""
+    per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    most_rows = per_task.agg(F.max("count")).first()[0] or 0
+    location = f"{new_scratch_folder(rows.sparkSession)}/landed"
+    rows.write.option("maxRecordsPerFile", math.ceil(most_rows / files_per_task)).parquet(location)
+    return location
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply state settings that the session leaves open. A stream copies them when it starts."""

@@ -38,7 +38,7 @@ def write_tables(folder: Path, seed: int = 7) -> None:
     fills = _with_repeats(rng, [_fill(rng, number) for number in range(900)])
     fills += [fill(trade_id=5000, account="once", closed_pnl=-0.0)]
     fills += [fill(trade_id=5001, account="flat", closed_pnl=0.1, start_position=-1.0)] * 3
-    fills += [fill(trade_id=5002, fee=fee, closed_pnl=pnl) for fee, pnl in [(NAN, 0.0), (None, -0.0)]]
+    fills += [fill(trade_id=5002, fee=NAN), fill(trade_id=5002, fee=None, closed_pnl=-0.0)]
     tables = {
         "fills": (fills, schemas.FILLS),
         "sentiment": (_sentiment(rng), schemas.SENTIMENT),
@@ -162,7 +162,8 @@ def _fill_lines(rng: random.Random) -> list[dict]:
         for number in range(60):
             values = list(_fill(rng, number).values())
             if rng.random() < 0.2:
-                values[rng.randrange(16)] = rng.choice([*ODD_NUMBERS, "null", "#N/A", " 12 ", "1.0"])
+                odd_fields = [*ODD_NUMBERS, "null", "#N/A", " 12 ", "1.0"]
+                values[rng.randrange(16)] = rng.choice(odd_fields)
             line = _csv_line([*(values[i] for i in order), *extra], quote_all)
             damaged = [line[: rng.randrange(len(line))], line + ",surplus", 'a"b' + line, ""]
             lines.append(rng.choice(damaged) if rng.random() < 0.2 else line)

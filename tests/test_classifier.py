@@ -87,9 +87,9 @@ def test_a_loaded_forest_scores_like_the_saved_one(spark, split, forest, tmp_pat
     forest.save(spark, str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path))
     assert loaded.preprocessor == forest.preprocessor
-    one_account = F.col("account") == "account-4"
-    assert_same_rows(loaded.forecast(split), forest.forecast(split))
-    assert_same_rows(loaded.forecast(split.where(one_account)), forest.forecast(split).where(one_account))
+    before, one_account = forest.forecast(split), F.col("account") == "account-4"
+    assert_same_rows(loaded.forecast(split), before)
+    assert_same_rows(loaded.forecast(split.where(one_account)), before.where(one_account))
 
 
 def test_a_missing_forest_is_named(spark, tmp_path):

@@ -26,7 +26,8 @@ def members_of(spark, points, clusters):
 def test_planted_clusters_are_found_saved_and_loaded(spark, tmp_path, either_method):
     rng = np.random.default_rng(1)
     planted = np.repeat([0, 1, 2, 3], [100, 30, 15, 5])
-    profiles = profiles_of(spark, rng.normal(size=(4, 10))[planted] * 20 + rng.normal(size=(150, 10)))
+    centres = 20 * rng.normal(size=(4, 10))
+    profiles = profiles_of(spark, centres[planted] + rng.normal(size=(150, 10)))
     clustering = Clustering.fit(profiles)
     found = [row.cluster for row in clustering.assign(profiles).orderBy("account").collect()]
     assert clustering.best_k == 4
@@ -79,8 +80,8 @@ def test_exact_silhouettes_equal_brute_force(spark, either_method):
     clusters[:7] = [7, 8, 8, 8, 9, 9, 9]
     points[1:7] = points[1]
     scores = silhouette.exact_silhouettes(members_of(spark, points, clusters)).orderBy("account")
-    rows = scores.collect()
-    assert [row.silhouette for row in rows] == pytest.approx(brute_force.silhouettes(points, clusters))
+    rows, expected = scores.collect(), brute_force.silhouettes(points, clusters)
+    assert [row.silhouette for row in rows] == pytest.approx(expected)
     assert rows[0].own_distance is None
     assert (rows[1].own_distance, rows[1].other_distance) == (0, 0)
 
@@ -93,7 +94,8 @@ def test_distances_are_not_squared(spark):
 
 def test_a_single_cluster_has_no_silhouette(spark):
     scores = silhouette.exact_silhouettes(members_of(spark, [[1.0], [4.0]], [5, 5]))
-    assert_same_rows(scores.select("own_distance", "other_distance", "silhouette"), [(3.0, None, None)] * 2)
+    figures = scores.select("own_distance", "other_distance", "silhouette")
+    assert_same_rows(figures, [(3.0, None, None)] * 2)
 
 
 def test_sampled_partners_stay_within_the_tolerance(spark):
@@ -101,7 +103,8 @@ def test_sampled_partners_stay_within_the_tolerance(spark):
     clusters = np.repeat([0, 1, 2], [4_000, 1_500, 20])
     points = rng.standard_t(1.5, size=(len(clusters), 10)) + 2 * clusters[:, None]
     members = materialize(members_of(spark, points, clusters))
-    scores = silhouette.estimated_silhouettes(members, silhouette.cluster_moments(members, 10), 0.05)
+    moments = silhouette.cluster_moments(members, dimensions=10)
+    scores = silhouette.estimated_silhouettes(members, moments, tolerance=0.05)
     estimates = np.array([row.silhouette for row in scores.orderBy("account").collect()])
     errors = estimates - brute_force.silhouettes(points, clusters)
     assert all(1e-9 < abs(errors[clusters == cluster].mean()) < 0.05 for cluster in range(3))

@@ -59,16 +59,12 @@ def test_the_refresh_resumes_between_its_two_tables(spark, awkward_dir, tmp_path
 def test_a_moved_fill_changes_both_days_and_no_others(spark, tmp_path):
     days = [dt.date(2024, month, 1) for month in (1, 2, 3, 4)]
     times = [day.strftime("%d-%m-%Y 09:00") for day in days]
-    delivered = {"received_at": dt.datetime(2024, 5, 1)}
+    moved = fill(trade_id=0, timestamp_ist=times[3], closed_pnl=7.0, delivery_id=1)
+    made_incomplete = fill(trade_id=1, timestamp_ist=times[1], fee=None, delivery_id=2)
+    updates = [row | {"received_at": dt.datetime(2024, 5, 1)} for row in (moved, made_incomplete)]
     tables = {
         "fills": ([fill(trade_id=n, timestamp_ist=times[n]) for n in range(3)], schemas.FILLS),
-        "updates": (
-            [
-                fill(trade_id=0, timestamp_ist=times[3], closed_pnl=7.0, delivery_id=1, **delivered),
-                fill(trade_id=1, timestamp_ist=times[1], fee=None, delivery_id=2, **delivered),
-            ],
-            schemas.FILL_UPDATES,
-        ),
+        "updates": (updates, schemas.FILL_UPDATES),
         "index": ([reading(str(day)) for day in days], schemas.SENTIMENT),
     }
     inputs = [write_parquet(tmp_path / f"{name}.parquet", *made) for name, made in tables.items()]

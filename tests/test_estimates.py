@@ -51,8 +51,8 @@ def test_account_segments(spark, data_dir):
     for rule in segments.SEGMENTATIONS:
         (median,) = accounts[rule.median].unique()
         assert_right_in_rank(median, accounts[rule.statistic], 0.5)
-        labels = np.where(rule.holds(accounts[rule.statistic], median), rule.label, rule.other_label)
-        assert list(accounts[rule.name]) == list(labels)
+        holds = rule.holds(accounts[rule.statistic], median)
+        assert list(accounts[rule.name]) == list(np.where(holds, rule.label, rule.other_label))
 
 
 def test_small_distinct_counts_are_exact(spark, data_dir):
@@ -74,7 +74,8 @@ def test_segment_silhouette(spark, data_dir):
         SELECT coalesce(segment, -1), count(*), avg(silhouette)
         FROM ({clusters_sql.SEGMENT_SILHOUETTES}) GROUP BY ROLLUP (segment)
     """
-    assert_same_rows(estimates.approx_segment_silhouette(spark, data_dir), run_sql(data_dir, sql)[1])
+    estimated = estimates.approx_segment_silhouette(spark, data_dir)
+    assert_same_rows(estimated, run_sql(data_dir, sql)[1])
 
 
 def assert_finds_the_busiest(result, complete):
@@ -92,7 +93,7 @@ def assert_finds_the_busiest(result, complete):
 @pytest.fixture
 def many_fills(spark):
     """Far more accounts and orders than a sketch holds; one account makes a third of the fills."""
-    account = "CASE WHEN id % 3 = 0 THEN -1 WHEN id < 5000 THEN -2 WHEN id < 7000 THEN -3 ELSE id END"
+    account = "if(id % 3 = 0, -1, if(id < 5000, -2, if(id < 7000, -3, id)))"
     return spark.range(0, 300_000, numPartitions=6).select(
         F.expr(account).cast("string").alias("account"),
         F.col("id").alias("order_id"),

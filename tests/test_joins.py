@@ -10,13 +10,14 @@ from tests.helpers import LARGE_DATA_METHODS, assert_same_rows, session_settings
 
 @pytest.fixture
 def rows(spark):
-    key = F.expr("CASE WHEN id % 3 = 0 THEN 'busy' WHEN id % 7 > 0 THEN CAST(id % 40 AS STRING) END")
+    key = F.expr("CASE WHEN id % 3 = 0 THEN 'busy' WHEN id % 7 > 0 THEN string(id % 40) END")
     return spark.range(0, 600, numPartitions=12).select("id", key.alias("key"))
 
 
 @pytest.fixture
 def lookup(spark):
-    entries = [("busy", 1), ("busy", 2), (None, 3), ("unused", 4), *((str(n), n) for n in range(20))]
+    entries = [("busy", 1), ("busy", 2), (None, 3), ("unused", 4)]
+    entries += [(str(n), n) for n in range(20)]
     return table_of(spark, "key string, value int", entries)
 
 
@@ -36,7 +37,8 @@ def test_a_busy_key_is_spread_over_tasks(spark, rows, lookup):
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, rows, lookup, capsys):
     def plan(limit):
-        with session_settings(spark, LARGE_DATA_METHODS | {settings.BROADCAST_BYTES.key: str(limit)}):
+        limits = LARGE_DATA_METHODS | {settings.BROADCAST_BYTES.key: str(limit)}
+        with session_settings(spark, limits):
             join_lookup(rows, lookup, ["key"]).explain()
         return capsys.readouterr().out
 

@@ -35,8 +35,8 @@ def march(day):
 
 
 def test_the_date_source_is_chosen_per_table(spark):
-    both = "account string, index_date string, timestamp_ist string"
-    rows = table_of(spark, both, [("A", "2024-03-01", "05-03-2024 10:00"), ("A", None, "06-03-2024 10:00")])
+    dated_twice = [("A", "2024-03-01", "05-03-2024 10:00"), ("A", None, "06-03-2024 10:00")]
+    rows = table_of(spark, "account string, index_date string, timestamp_ist string", dated_twice)
     assert [row.trade_date for row in clean_fills(rows).collect()] == [march(1)]
     by_time = clean_fills(rows.drop("index_date")).collect()
     assert [row.trade_date for row in by_time] == [march(5), march(6)]
@@ -153,7 +153,8 @@ def test_the_enriched_csv_is_a_valid_handoff(spark, sample_dir, tmp_path):
     study.run_enrichment(spark, *datasets.paths(sample_dir, "fills", "sentiment"), str(tmp_path))
     handoff = read_handoff(spark, str(tmp_path / study.ENRICHED_FILLS))
     split = labels.time_split(labels.labelled_days(labels.bucketed_days(handoff)))
-    assert_same_rows(split.drop("split_date"), run_sql(sample_dir, model_inputs_sql.TRAINING_SET)[1])
+    _, expected = run_sql(sample_dir, model_inputs_sql.TRAINING_SET)
+    assert_same_rows(split.drop("split_date"), expected)
 
 
 def stop_between_stages(spark, inputs, output, monkeypatch):
@@ -163,7 +164,7 @@ def stop_between_stages(spark, inputs, output, monkeypatch):
     return set((output / study.ENRICHED_FILLS).glob("part-*"))
 
 
-def test_the_training_set_restarts_from_the_enriched_table(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_rerun_starts_from_the_enriched_table(spark, awkward_dir, tmp_path, monkeypatch):
     inputs = datasets.paths(awkward_dir, "fills", "sentiment")
     enriched_files = stop_between_stages(spark, inputs, tmp_path, monkeypatch)
     result = training_set.run_training_set(spark, *inputs, str(tmp_path))
@@ -171,7 +172,7 @@ def test_the_training_set_restarts_from_the_enriched_table(spark, awkward_dir, t
     assert_same_rows(result, run_sql(awkward_dir, model_inputs_sql.TRAINING_SET)[1])
 
 
-def test_the_training_set_starts_over_if_the_fills_changed(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_rerun_starts_over_if_the_fills_changed(spark, awkward_dir, tmp_path, monkeypatch):
     path, output = tmp_path / "fills.parquet", tmp_path / "output"
     inputs = [write_parquet(path, [fill()], schemas.FILLS), datasets.path(awkward_dir, "sentiment")]
     stop_between_stages(spark, inputs, output, monkeypatch)

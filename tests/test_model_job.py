@@ -86,7 +86,8 @@ def test_a_long_selection_is_joined(reports, either_method):
 
 
 def test_one_error_names_every_missing_report(spark, reports, tmp_path):
-    OutputFolder(spark, str(tmp_path)).write_csv("cluster_profiles", reports["profiles"])
+    with OutputFolder(spark, str(tmp_path)).rewriting() as folder:
+        folder.write_csv("cluster_profiles", reports["profiles"])
     with pytest.raises(MissingOutputError) as error:
         run_dashboard_refresh(spark, str(tmp_path), str(tmp_path / "views"))
     named = [path.rpartition("/")[2] for path in str(error.value).split(", ")]

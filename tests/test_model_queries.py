@@ -151,7 +151,8 @@ def test_the_backtest_trains_on_known_outcomes_only(result, exact):
     assert list(backtest.quarter_start) == sorted(set(quarters))[1:]
     for row in backtest.itertuples():
         known = days[TARGET][days.known_on < row.quarter_start]
-        assert (row.train_rows, row.test_rows) == (len(known), (quarters == row.quarter_start).sum())
+        assert row.train_rows == len(known)
+        assert row.test_rows == (quarters == row.quarter_start).sum()
         thresholds = [row.low_threshold, row.high_threshold]
         assert thresholds == pytest.approx(list(known.quantile([0.33, 0.67])))
     assert backtest.balanced_accuracy.mean() >= 0.45
@@ -191,7 +192,8 @@ def test_new_accounts_join_the_nearest_saved_cluster(result, exact, vectors):
     distances = np.linalg.norm(assigned[vectors.columns].to_numpy()[:, None] - centres, axis=2)
     assert list(assigned.cluster) == list(distances.argmin(axis=1))
     assert assigned.distance.to_numpy() == pytest.approx(distances.min(axis=1))
-    assert set(zip(assigned.cluster, assigned.archetype)) <= set(zip(fitted.cluster, fitted.archetype))
+    names = dict(zip(fitted.cluster, fitted.archetype))
+    assert list(assigned.archetype) == list(assigned.cluster.map(names))
     daily_pnl = exact(model_inputs_sql.TRAINING_SET).groupby("account").realized_pnl.mean()
     z_scores = (daily_pnl - fitted.avg_daily_pnl.mean()) / fitted.avg_daily_pnl.std(ddof=0)
     assert_same_rows(zip(assigned.account, assigned.z_avg_daily_pnl), z_scores.items())
@@ -217,7 +219,8 @@ def test_the_model_run_sums_up_its_parts(result, split):
     assert run.accuracy == pytest.approx(matrix.trace() / matrix.sum())
     assert run.balanced_accuracy == pytest.approx(recalls(predicted).mean())
     assert [run.best_k] == list(candidates.k[candidates.is_best])
-    assert run.silhouette_scores == pytest.approx(dict(zip(map(str, candidates.k), candidates.silhouette)))
+    scores = dict(zip(map(str, candidates.k), candidates.silhouette))
+    assert run.silhouette_scores == pytest.approx(scores)
 
 
 def test_the_dashboard_loads_every_report(result, split):

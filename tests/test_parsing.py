@@ -21,7 +21,8 @@ def applied(spark, function, texts):
 
 def test_numbers_are_finite_decimals(spark):
     good = {"1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "7.": 7.0, "1.5E+02": 150.0, "1e-400": 0.0}
-    junk = ["", ".", "1e", "1d", "0x1p3", "1,204.50", "$18", "NaN", "-inf", "1e999", "\t1", "1\n", None]
+    junk = ["", ".", "1e", "1d", "0x1p3", "1,204.50", "$18", "NaN", "-inf", "1e999"]
+    junk += ["\t1", "1\n", None]
     assert applied(spark, parsing.parse_number, [*good, *junk]) == good | dict.fromkeys(junk)
 
 
@@ -52,7 +53,9 @@ def test_times_are_wall_clock_in_any_session(spark, ansi):
     session = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": ansi}
     with session_settings(spark, session):
         parsed = applied(spark, parsing.parse_timestamp, [*good, *ODD_TIMES])
+        days = applied(spark, parsing.parse_day_of_time, parsed)
     assert parsed == good | dict.fromkeys(ODD_TIMES)
+    assert days == {text: time and time.date() for text, time in parsed.items()}
 
 
 def test_other_time_formats_can_be_given(spark):

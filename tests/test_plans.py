@@ -5,12 +5,13 @@ import re
 import pytest
 
 from moodtape.queries import dashboard, estimates, intake, model_inputs, study
+from tests.helpers import session_settings
 
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
-    def plan(query):
-        query(spark, sample_dir).explain("formatted")
+    def plan(query, mode="formatted"):
+        query(spark, sample_dir).explain(mode)
         return capsys.readouterr().out
 
     return plan
@@ -40,6 +41,17 @@ def test_plans_stay_in_the_jvm_with_few_shuffles(plan_of, query, n_shuffles):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [intake.audit_fill_files, intake.profile_inputs, model_inputs.clean_handoff, study.daily_pnl],
+    ids=lambda query: query.__name__,
+)
+def test_generated_methods_are_small_enough_to_be_compiled(spark, plan_of, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query, "codegen"))
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_incomplete_fills_are_dropped_in_the_scan(plan_of):
     pushed = re.search(r"PushedFilters: \[(.*tx_hash.*)\]", plan_of(study.daily_pnl)).group(1)
     assert "IsNotNull(account)" in pushed and "LessThanOrEqual(closed_pnl" in pushed

@@ -39,7 +39,8 @@ def values(spark, samples):
 @pytest.mark.parametrize("sort_limit", [1_000_000, 1_000, 1])
 def test_grouped_quantiles_equal_numpy(spark, samples, values, sort_limit):
     with session_settings(spark, {settings.QUANTILE_SORT_ROWS.key: str(sort_limit)}):
-        found = {shape: rest for shape, *rest in exact_quantiles(values, WANTED, ["shape"]).collect()}
+        rows = exact_quantiles(values, WANTED, ["shape"]).collect()
+    found = {shape: rest for shape, *rest in rows}
     assert found.keys() == samples.keys()
     for shape, xs in samples.items():
         assert found[shape] == pytest.approx(np.quantile(xs, SHARES).tolist(), rel=1e-13)

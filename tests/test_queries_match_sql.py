@@ -55,7 +55,6 @@ SQL_OF = {
     intake.profile_inputs: intake_sql.PROFILE_INPUTS,
     intake.duplicate_counts: intake_sql.DUPLICATE_COUNTS,
     intake.date_coverage: intake_sql.DATE_COVERAGE,
-    intake.preview_sentiment: intake_sql.PREVIEW_SENTIMENT,
     intake.join_sentiment: intake_sql.JOIN_SENTIMENT,
     intake.join_loss_by_day: intake_sql.JOIN_LOSS_BY_DAY,
     intake.validate_fills: intake_sql.VALIDATE_FILLS,

@@ -1,5 +1,6 @@
 """Reading CSV files and writing reports. The files and their damage are made up for these tests."""
 
+import csv
 import datetime as dt
 import gzip
 from itertools import cycle, product
@@ -13,15 +14,18 @@ from moodtape import schemas
 from moodtape.errors import MissingOutputError, MoodtapeError, UnusableInputError
 from moodtape.operators.cleaning import clean_fills
 from moodtape.operators.exports import ParsedExport
-from moodtape.sources.inputs import read_csv, read_fills, read_handoff, read_lines
+from moodtape.plans.ingestion import run_fill_ingestion
+from moodtape.sources.inputs import read_csv, read_fills, read_handoff, read_lines, read_sentiment
 from moodtape.sources.outputs import OutputFolder
 from moodtape.storage import workspace
 from tests.awkward_data import ODD_TEXTS
 from tests.helpers import (
     SimulatedStop,
     assert_same_rows,
+    fill,
     frame,
     lines_of,
+    reading,
     session_settings,
     table_of,
     write_parquet,
@@ -69,6 +73,21 @@ def test_a_handoff_is_read_by_its_export_headers(spark, tmp_path):
     assert row.collect() == [("A", dt.date(2024, 3, 1), 5.0, 0.5, 1, 30.0)]
 
 
+def test_fills_read_the_same_from_csv_and_from_the_ingested_table(spark, tmp_path):
+    row = fill(trade_id="1.2E+14", timestamp_ist="2024-03-01 09:00:00", coin="a, b")
+    path = tmp_path / "export.csv"
+    with path.open("w", newline="") as export:
+        csv.writer(export).writerows([[f.header for f in schemas.FILL_EXPORT], row.values()])
+    run_fill_ingestion(spark, str(path), str(tmp_path))
+    for location in (path, tmp_path / "fills"):
+        assert [read.asDict() for read in read_fills(spark, str(location)).collect()] == [row]
+
+
+def test_the_index_is_read_from_csv(spark, tmp_path):
+    (tmp_path / "index.csv").write_text("date,value,classification,timestamp\nsoon,30,Fear,1\n")
+    assert read_sentiment(spark, str(tmp_path)).first().asDict() == reading("soon")
+
+
 def test_every_missing_column_is_named(spark, tmp_path):
     columns = {name: to for name, to in schemas.FILLS.items() if name not in ("coin", "fee")}
     with pytest.raises(UnusableInputError, match="coin, fee"):
@@ -97,22 +116,33 @@ def test_reports_read_back_unchanged(spark, tmp_path):
     rows = [(text, next(numbers), moment, moment.date(), True, text) for text in texts + ODD_TEXTS]
     rows += [("null", None, None, None, None, None), (None,) * 6]
     schema = "a string, x double, at timestamp_ntz, day date, flag boolean, z string"
-    written = OutputFolder(spark, str(tmp_path)).write_csv("report", table_of(spark, schema, rows))
+    with OutputFolder(spark, str(tmp_path)).rewriting() as folder:
+        written = folder.write_csv("report", table_of(spark, schema, rows))
     assert sorted(repr(tuple(row)) for row in written.collect()) == sorted(map(repr, rows))
 
 
 def test_a_stopped_job_leaves_its_folder_unfinished(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
-    with pytest.raises(SimulatedStop), folder.rewriting():
-        folder.write_csv("numbers", spark.range(3))
+    with pytest.raises(SimulatedStop), folder.rewriting() as writer:
+        writer.write_csv("numbers", spark.range(3))
         raise SimulatedStop
     with pytest.raises(MissingOutputError, match="unfinished"):
         folder.require(["numbers"], written_by="the job")
-    with folder.rewriting():
-        folder.write_csv("numbers", spark.range(1))
+    with folder.rewriting() as writer:
+        writer.write_csv("numbers", spark.range(1))
     folder.require(["numbers"], written_by="the job")
 
 
+def test_a_job_does_not_replace_what_it_did_not_write(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "precious.txt").write_text("kept")
+    for _ in range(2):
+        with pytest.raises(MoodtapeError, match="numbers was not written by"):
+            with OutputFolder(spark, str(tmp_path)).rewriting() as folder:
+                folder.write_csv("numbers", spark.range(3))
+    assert (tmp_path / "numbers" / "precious.txt").read_text() == "kept"
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = workspace.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in workspace.materialize(spark.range(3)).inputFiles())

@@ -70,8 +70,8 @@ def test_streamed_forecasts_equal_batch_forecasts(spark, awkward_dir, tmp_path):
 
 def test_a_replay_publishes_after_each_of_several_batches(spark, awkward_dir, tmp_path):
     stored, sentiment = datasets.paths(awkward_dir, "fills", "sentiment")
-    before = spark.conf.getAll
-    fills.stream_sentiment_performance(spark, Feed.replay(spark, stored, 4), sentiment, str(tmp_path))
+    before, feed = spark.conf.getAll, Feed.replay(spark, stored, batches=4)
+    fills.stream_sentiment_performance(spark, feed, sentiment, str(tmp_path))
     assert KeyedTable(spark, str(tmp_path / "performance_by_sentiment")).version() == 1 + 4
     assert spark.conf.getAll == before
 

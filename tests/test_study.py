@@ -9,7 +9,7 @@ from moodtape import schemas
 from moodtape.operators import enrichment, quality, reports, segments
 from moodtape.plans import ingestion, study
 from moodtape.queries import datasets, intake_sql, study_sql
-from moodtape.sources.outputs import OutputFolder
+from moodtape.sources.outputs import OutputFolder, OutputWriter
 from tests.helpers import (
     SimulatedStop,
     assert_same_rows,
@@ -160,7 +160,7 @@ def test_a_rerun_after_a_stop_replaces_every_report(spark, awkward_dir, tmp_path
     (output / "notes.txt").write_text("not the job's")
 
     later_inputs = datasets.paths(awkward_dir, "fills", "sentiment")
-    stop_on_call(monkeypatch, OutputFolder, "write_csv", call=5)
+    stop_on_call(monkeypatch, OutputWriter, "write_csv", call=5)
     with pytest.raises(SimulatedStop):
         study.run_study(spark, *later_inputs, str(output))
     study.run_study(spark, *later_inputs, str(output))
@@ -206,8 +206,8 @@ def test_loading_a_file_again_adds_no_rows(spark, sample_dir, landed, tmp_path):
 
 
 def test_validation_keeps_every_row_on_one_side(spark, awkward_dir, tmp_path):
-    fills = datasets.fills(spark, awkward_dir)
-    quarantined = ingestion.run_validation(spark, datasets.path(awkward_dir, "fills"), str(tmp_path))
+    fills, location = datasets.fills(spark, awkward_dir), datasets.path(awkward_dir, "fills")
+    quarantined = ingestion.run_validation(spark, location, str(tmp_path))
     passed = spark.read.parquet(str(tmp_path / "checked_fills" / "status=passed"))
     assert passed.where(" OR ".join(quality.FILL_FLAGS)).isEmpty()
     both = passed.unionByName(quarantined).select(*fills.columns)

@@ -1,11 +1,13 @@
 """Classifiers of the next day's profit bucket, trained and applied with MLlib."""
 
+import random
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import ClassVar, NamedTuple
 
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -42,8 +44,7 @@ FORECAST_SCHEMA = """
     predicted_next_day_bucket string, prob_loss double, prob_neutral double, prob_profit double
 """
 
-_LEAST_FITTING_TASK_ROWS = 250
-_LEAST_SCORING_TASK_ROWS = 1_000
+_MODEL_FILE = "classifier.json"
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,7 @@ class ForestSettings:
     max_depth: int = 10
     min_leaf_rows: int = 2
     seed: int = 42
+    grove_trees: int = 50
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ class TrainingSet(NamedTuple):
         # Declaring all classes gives a bucket that is absent from training a probability of 0.
         classes = {"ml_attr": {"type": "nominal", "vals": list(BUCKETS)}}
         n_rows = sum(row.n_rows for row in weights)
-        rows = spread(train, DAY_KEY, n_rows, _LEAST_FITTING_TASK_ROWS).select(
+        rows = _spread_days(train, n_rows).select(
             array_to_vector(preprocessor.features()).alias("features"),
             label.alias("label", metadata=classes),
             weight.alias("weight"),
@@ -104,28 +106,40 @@ class TrainingSet(NamedTuple):
 
 @dataclass(frozen=True)
 class Classifier(ABC):
-    """A fitted model with its preprocessing and the buckets that it saw in training."""
+    """A few MLlib models that predict together, their preprocessing and the buckets they saw."""
 
     preprocessor: Preprocessor
     buckets: list[str]
+    models: list[Model]
+
+    # The vector column of an MLlib model's result from which the scores are made.
+    output: ClassVar[str]
 
     def score(self, days: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of materialized account-days, with a bucket and probabilities.
 
-        The prediction is the most probable bucket, ties taking the worse one. The result is
-        materialized, because every row passes through hundreds of trees.
+        ``keep`` must include the key. The prediction is the most probable bucket, ties taking the
+        worse one. Each model passes over the rows on its own, because a task is several times
+        faster with trees that fit the processor's cache; its output is materialized.
         """
         numeric = [scaling.feature for scaling in self.preprocessor.numbers]
-        rows = spread(days, DAY_KEY, days.count(), _LEAST_SCORING_TASK_ROWS)
         features = array_to_vector(self.preprocessor.features()).alias("features")
-        scored = self._with_probabilities(bounded_inputs(rows, numeric).select(*keep, features))
-        probabilities = F.col("probabilities")
-        likeliest = F.array_position(probabilities, F.array_max(probabilities)).cast("int")
-        return materialize(scored.select(*keep, probabilities)).select(
-            *keep,
-            F.element_at(F.lit(list(BUCKETS)), likeliest).alias(PREDICTION),
-            *(probabilities[index].alias(name) for index, name in enumerate(PROBABILITIES)),
-        )
+        inputs = bounded_inputs(_spread_days(days, days.count()), numeric).select(*keep, features)
+        rows = checkpoint(inputs)
+
+        def apply(number: int, model: Model) -> DataFrame:
+            result = F.struct(F.lit(number), vector_to_array(self.output).alias("output"))
+            return materialize(model.transform(rows).select(*keep, result.alias("result")))
+
+        passes = [partial(apply, *numbered) for numbered in enumerate(self.models)]
+        results = reduce(DataFrame.union, concurrently(days.sparkSession, passes))
+        in_model_order = F.sort_array(F.collect_list("result"))["output"]
+        scored = results.groupBy(*keep).agg(self._scores(in_model_order).alias("scores"))
+        scores = [F.col("scores")[index] for index in range(len(BUCKETS))]
+        shares = {name: score / sum(scores) for name, score in zip(PROBABILITIES, scores)}
+        likeliest = F.array_position(F.array(*PROBABILITIES), F.greatest(*PROBABILITIES))
+        prediction = F.element_at(F.lit(list(BUCKETS)), likeliest.cast("int")).alias(PREDICTION)
+        return scored.withColumns(shares).select(*keep, prediction, *PROBABILITIES)
 
     def predict_test_days(self, test: DataFrame) -> DataFrame:
         """Predictions for labelled days, beside their true bucket and next-day profit."""
@@ -136,59 +150,77 @@ class Classifier(ABC):
         return as_forecast(self.score(materialize(latest_days(days)), FORECAST_INPUTS))
 
     @abstractmethod
-    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, an array in the order of ``BUCKETS``, from ``features``."""
+    def _scores(self, outputs: Column) -> Column:
+        """From the array of all models' outputs, an array with a score for each of ``BUCKETS``."""
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """A random forest over the three buckets."""
+    """A random forest over the three buckets, held as groves of trees whose votes are added.
+
+    The trees of a forest are independent, so groves can grow side by side. That takes half as long
+    as one MLlib fit of all trees: a task's histograms are smaller, and the executors work on one
+    grove while the splits of another are being merged.
+    """
 
-    model: RandomForestClassificationModel
+    output = "rawPrediction"
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> "Forest":
-        """Grow the forest, all trees together, one level per pass over the rows."""
-        estimator = RandomForestClassifier(
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=settings.seed,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            # Remembering each row's node saves walking every tree from its root on every pass.
-            cacheNodeIds=True,
-            # Enough for the histograms of a whole level of the forest in one pass.
-            maxMemoryInMB=512,
-        )
-        return cls(training.preprocessor, training.buckets, estimator.fit(training.rows))
+        """Grow every grove on all the training rows, with seeds drawn from the forest's."""
+        seeds = random.Random(settings.seed)
+        estimators = [
+            RandomForestClassifier(
+                numTrees=min(settings.grove_trees, settings.trees - planted),
+                maxDepth=settings.max_depth,
+                minInstancesPerNode=settings.min_leaf_rows,
+                seed=seeds.getrandbits(31),
+                featureSubsetStrategy="sqrt",
+                weightCol="weight",
+                # Remembering each row's node saves walking every tree from its root on every pass.
+                cacheNodeIds=True,
+            )
+            for planted in range(0, settings.trees, settings.grove_trees)
+        ]
+        fits = [partial(estimator.fit, training.rows) for estimator in estimators]
+        groves = concurrently(training.rows.sparkSession, fits)
+        return cls(training.preprocessor, training.buckets, groves)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Forest":
         """A forest that ``save`` wrote."""
         folder = OutputFolder(spark, location)
-        folder.require(["classifier.json", "forest/data"], written_by="the model job")
-        document = folder.read_json("classifier.json")
-        model = RandomForestClassificationModel.read().session(spark).load(folder.path("forest"))
-        return cls(Preprocessor.from_document(document["preprocessor"]), document["buckets"], model)
+        folder.require([_MODEL_FILE], written_by="the model job")
+        document = folder.read_json(_MODEL_FILE)
+        loads = [
+            partial(RandomForestClassificationModel.read().session(spark).load, folder.path(name))
+            for name in document["groves"]
+        ]
+        preprocessor = Preprocessor.from_document(document["preprocessor"])
+        return cls(preprocessor, document["buckets"], concurrently(spark, loads))
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Write the forest in MLlib's format, with its preprocessing as JSON beside it."""
+        """Write the groves in MLlib's format, with the preprocessing as JSON beside them."""
+        names = [f"groves/{number}" for number in range(len(self.models))]
         with OutputFolder(spark, location).rewriting() as folder:
-            self.model.write().session(spark).overwrite().save(folder.target("forest"))
-            document = {"buckets": self.buckets, "preprocessor": asdict(self.preprocessor)}
-            folder.write_json("classifier.json", document)
+            saves = [
+                partial(grove.write().session(spark).overwrite().save, folder.target(name))
+                for name, grove in zip(names, self.models)
+            ]
+            concurrently(spark, saves)
+            fitted = {"buckets": self.buckets, "preprocessor": asdict(self.preprocessor)}
+            folder.write_json(_MODEL_FILE, {"groves": names, **fitted})
 
-    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.transform(rows)
-        return scored.withColumn("probabilities", vector_to_array("probability"))
+    def _scores(self, outputs: Column) -> Column:
+        no_votes = F.array_repeat(F.lit(0.0), len(BUCKETS))
+        return F.aggregate(outputs, no_votes, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Classifier):
     """Gradient-boosted trees. MLlib boosts two classes, so each bucket is set against the rest."""
 
-    models: dict[str, GBTClassificationModel]
+    output = "probability"
 
     @classmethod
     def fit(
@@ -210,16 +242,11 @@ class BoostedTrees(Classifier):
 
         fits = [partial(against_the_rest, bucket) for bucket in training.buckets]
         models = concurrently(training.rows.sparkSession, fits)
-        return cls(training.preprocessor, training.buckets, dict(zip(training.buckets, models)))
+        return cls(training.preprocessor, training.buckets, models)
 
-    def _with_probabilities(self, rows: DataFrame) -> DataFrame:
-        scores: dict[str, Column] = dict.fromkeys(BUCKETS, F.lit(0.0))
-        for bucket, model in self.models.items():
-            score = vector_to_array("probability")[1].alias(f"score_{bucket}")
-            rows = model.transform(rows).select(*rows.columns, score)
-            scores[bucket] = F.col(f"score_{bucket}")
-        total = sum(scores.values())
-        return rows.withColumn("probabilities", F.array(*(s / total for s in scores.values())))
+    def _scores(self, outputs: Column) -> Column:
+        chances = {bucket: outputs[number][1] for number, bucket in enumerate(self.buckets)}
+        return F.array(*(chances.get(bucket, F.lit(0.0)) for bucket in BUCKETS))
 
 
 def as_forecast(scored: DataFrame) -> DataFrame:
@@ -236,3 +263,8 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
             "There are no rows to test on: the labelled days must span at least two dates."
         )
     return train, test
+
+
+def _spread_days(days: DataFrame, n_rows: int) -> DataFrame:
+    # Several models work on the rows at once, so each needs only a share of the cores.
+    return spread(days, DAY_KEY, n_rows, least_task_rows=1_000, core_share=0.25)

@@ -24,7 +24,7 @@ from moodtape.storage.workspace import materialize, small_table
 # The account tags are left out of the backtest: they may have been set with later knowledge.
 _POINT_IN_TIME_CATEGORIES = ("market_regime",)
 
-# While one forest's splits are being chosen and merged, another can keep the executors busy.
+# While one forest's rows are being prepared or scored, another can keep the executors busy.
 _FORESTS_AT_ONCE = 2
 
 _TUNING_SCHEMA = (

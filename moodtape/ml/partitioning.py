@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from moodtape import settings
 
 
-def spread(df: DataFrame, keys: Sequence[str], n_rows: int, least_task_rows: int) -> DataFrame:
-    """Partition by a unique key, to use every core once each would get ``least_task_rows`` rows.
+def spread(
+    df: DataFrame, keys: Sequence[str], n_rows: int, least_task_rows: int, core_share: float = 1.0
+) -> DataFrame:
+    """Partition by a unique key, over a share of the cores if each gets ``least_task_rows`` rows.
 
     Spark sizes partitions by bytes, which would give one task minutes of model work. Rows are also
     sorted, so that a task that is rerun sees them in the same order and draws the same samples.
     """
     spark = df.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // least_task_rows)
+    cores = math.ceil(core_share * spark.sparkContext.defaultParallelism)
+    busy_cores = min(cores, n_rows // least_task_rows)
     n_tasks = max(1, busy_cores, math.ceil(n_rows / settings.MODEL_TASK_ROWS.get(spark)))
     return df.repartition(n_tasks, *keys).sortWithinPartitions(*keys)

@@ -16,7 +16,7 @@ from moodtape.operators.joins import join_lookup
 from moodtape.operators.reports import daily_pnl
 from moodtape.sources.inputs import read_fill_updates, read_fills, read_lines, read_sentiment
 from moodtape.sources.tables import Day, DayTable, append_new_rows
-from moodtape.storage.workspace import materialize
+from moodtape.storage.workspace import materialize, scratch_scope
 
 # From this many fills on, a single day fills files of a useful size and gets its own folder.
 _ROWS_FOR_DAILY_FOLDERS = 500_000_000
@@ -49,7 +49,8 @@ def run_daily_pnl_refresh(
     deliveries = read_fill_updates(spark, updates)
     _quarantine_unidentified(deliveries, store)
     for batch in _in_delivery_order(deliveries, batches):
-        merge_deliveries(fill_table, batch)
+        with scratch_scope(spark):
+            merge_deliveries(fill_table, batch)
         catch_up_daily_pnl(pnl_table, fill_table, index)
     return pnl_table.read()
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -36,13 +37,15 @@ def build_session(
 
 
 def concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:
     """Run independent Spark actions together, so that one's last tasks do not idle the cluster.
 
     Results come back in the order given. If an action fails, its error is raised once the
     others have ended.
     """
+    # Each thread takes over the caller's job group, and its scratch scope.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

@@ -38,8 +38,7 @@ class _CommittedTable:
 
     def version(self) -> int:
         """The number of commits so far; 0 if the table does not exist yet."""
-        names = files.child_names(self.spark, f"{self.location}/commits")
-        return sum(name.endswith(".json") for name in names)
+        return files.count_matches(self.spark, f"{self.location}/commits/*.json")
 
     def commit(self, version: int | None = None) -> dict[str, Any]:
         """What a commit recorded; by default the latest."""

@@ -6,6 +6,8 @@ credentials that Spark itself uses.
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of a file, or of everything below a folder."""
     file_system, location = _locate(spark, path)
@@ -75,15 +83,27 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(f"{path} already exists: is another job writing here?")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``. It alone is removed when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    folder = f"{parent}/moodtape-scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A ``new_temporary_folder`` that is removed as soon as the block ends."""
+    made_here = new_temporary_folder(spark, parent)
+    try:
+        yield made_here
+    finally:
+        file_system, location = _locate(spark, made_here)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

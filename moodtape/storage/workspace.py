@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from moodtape.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -37,9 +41,21 @@ def new_output_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/moodtape-outputs/{job}-{uuid.uuid4().hex}"
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that is removed when the application ends."""
-    return files.new_temporary_folder(spark, shared_folder(spark), "moodtape-scratch")
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path on shared storage, which lasts until the scope or the application ends."""
+    folder = _scope_folder.get() or files.new_temporary_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized in the block when it ends, for steps that repeat without end."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -49,7 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     all see the same numbers: a recomputed sum can differ in its last digit, which is enough to move
     a row across a threshold that was taken from it.
     """
-    path = f"{new_scratch_folder(df.sparkSession)}/rows"
+    path = new_scratch_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

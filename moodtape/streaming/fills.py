@@ -7,10 +7,13 @@ from moodtape import schemas
 from moodtape.functions.values import is_whole, row_fingerprint
 from moodtape.operators import reports
 from moodtape.operators.enrichment import complete_fills, trading_day
+from moodtape.operators.joins import join_lookup
 from moodtape.sources.inputs import read_sentiment
 from moodtape.sources.tables import KeyedTable
 from moodtape.streaming.runner import Feed
 
+_QUALITY_SCHEMA = "date_only date, n_rows bigint, n_incomplete bigint, n_duplicates bigint"
+
 
 def stream_complete_fills(
     spark: SparkSession, feed: Feed, sentiment: str, output: str
@@ -55,41 +58,54 @@ def stream_account_scorecard(
 def stream_quality_monitor(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Publish the number of rows, incomplete rows and repeated rows per trading day.
 
-    One aggregation counts rows per day and copies per distinct row. Unlike ``dropDuplicates`` it
-    combines before the shuffle, so a flood of copies of one row does not meet in one task. Only the
-    days and the rows that really repeat leave the state store, into the table ``tallies``.
+    One aggregation keeps totals per day, and remembers in which batches each distinct row came.
+    Unlike ``dropDuplicates`` it combines before the shuffle, so a flood of copies of one row does
+    not meet in one task.
     """
     fills = feed.read(spark, schemas.FILLS)
     fingerprint = row_fingerprint(fills)
-    keys = ["date_only", *fingerprint]
+    row_key = ["date_only", *fingerprint]
+    # In a stream the current time names the batch: it is fixed per batch, and kept on a rerun.
+    batch = F.current_timestamp()
+    marks = {"date_only": trading_day(), "is_whole": is_whole(fills), "batch": batch}
     running = (
-        fills.withColumns({"date_only": trading_day(), **fingerprint, "is_whole": is_whole(fills)})
-        .groupingSets([keys, ["date_only"]], *keys)
+        fills.withColumns(marks | fingerprint)
+        .groupingSets([row_key, ["date_only"]], *row_key)
         .agg(
             (F.grouping_id() > 0).alias("is_day"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
             F.count("*").alias("n_rows"),
             F.count_if(~F.col("is_whole")).alias("n_incomplete"),
         )
     )
-    tallies = KeyedTable.of(running, f"{output}/tallies", keys)
-    counts = KeyedTable.of(_quality_by_day(running), f"{output}/quality_by_day", ["date_only"])
+    no_days = spark.createDataFrame([], _QUALITY_SCHEMA)
+    table = KeyedTable.of(no_days, f"{output}/quality_by_day", ["date_only"])
 
     def publish(changed: DataFrame) -> None:
-        tallies.upsert(changed.where("is_day OR n_rows > 1"))
-        counts.replace(_quality_by_day(tallies.read()))
+        table.upsert(_advanced_days(changed, table.read()))
 
     feed.for_each_batch(running, output, "update", publish)
-    return counts.read()
+    return table.read()
 
 
 def _complete_stream(spark: SparkSession, feed: Feed, sentiment: str) -> DataFrame:
     return complete_fills(feed.read(spark, schemas.FILLS), read_sentiment(spark, sentiment))
 
 
-def _quality_by_day(tallies: DataFrame) -> DataFrame:
+def _advanced_days(changed: DataFrame, published: DataFrame) -> DataFrame:
+    """The days whose rows have grown. All their added rows are repeats, except the new ones."""
     is_day = F.col("is_day")
-    return tallies.groupBy("date_only").agg(
-        F.sum(F.when(is_day, F.col("n_rows"))).alias("n_rows"),
-        F.sum(F.when(is_day, F.col("n_incomplete"))).alias("n_incomplete"),
-        F.sum(F.when(is_day, 0).otherwise(F.col("n_rows") - 1)).alias("n_duplicates"),
+    totals = changed.groupBy("date_only").agg(
+        F.max(F.when(is_day, F.col("n_rows"))).alias("n_rows"),
+        F.max(F.when(is_day, F.col("n_incomplete"))).alias("n_incomplete"),
+        F.count_if(~is_day & F.col("is_new")).alias("n_new"),
+    )
+    before = published.selectExpr("date_only", "n_rows AS old_rows", "n_duplicates AS old_repeats")
+    days = join_lookup(totals, before, ["date_only"], "left").fillna(0)
+    # A batch that is run again finds its totals already published, and adds nothing.
+    return days.where("n_rows > old_rows").selectExpr(
+        "date_only",
+        "n_rows",
+        "n_incomplete",
+        "old_repeats + n_rows - old_rows - n_new AS n_duplicates",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtape import schemas
-from moodtape.storage.workspace import new_scratch_folder
+from moodtape.storage.workspace import new_scratch_path, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,7 +58,12 @@ class Feed:
         self, rows: DataFrame, output: str, mode: str, action: Callable[[DataFrame], None]
     ) -> None:
         """Run an aggregating stream, handing ``action`` its changed rows or, if complete, all."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: action(batch))
+
+        def process(batch: DataFrame, _: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                action(batch)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(process)
         self._run(rows.sparkSession, writer, output)
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
@@ -76,7 +81,7 @@ def _cut_into_files(rows: DataFrame, files_per_task: int) -> str:
     """Copy rows without a shuffle. Every task writes several files, so each batch is parallel."""
     per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     most_rows = per_task.agg(F.max("count")).first()[0] or 0
-    location = f"{new_scratch_folder(rows.sparkSession)}/landed"
+    location = new_scratch_path(rows.sparkSession)
     rows.write.option("maxRecordsPerFile", math.ceil(most_rows / files_per_task)).parquet(location)
     return location
 

@@ -22,7 +22,7 @@ from moodtape.operators import labels
 from moodtape.queries import datasets
 from tests.helpers import assert_same_rows, frame, handoff_row
 
-SMALL_FOREST = ForestSettings(trees=15, max_depth=5)
+SMALL_FOREST = ForestSettings(trees=15, max_depth=5, grove_trees=6)
 MODELS = {
     "forest": lambda training: Forest.fit(training, SMALL_FOREST),
     "boosting": lambda training: BoostedTrees.fit(training, BoostingSettings(trees=3)),
@@ -72,6 +72,11 @@ def test_a_bucket_absent_from_training_gets_no_probability(split, model, present
         assert (row.prob_neutral, row.prob_loss + row.prob_profit) == (0, pytest.approx(1))
 
 
+def test_the_groves_hold_all_trees_and_differ(forest):
+    assert [grove.getNumTrees for grove in forest.models] == [6, 6, 3]
+    assert len({grove.getSeed() for grove in forest.models}) == 3
+
+
 def test_next_day_columns_are_not_inputs(split, forest):
     blind = split.drop(labels.LABEL, labels.TARGET, "next_day_trades")
     assert_same_rows(forest.forecast(blind), forest.forecast(split))

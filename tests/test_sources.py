@@ -15,6 +15,7 @@ from moodtape.errors import MissingOutputError, MoodtapeError, UnusableInputErro
 from moodtape.operators.cleaning import clean_fills
 from moodtape.operators.exports import ParsedExport
 from moodtape.plans.ingestion import run_fill_ingestion
+from moodtape.session import concurrently
 from moodtape.sources.inputs import read_csv, read_fills, read_handoff, read_lines, read_sentiment
 from moodtape.sources.outputs import OutputFolder
 from moodtape.storage import workspace
@@ -148,6 +149,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in workspace.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_only(spark):
+    def stored_file():
+        return Path(workspace.materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+
+    earlier = stored_file()
+    with workspace.scratch_scope(spark):
+        inside = [stored_file(), *concurrently(spark, [stored_file])]
+        assert all(path.exists() for path in inside)
+    assert earlier.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MoodtapeError, match="spark.checkpoint.dir"):

@@ -119,8 +119,8 @@ class Classifier(ABC):
         """The ``keep`` columns of materialized account-days, with a bucket and probabilities.
 
         ``keep`` must include the key. The prediction is the most probable bucket, ties taking the
-        worse one. Each model passes over the rows on its own, because a task is several times
-        faster with trees that fit the processor's cache; its output is materialized.
+        worse one. Each model passes over the rows on its own, which is twice as fast as giving
+        every task all the trees, and its output is materialized.
         """
         numeric = [scaling.feature for scaling in self.preprocessor.numbers]
         features = array_to_vector(self.preprocessor.features()).alias("features")

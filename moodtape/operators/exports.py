@@ -90,15 +90,14 @@ class ParsedExport:
         """The ``keep`` columns of the lines, and the declared ones.
 
         Picking and parsing are separate steps, so that the code of each stays small enough for the
-        JVM to compile. The parsed row passes through ``inline``, below which Spark cannot push a
-        later filter; pushed down, a filter would parse every field again.
+        JVM to compile.
         """
         texts = (
             F.get("fields", F.get("positions", index)).alias(field.name)
             for index, field in enumerate(self._declared)
         )
-        parsed = F.struct(*keep, *(_parsed(field).alias(field.name) for field in self._declared))
-        return lines.select(*keep, *texts).select(F.inline(F.array(parsed)))
+        values = (_parsed(field).alias(field.name) for field in self._declared)
+        return _computed_once(lines.select(*keep, *texts), *keep, *values)
 
 
 def rows_by_header(lines: DataFrame) -> DataFrame:
@@ -120,10 +119,15 @@ def rows_by_header(lines: DataFrame) -> DataFrame:
     )
     # One loop over the positions keeps the generated code small, however many columns there are.
     values = F.transform("positions", lambda at: null_if_missing_mark(F.get("fields", at)))
-    rows = _split_lines(lines, headers, names).where(is_row).withColumn("values", values)
+    rows = _computed_once(_split_lines(lines, headers, names).where(is_row), values.alias("values"))
     return rows.select(*(F.col("values")[index].alias(name) for index, name in enumerate(names)))
 
 
+def _computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like ``select``, but a later filter is not pushed below it, where it would parse again."""
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def _parsed(field: Field) -> Column:
     # Only text needs the test for a missing mark: no mark reads as any other type.
     if field.data_type == "string":

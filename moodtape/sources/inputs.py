@@ -17,15 +17,12 @@ from moodtape.storage.workspace import materialize
 
 def read_fills(spark: SparkSession, location: str) -> DataFrame:
     """Fills in their stored form, from a Parquet table, an ingested table or CSV exports."""
-    table = _read_named(spark, location)
-    if "timestamp_ist" not in table.columns:
-        table = table.withColumnRenamed("trade_ts", "timestamp_ist")
-    return _as_declared(table, schemas.FILLS, location)
+    return _read_stored_form(spark, location, schemas.FILLS)
 
 
 def read_sentiment(spark: SparkSession, location: str) -> DataFrame:
     """The daily fear/greed index in its stored form, from Parquet or CSV."""
-    return _as_declared(_read_named(spark, location), schemas.SENTIMENT, location)
+    return _read_stored_form(spark, location, schemas.SENTIMENT)
 
 
 def read_fill_updates(spark: SparkSession, location: str) -> DataFrame:
@@ -70,6 +67,15 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _read_stored_form(spark: SparkSession, location: str, columns: dict[str, str]) -> DataFrame:
+    named = _read_named(spark, location)
+    if "timestamp_ist" not in named.columns:
+        named = named.withColumnRenamed("trade_ts", "timestamp_ist")
+    table = _as_declared(named, columns, location)
+    # Jobs read these tables several times, and text should only be parsed once.
+    return table if _is_parquet(spark, location) else materialize(table)
+
+
 def _read_named(spark: SparkSession, location: str) -> DataFrame:
     is_parquet = _is_parquet(spark, location)
     table = spark.read.parquet(location) if is_parquet else read_csv(spark, location)

@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "10g",
         "spark.ui.showConsoleProgress": "false",
+        # One test loses shuffle files on purpose, more often than Spark tolerates by default.
+        "spark.stage.maxConsecutiveAttempts": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

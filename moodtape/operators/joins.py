@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from moodtape import settings
 from moodtape.storage.workspace import materialize
@@ -60,8 +60,10 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column | int:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum((_value_bytes(value[f.name], f.dataType) for f in data_type), F.lit(0))
     elif isinstance(data_type, ArrayType):
         item_type = data_type.elementType
         content = F.aggregate(value, F.lit(0), lambda n, item: n + _value_bytes(item, item_type))

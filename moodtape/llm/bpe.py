@@ -1,57 +1,46 @@
-"""Byte-pair encoding without replaying merges, and decoding through an offset table.
+"""Encoding texts into the ids of a byte-level BPE vocabulary, and decoding them again.
 
-A sequence of tokens is the BPE encoding of its text just if every two neighbours are the encoding
-of their own concatenation. So the encoder takes the longest token at each position, checks it
-against the one before, and steps back where that fails. No position is given up twice, which keeps
-the time linear in the text.
+A batch of texts is cut into words and those into the pieces that no token crosses. Each distinct
+piece is encoded once, by ``backtracking``. Decoding gathers bytes through an offset table.
 
 Ids are stored as little-endian unsigned 32-bit integers in a binary column, which is the layout
 that training jobs map into memory.
 """
 
-import codecs
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 from typing import Any
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from moodtape.errors import UnusableInputError
-from moodtape.llm.tasks import map_texts
+from moodtape.llm.backtracking import BacktrackingEncoder
+from moodtape.llm.tasks import flat_map_texts, map_texts
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many words and the verdicts on this many pairs of tokens.
-_CACHED_WORDS, _CACHED_PAIRS = 800_000, 500_000
-_LONGEST_CACHED_WORD = 48
-
 # The split rule of vocabularies that drop white space and mark the ends of words.
 _WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Unicode's white space, in UTF-8.
-_SPACE = (
-    rb"\s|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
-)
-# Where white space is kept, a space that precedes anything else always starts a new piece.
-_SPACED_WORD = re.compile(rb"(?s).[^ ]*+(?: (?=" + _SPACE + rb"|\Z)[^ ]*+)*+")
-# Lower-case Latin-1 letters, which no normaliser changes and no split rule separates.
-_PLAIN_WORD = re.compile(rb" ?(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++")
+# Latin-1 letters and then ASCII punctuation other than the apostrophe: two pieces by either rule.
+_SIMPLE_WORD = r"\A(?P<letters> ?[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)\z"
+_IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+# The first bytes of all of Unicode's white space in UTF-8.
+_MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), list(b"\xc2\xe1\xe2\xe3"))
+_NEVER_IN_UTF8 = b"\xff"
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and number the rest from 256.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-_BYTE_SYMBOLS = "".join(
-    chr(byte if byte in _VISIBLE_BYTES else 256 + _HIDDEN_BYTES.index(byte)) for byte in range(256)
-)
+_BYTE_OF_SYMBOL = dict(enumerate(sorted({*range(256)} - _VISIBLE_BYTES), 256))
 # A byte that ends a word is a symbol of its own, this far above the plain one.
-_WORD_END_SHIFT = 512
+_WORD_END_SHIFT = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -70,13 +59,13 @@ def encode(
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(path))
 
-    def row_of(text: bytes) -> tuple:
-        ids = vocabulary.value.encode(text)
-        decoded = [vocabulary.value.decode(ids)] if with_decoded else []
-        return ids, len(ids) // ID_TYPE.itemsize, *decoded
+    def rows_of(texts: list[bytes]) -> Iterator[list[tuple]]:
+        for ids in vocabulary.value.encode(texts):
+            decoded = [vocabulary.value.decode(ids)] if with_decoded else []
+            yield [(ids, len(ids) // ID_TYPE.itemsize, *decoded)]
 
     schema = "token_ids binary, n_tokens bigint" + (", decoded string" if with_decoded else "")
-    return map_texts(docs, row_of, schema, keep)
+    return flat_map_texts(docs, rows_of, schema, keep)
 
 
 def decode(encoded: DataFrame, path: str, keep: Sequence[str] | None = None) -> DataFrame:
@@ -87,6 +76,11 @@ def decode(encoded: DataFrame, path: str, keep: Sequence[str] | None = None) ->
     )
 
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Ids in the stored layout."""
+    return np.asarray(ids, ID_TYPE).tobytes()
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary in the tokenizers library's JSON format.
 
@@ -109,16 +103,12 @@ class Vocabulary:
     def __reduce__(self) -> tuple:
         return Vocabulary, (self._content,)
 
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
-        ids_of, packed = self._word_ids.__getitem__, []
-        for number, part in enumerate(self._special_pattern.split(text)):
-            if number % 2:
-                packed.append(pack_ids([self.special_ids[part.decode()]]))
-            else:
-                words = part.split() if self._suffix else _SPACED_WORD.findall(part)
-                packed.extend(map(ids_of, words))
-        return b"".join(packed)
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of each UTF-8 text. Large batches are much faster than single texts."""
+        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        passages = [specials.split(text.decode(errors="replace")) for text in texts]
+        return _joined(pa.array(passages, pa.list_(pa.string())), self._encode_passages).to_pylist()
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids. A file that names no decoder gives the tokens between spaces."""
@@ -130,11 +120,11 @@ class Vocabulary:
         text = spellings.take(shifts + np.arange(len(shifts))).tobytes().decode(errors="replace")
         return text if self._decodes_bytes else text[:-1]
 
-    def pieces(self, text: str) -> list[str]:
-        """The normalised stretches that no token crosses, written in byte symbols."""
+    def pieces(self, text: str) -> list[bytes]:
+        """The normalised stretches of a text that no token crosses."""
         normalizer, splitter = self._preparation
         normalized = text if normalizer is None else normalizer.normalize_str(text)
-        return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+        return [_spelled(piece) for piece, _ in splitter.pre_tokenize_str(normalized)]
 
     @cached_property
     def library_tokenizer(self) -> Tokenizer:
@@ -144,152 +134,109 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    def _encode_passages(self, passages: pa.Array) -> pa.Array:
+        """Encode texts that are either one special token or free of them."""
+        special_ids = pa.array([pack_ids([n]) for n in self.special_ids.values()], pa.binary())
+        special = pc.index_in(passages, pa.array(list(self.special_ids), pa.string()))
+        return pc.coalesce(special_ids.take(special), _joined(_words(passages), self._encode_words))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _SIMPLE_WORD).flatten()
+        if self._suffix:
+            letters = pc.ascii_ltrim_whitespace(letters)
+        if self.pieces("A") == [b"a"]:
+            letters = pc.utf8_lower(letters)
+        simple = letters.cast(pa.binary()), marks.cast(pa.binary())
+        cut = pc.binary_join_element_wise(*simple, _NEVER_IN_UTF8)
+        # All other words are left to the library, whose Unicode tables define the result.
+        others = words.filter(cut.is_null()).to_pylist()
+        cut_others = pa.array([_NEVER_IN_UTF8.join(self.pieces(w)) for w in others], pa.binary())
+        cut = pc.replace_with_mask(cut, cut.is_null(), cut_others)
+        return _joined(pc.split_pattern(cut, _NEVER_IN_UTF8), self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, bounds = _buffers(pieces)
+        symbols = data.astype(np.int64)
+        if self._suffix:
+            symbols[bounds[1:][np.diff(bounds) > 0] - 1] += _WORD_END_SHIFT
+        ids, id_bounds = self._encoder.encode(symbols, bounds)
+        return _from_buffers(pa.binary(), ids.astype(ID_TYPE), id_bounds * ID_TYPE.itemsize)
+
     @cached_property
     def _preparation(self) -> tuple[Any, Any]:
-        # Normalising and splitting are left to the library, whose Unicode tables define the result.
         config = json.loads(self._content)
         config["model"] |= {"vocab": {}, "merges": []}
         bare = Tokenizer.from_str(json.dumps(config | {"added_tokens": []}))
         return bare.normalizer, bare.pre_tokenizer
 
     @cached_property
-    def _special_pattern(self) -> re.Pattern[bytes]:
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})".encode())
-
-    @cached_property
-    def _word_ids(self) -> Mapping[bytes, bytes]:
+    def _encoder(self) -> BacktrackingEncoder:
         model = json.loads(self._content)["model"]
-        ids = {self._symbols(token): number for token, number in model["vocab"].items()}
+        symbols = {token: self._symbols(token) for token in model["vocab"]}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = [(self._symbols(left), self._symbols(right)) for left, right in pairs]
-        encode_piece = BacktrackingEncoder(ids, merges).encode
-        finish = _with_word_end if self._suffix else str
-
-        def encode_word(word: bytes) -> bytes:
-            if _PLAIN_WORD.fullmatch(word):
-                piece, _ = codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)
-                return pack_ids(encode_piece(finish(piece)))
-            pieces = self.pieces(word.decode(errors="replace"))
-            return pack_ids([token for piece in pieces for token in encode_piece(finish(piece))])
-
-        return _Memo(encode_word, _CACHED_WORDS, lambda word: len(word) <= _LONGEST_CACHED_WORD)
+        return BacktrackingEncoder(
+            {symbols[token]: number for token, number in model["vocab"].items()},
+            ((symbols[left], symbols[right]) for left, right in pairs),
+        )
 
     @cached_property
     def _offset_table(self) -> tuple[np.ndarray, np.ndarray]:
         """The decoded bytes of all tokens end to end, and where each id's bytes start."""
         ids = json.loads(self._content)["model"]["vocab"] | self.special_ids
-        byte_of = str.maketrans(_BYTE_SYMBOLS, bytes(range(256)).decode("latin-1"))
         spellings = [b""] * (max(ids.values()) + 1)
         for token, number in ids.items():
             if not self._decodes_bytes:
                 spellings[number] = f"{token} ".encode()
-            elif token in self.special_ids:
-                spellings[number] = token.encode()
             else:
-                spellings[number] = token.translate(byte_of).encode("latin-1")
+                spellings[number] = token.encode() if token in self.special_ids else _spelled(token)
         return np.frombuffer(b"".join(spellings), np.uint8), np.cumsum([0, *map(len, spellings)])
 
     def _symbols(self, token: str) -> str:
-        ends_word = self._suffix and token.endswith(self._suffix)
-        return _with_word_end(token.removesuffix(self._suffix)) if ends_word else token
-
-
-class BacktrackingEncoder:
-    """Encodes a string of symbols, given the ids of all tokens and the merges in their order."""
-
-    def __init__(self, ids: Mapping[str, int], merges: Sequence[tuple[str, str]]) -> None:
-        self._n_ids = n_ids = max(ids.values()) + 1
-        # Per token: the rank of the merge that makes it (-1 for a symbol), and its two halves.
-        self._origins = [(-1, -1, -1)] * n_ids
-        self._merge_ranks: dict[int, int] = {}
-        symbols = {token: number for token, number in ids.items() if len(token) == 1}
-        merged: dict[str, int] = {}
-        for rank, halves in enumerate(merges):
-            left, right = (ids[half] for half in halves)
-            # A merge never happens if an earlier one always joins across its middle first.
-            if all(half in symbols or half in merged for half in halves):
-                if self._stay_apart(left * n_ids + right):
-                    merged["".join(halves)] = token = ids["".join(halves)]
-                    self._origins[token] = rank, left, right
-                    self._merge_ranks[left * n_ids + right] = rank
-
-        usable = merged | symbols
-        self._compatible = _Memo(self._stay_apart, _CACHED_PAIRS)
-        self._sizes, self._next_shorter = [0] * n_ids, [-1] * n_ids
-        # Matching reversed tokens against reversed text reports each match at its start.
-        self._automaton = ahocorasick.Automaton()
-        for token, number in usable.items():
-            self._automaton.add_word(token[::-1], number)
-            prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
-            self._next_shorter[number] = next((usable[p] for p in prefixes if p in usable), -1)
-            self._sizes[number] = len(token)
-        self._automaton.make_automaton()
-
-    def encode(self, symbols: str) -> list[int]:
-        """The ids that applying the merges would give."""
-        # Positions count back from the last symbol. At each, the longest match is reported first.
-        longest = dict(reversed([*self._automaton.iter(symbols[::-1])]))
-        sizes, next_shorter, n_ids = self._sizes, self._next_shorter, self._n_ids
-        compatible, tokens, dead_ends = self._compatible, [], set()
-        position = len(symbols) - 1
-        token = longest[position]
-        while True:
-            after = position - sizes[token]
-            if after not in dead_ends and (not tokens or compatible[tokens[-1] * n_ids + token]):
-                tokens.append(token)
-                if after < 0:
-                    return tokens
-                position, token = after, longest[after]
-            elif (token := next_shorter[token]) < 0:
-                dead_ends.add(position)
-                token = tokens.pop()
-                position += sizes[token]
-
-    def _stay_apart(self, pair: int) -> bool:
-        """Whether no merge crosses the border between two tokens while they are being built.
-
-        Their merges are undone, latest first. At each stage the two parts that touch must not have
-        a merge that would have come earlier. Among equal merges the leftmost comes first.
-        """
-        (left, right), next_rank = divmod(pair, self._n_ids), self._n_ids
-        while self._merge_ranks.get(left * self._n_ids + right, next_rank) >= next_rank:
-            left_rank, _, left_edge = self._origins[left]
-            right_rank, right_edge, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, next_rank = left_edge, left_rank
-            elif right_rank >= 0:
-                right, next_rank = right_edge, right_rank + 1
-            else:
-                return True
-        return False
+        plain = token.removesuffix(self._suffix).translate(_BYTE_OF_SYMBOL)
+        ends_word = len(plain) < len(token)
+        return plain[:-1] + chr(ord(plain[-1]) + ends_word * _WORD_END_SHIFT)
 
 
-def pack_ids(ids: Sequence[int]) -> bytes:
-    """Ids in the stored layout."""
-    return array("I", ids).tobytes()
+def _joined(parts: pa.ListArray, encode_each: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The packed ids of each list of parts, with every distinct part encoded once."""
+    coded = parts.flatten().dictionary_encode()
+    ids = encode_each(coded.dictionary).take(coded.indices) if len(coded) else pa.nulls(0, "binary")
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids), b"")
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts around white space, at those places where both split rules end a piece.
+
+    These are the start of a run of white space, the place before its last character, and its end
+    unless that character is a space, which belongs to the next word.
+    """
+    data, bounds = _buffers(texts)
+    spaces = np.flatnonzero(_IS_ASCII_SPACE[data[1:-1]]) + 1
+    before = data[spaces - 1]
+    first = spaces[(before < 0x80) & ~_IS_ASCII_SPACE[before]]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    last = spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]
+    is_cut[first] = is_cut[last] = is_cut[last[data[last] != ord(" ")] + 1] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _from_buffers(pa.string(), data, cuts)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
 
 
-class _Memo(dict):
-    """A function's results, filled on demand and emptied when full. A hit runs no Python code."""
+def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a whole, unsliced array end to end, and the bounds of its items."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8, bounds[-1]), bounds
 
-    def __init__(
-        self, compute: Callable, capacity: int, admits: Callable[[Any], bool] = lambda key: True
-    ) -> None:
-        super().__init__()
-        self._compute, self._capacity, self._admits = compute, capacity, admits
 
-    def __missing__(self, key: Hashable) -> Any:
-        value = self._compute(key)
-        if self._admits(key):
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
+def _from_buffers(kind: pa.DataType, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
-def _with_word_end(symbols: str) -> str:
-    return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
+def _spelled(token: str) -> bytes:
+    return token.translate(_BYTE_OF_SYMBOL).encode("latin-1")
 
 
 def _require_supported(config: dict) -> None:
@@ -310,3 +257,7 @@ def _require_supported(config: dict) -> None:
             "Only plain byte-level BPE files are supported: with the standard split rule, "
             "or with word ends and no white space."
         )
+    alphabet = map(chr, [*_VISIBLE_BYTES, *_BYTE_OF_SYMBOL])
+    endings = "", model["end_of_word_suffix"] or ""
+    if any(symbol + end not in model["vocab"] for symbol in alphabet for end in endings):
+        raise UnusableInputError("The vocabulary must have a token for every byte.")

@@ -42,14 +42,16 @@ def cut_pieces(
     one piece that holds only the end token. A repeated row gives its pieces again.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(path))
+    ending = pack_ids([end_id])
 
-    def pieces_of(text: bytes) -> list[tuple[int, int, int, bytes]]:
-        ids = np.frombuffer(vocabulary.value.encode(text) + pack_ids([end_id]), ID_TYPE)
-        parts = ((start, ids[start : start + capacity]) for start in range(0, len(ids), capacity))
-        return [(start // capacity, start, len(part), part.tobytes()) for start, part in parts]
+    def pieces_of(texts: list[bytes]) -> Iterator[list[tuple]]:
+        for packed in vocabulary.value.encode(texts):
+            ids = np.frombuffer(packed + ending, ID_TYPE)
+            parts = ((at, ids[at : at + capacity]) for at in range(0, len(ids), capacity))
+            yield [(at // capacity, at, len(part), part.tobytes()) for at, part in parts]
 
     schema = "piece int, start bigint, length bigint, token_ids binary"
-    return flat_map_texts(docs, lambda texts: map(pieces_of, texts), schema, keep=["doc_id"])
+    return flat_map_texts(docs, pieces_of, schema, keep=["doc_id"])
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
-# Python objects take many times the size of their text, so Spark's batches are cut this small.
-_SLICE_BYTES = 2 * 1024 * 1024
+# Working on a text takes many times its size in memory, so Spark's batches are cut this small.
+_SLICE_BYTES = 8 * 1024 * 1024
 # The sums of all tasks are added up in this many tasks, whose totals are then collected.
 _SUMMING_TASKS = 8
 

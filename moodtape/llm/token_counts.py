@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from moodtape.errors import UnusableInputError
 from moodtape.llm.bpe import ID_TYPE, Vocabulary
-from moodtape.llm.tasks import map_texts
+from moodtape.llm.tasks import flat_map_texts
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A sentencepiece model that normalises its input would change this text.
@@ -43,8 +43,8 @@ class Chunking:
 class Encoder(Protocol):
     """What splicing needs from a tokenizer."""
 
-    def ids(self, text: str) -> Sequence[int]:
-        """The ids of a text."""
+    def ids(self, texts: Sequence[str]) -> list[Sequence[int]]:
+        """The ids of each text."""
 
     def ids_with_offsets(self, text: str) -> tuple[Sequence[int], Sequence[tuple[int, int]]]:
         """The ids, and where each token starts and ends in characters."""
@@ -64,12 +64,17 @@ def count_tokens(
     """
     encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(path))
 
-    def row_of(text: bytes) -> tuple[int, int, int]:
-        runs = spliced_ids(text.decode(errors="replace"), encoder.value, chunking)
-        sizes = [len(run) for run in runs]
-        return len(text), sum(sizes), len(sizes)
+    def rows_of(batch: list[bytes]) -> Iterator[list[tuple]]:
+        texts = [data.decode(errors="replace") for data in batch]
+        # A text of a single chunk has no seam to find, so it needs no offsets.
+        single = iter(encoder.value.ids([t for t in texts if len(t) <= chunking.chunk_chars]))
+        for data, text in zip(batch, texts):
+            is_single = len(text) <= chunking.chunk_chars
+            runs = [next(single)] if is_single else spliced_ids(text, encoder.value, chunking)
+            sizes = [len(run) for run in runs]
+            yield [(len(data), sum(sizes), len(sizes))]
 
-    return map_texts(docs, row_of, "n_bytes bigint, n_tokens bigint, n_chunks int", keep)
+    return flat_map_texts(docs, rows_of, "n_bytes bigint, n_tokens bigint, n_chunks int", keep)
 
 
 def load_encoder(path: str) -> Encoder:
@@ -81,9 +86,6 @@ def load_encoder(path: str) -> Encoder:
 
 def spliced_ids(text: str, encoder: Encoder, chunking: Chunking) -> Iterator[Sequence[int]]:
     """Runs of ids, one per chunk, that together are the encoding of the whole text."""
-    if len(text) <= chunking.chunk_chars:
-        yield encoder.ids(text)
-        return
     done, overlap = 0, chunking.overlap_chars
     left = _Chunk.encode(text, 0, chunking.chunk_chars, encoder)
     while left.end < len(text):
@@ -123,8 +125,9 @@ class _ByteEncoder:
 
     vocabulary: Vocabulary
 
-    def ids(self, text: str) -> Sequence[int]:
-        return np.frombuffer(self.vocabulary.encode(text.encode()), ID_TYPE)
+    def ids(self, texts: Sequence[str]) -> list[Sequence[int]]:
+        packed = self.vocabulary.encode([text.encode() for text in texts])
+        return [np.frombuffer(ids, ID_TYPE) for ids in packed]
 
     def ids_with_offsets(self, text: str) -> tuple[Sequence[int], Sequence[tuple[int, int]]]:
         encoding = self.vocabulary.library_tokenizer.encode(text, add_special_tokens=False)
@@ -155,8 +158,8 @@ class _PieceEncoder:
     def __reduce__(self) -> tuple:
         return _PieceEncoder, (self._model,)
 
-    def ids(self, text: str) -> Sequence[int]:
-        return self._processor.encode(text)
+    def ids(self, texts: Sequence[str]) -> list[Sequence[int]]:
+        return [self._processor.encode(text) for text in texts]
 
     def ids_with_offsets(self, text: str) -> tuple[Sequence[int], Sequence[tuple[int, int]]]:
         encoding = self._processor.encode_as_offset_mapping(text)
@@ -164,7 +167,7 @@ class _PieceEncoder:
 
     def always_separates(self, before: str, after: str) -> bool:
         # Without byte fallback, a run of unknown characters becomes a single token.
-        is_known = self._processor.unk_id() not in self.ids(after)
+        is_known = self._processor.unk_id() not in self._processor.encode(after)
         return is_known and tuple((before + after).replace(" ", _SPACE_MARK)) not in self._joined
 
     @cached_property

@@ -10,7 +10,7 @@ from moodtape.storage.workspace import materialize
 # A result finds its document by both of these, because a doc_id alone may repeat or be null.
 ROW_KEY = ["doc_id", "text_hash"]
 
-# The hash filter lets this many times the wanted rows through, to make up for repeated texts.
+# The hash filter lets this many times the wanted rows through, to make up for chance.
 _OVERSAMPLING = 2
 _HASH_RANGE = 2**52
 
@@ -44,10 +44,11 @@ def sample_texts(docs: DataFrame, label: Column, per_label: int) -> DataFrame:
     partitions or retries. A filter thins the rows out before any text is shuffled.
     """
     labelled = docs.select(label.alias("label"), "text").dropna()
-    sizes = materialize(labelled.groupBy("label").count())
+    n_texts = F.approx_count_distinct("text").alias("n_texts")
+    sizes = materialize(labelled.groupBy("label").agg(F.count("*").alias("n_rows"), n_texts))
     draw = F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    drawn = join_lookup(labelled, sizes, ["label"], rows_per_key="count").where(
-        draw * F.col("count") < _OVERSAMPLING * per_label
+    drawn = join_lookup(labelled, sizes, ["label"], rows_per_key="n_rows").where(
+        draw * F.col("n_texts") < _OVERSAMPLING * per_label
     )
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text"))
     distinct = drawn.select("label", "text").distinct()

@@ -163,8 +163,8 @@ def _probe_at_shards(
     loads = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("n")))
     own_copy = F.pmod(F.xxhash64(*rows.ROW_KEY, "line"), F.col("n"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
-    asking = join_lookup(probes, loads, ["shard"]).withColumn("copy", own_copy)
-    answering = index.shards.join(loads, "shard").withColumn("copy", every_copy)
+    asking = join_lookup(probes, loads, ["shard"]).withColumn("copy", own_copy).drop("n")
+    answering = index.shards.join(loads, "shard").withColumn("copy", every_copy).drop("n")
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         goes = np.zeros(len(asked), bool)

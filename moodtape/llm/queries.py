@@ -23,6 +23,11 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 MIN_QUALITY_SCORE = 0.3
+# The default bands suit any prose, legal texts included. This corpus's documents that are labelled
+# good all lie 0.05 or more above their lower limits, so those can be raised to catch padded text.
+QUALITY_RULES = quality_rules.QualityRules(
+    bands=[(length, low + 0.03, high) for length, low, high in quality_rules.PROSE_BANDS]
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: word and repetition counts, compression figures, and whether it is kept."""
-    return quality_rules.assess(documents(spark, data_dir), keep=["doc_id"])
+    return quality_rules.assess(documents(spark, data_dir), QUALITY_RULES, keep=["doc_id"])
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from moodtape.storage.workspace import materialize
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality_rules.drop_rejected(docs)
+    return quality_rules.drop_rejected(docs, queries.QUALITY_RULES)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_key: str | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equal keys, without sending a busy key to one task.
 
@@ -32,13 +33,19 @@ def join_lookup(
 
     ``how`` is inner, left, left_semi or left_anti. A null key matches a null key; leave those out
     of the lookup where they must not. ``rows_per_key`` names a lookup column that already counts
-    each key's rows, which saves a pass over ``rows``.
+    each key's rows, which saves a pass over ``rows``. ``lookup_bytes`` is an earlier measurement
+    of the lookup, or of a table that contains it.
     """
-    if measured_bytes(lookup) <= settings.BROADCAST_BYTES.get(rows.sparkSession):
+    if lookup_bytes is None:
+        lookup_bytes = measured_bytes(lookup)
+    if lookup_bytes <= settings.BROADCAST_BYTES.get(rows.sparkSession):
         return _join(rows, F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        # A stream cannot be counted ahead; its trigger size bounds each task instead.
-        return _join(rows, lookup, keys, how)
+        # A stream cannot be counted ahead, so every key is split.
+        pieces = F.lit(settings.STREAM_KEY_PIECES.get(rows.sparkSession))
+        cut_rows = rows.withColumn("_salt", _own_piece(pieces))
+        copied_lookup = lookup.withColumn("_salt", _every_piece(pieces))
+        return _join(cut_rows, copied_lookup, [*keys, "_salt"], how).drop("_salt")
     if rows_per_key:
         key_counts = lookup.groupBy(_key_hash(keys)).agg(F.max(rows_per_key).alias("count"))
     else:
@@ -89,11 +96,18 @@ def _salted_join(
         marked = df.select("*", _key_hash(keys)).join(F.broadcast(busy_keys), "_key_hash", "left")
         return marked.select(*df.columns, salt.alias("_salt"))
 
+    cut_rows, copied_lookup = salted(rows, _own_piece(pieces)), salted(lookup, _every_piece(pieces))
+    return _join(cut_rows, copied_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def _own_piece(pieces: Column) -> Column:
     # The input partition picks the piece: unlike a random number it is the same when a lost task
     # is rerun, and unlike a hash of the row it also spreads identical rows.
-    cut_rows = salted(rows, F.pmod(F.spark_partition_id(), pieces))
-    copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(cut_rows, copied_lookup, [*keys, "_salt"], how).drop("_salt")
+    return F.pmod(F.spark_partition_id(), pieces)
+
+
+def _every_piece(pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), pieces - 1))
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

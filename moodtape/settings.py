@@ -26,10 +26,13 @@ BROADCAST_BYTES = Setting("spark.moodtape.broadcastBytes", 64 * 1024 * 1024)
 # In a shuffled join, a key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.moodtape.hotKeyRows", 500_000)
 
+# In a shuffled join of a stream, every key is split over this many tasks.
+STREAM_KEY_PIECES = Setting("spark.moodtape.streamKeyPieces", 16)
+
 # Most distinct values that one task sorts to find an exact quantile.
 QUANTILE_SORT_ROWS = Setting("spark.moodtape.quantileSortRows", 200_000)
 
-# Most rows per task when a model is fitted or applied; these steps cost far more than a scan.
+# Most accounts per task in a k-means pass, which costs far more than a scan.
 MODEL_TASK_ROWS = Setting("spark.moodtape.modelTaskRows", 100_000)
 
 # Accounts per side of one block of silhouette distances.

@@ -1,10 +1,10 @@
 """Intermediate results, kept on the cluster's shared storage so that they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -23,14 +23,15 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Without that setting it is a folder in the warehouse, unless a cluster has its warehouse on a
+    local disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_moodtape"
+        if folder.startswith("file:") and context.master.partition("[")[0] != "local":
             raise MoodtapeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="moodtape-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -58,6 +59,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_scope``. Its result must read nothing but the job's own outputs."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args: Any, **kwargs: Any) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a scratch Parquet table.
 

@@ -134,6 +134,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def run_together(actions: Mapping[Hashable, Callable[[], Any]]) -> dict[Hashable, Future]:
     """Run slow, independent actions side by side; each one's result or error waits in a future."""
     with ThreadPoolExecutor(5) as pool:

@@ -4,7 +4,7 @@ import random
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.ml import Model
@@ -14,7 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +45,8 @@ FORECAST_SCHEMA = """
 """
 
 _MODEL_FILE = "classifier.json"
+_CATEGORY_TABLE = "categories"
+_OUTPUT_PARAMETERS = ("rawPredictionCol", "probabilityCol", "predictionCol")
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,8 @@ class ForestSettings:
     min_leaf_rows: int = 2
     seed: int = 42
     grove_trees: int = 50
+    # Training rows per partition. MLlib samples per partition, so this too shapes the trees.
+    partition_rows: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,7 @@ class BoostingSettings:
     min_leaf_rows: int = 10
     step_size: float = 0.1
     seed: int = 42
+    partition_rows: int = 100_000
 
 
 class TrainingSet(NamedTuple):
@@ -75,6 +80,7 @@ class TrainingSet(NamedTuple):
     preprocessor: Preprocessor
     buckets: list[str]
     rows: DataFrame
+    n_rows: int
 
     @classmethod
     def prepare(
@@ -95,13 +101,15 @@ class TrainingSet(NamedTuple):
         label = (F.array_position(F.lit(list(BUCKETS)), bucket) - 1).cast("double")
         # Declaring all classes gives a bucket that is absent from training a probability of 0.
         classes = {"ml_attr": {"type": "nominal", "vals": list(BUCKETS)}}
-        n_rows = sum(row.n_rows for row in weights)
-        rows = _spread_days(train, n_rows).select(
-            array_to_vector(preprocessor.features()).alias("features"),
-            label.alias("label", metadata=classes),
-            weight.alias("weight"),
+        rows = preprocessor.with_features(train).select(
+            *DAY_KEY, "features", label.alias("label", metadata=classes), weight.alias("weight")
         )
-        return cls(preprocessor, sorted(row[LABEL] for row in weights), checkpoint(rows))
+        buckets = sorted(row[LABEL] for row in weights)
+        return cls(preprocessor, buckets, rows, sum(row.n_rows for row in weights))
+
+    def partitioned(self, partition_rows: int) -> DataFrame:
+        """The rows, stored in a layout that depends on nothing but them and ``partition_rows``."""
+        return checkpoint(spread(self.rows, DAY_KEY, self.n_rows, partition_rows).drop(*DAY_KEY))
 
 
 @dataclass(frozen=True)
@@ -112,29 +120,23 @@ class Classifier(ABC):
     buckets: list[str]
     models: list[Model]
 
-    # The vector column of an MLlib model's result from which the scores are made.
+    # The MLlib parameter that names the vector column from which the scores are made.
     output: ClassVar[str]
 
     def score(self, days: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of materialized account-days, with a bucket and probabilities.
+        """The ``keep`` columns of account-days, with a bucket and probabilities.
 
-        ``keep`` must include the key. The prediction is the most probable bucket, ties taking the
-        worse one. Each model passes over the rows on its own, which is twice as fast as giving
-        every task all the trees, and its output is materialized.
+        The prediction is the most probable bucket, ties taking the worse one. All models are
+        applied where a row is read, so nothing is shuffled or stored.
         """
         numeric = [scaling.feature for scaling in self.preprocessor.numbers]
-        features = array_to_vector(self.preprocessor.features()).alias("features")
-        inputs = bounded_inputs(_spread_days(days, days.count()), numeric).select(*keep, features)
-        rows = checkpoint(inputs)
-
-        def apply(number: int, model: Model) -> DataFrame:
-            result = F.struct(F.lit(number), vector_to_array(self.output).alias("output"))
-            return materialize(model.transform(rows).select(*keep, result.alias("result")))
-
-        passes = [partial(apply, *numbered) for numbered in enumerate(self.models)]
-        results = reduce(DataFrame.union, concurrently(days.sparkSession, passes))
-        in_model_order = F.sort_array(F.collect_list("result"))["output"]
-        scored = results.groupBy(*keep).agg(self._scores(in_model_order).alias("scores"))
+        rows = self.preprocessor.with_features(bounded_inputs(days, numeric))
+        rows, names = rows.select(*keep, "features"), []
+        for model in self.models:
+            names.append(f"_output_{len(names)}")
+            wanted = dict.fromkeys(_OUTPUT_PARAMETERS, "") | {self.output: names[-1]}
+            rows = model.transform(rows, {model.getParam(key): to for key, to in wanted.items()})
+        scored = rows.withColumn("scores", self._scores(F.array(*map(vector_to_array, names))))
         scores = [F.col("scores")[index] for index in range(len(BUCKETS))]
         shares = {name: score / sum(scores) for name, score in zip(PROBABILITIES, scores)}
         likeliest = F.array_position(F.array(*PROBABILITIES), F.greatest(*PROBABILITIES))
@@ -147,7 +149,7 @@ class Classifier(ABC):
 
     def forecast(self, days: DataFrame) -> DataFrame:
         """For every account, the predicted bucket of the day after its latest row in ``days``."""
-        return as_forecast(self.score(materialize(latest_days(days)), FORECAST_INPUTS))
+        return as_forecast(self.score(latest_days(days), FORECAST_INPUTS))
 
     @abstractmethod
     def _scores(self, outputs: Column) -> Column:
@@ -163,7 +165,9 @@ class Forest(Classifier):
     grove while the splits of another are being merged.
     """
 
-    output = "rawPrediction"
+    settings: ForestSettings
+
+    output = "rawPredictionCol"
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> "Forest":
@@ -182,34 +186,44 @@ class Forest(Classifier):
             )
             for planted in range(0, settings.trees, settings.grove_trees)
         ]
-        fits = [partial(estimator.fit, training.rows) for estimator in estimators]
-        groves = concurrently(training.rows.sparkSession, fits)
-        return cls(training.preprocessor, training.buckets, groves)
+        rows = training.partitioned(settings.partition_rows)
+        fits = [partial(estimator.fit, rows) for estimator in estimators]
+        groves = concurrently(rows.sparkSession, fits)
+        return cls(training.preprocessor, training.buckets, groves, settings)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Forest":
         """A forest that ``save`` wrote."""
         folder = OutputFolder(spark, location)
-        folder.require([_MODEL_FILE], written_by="the model job")
+        folder.require([_MODEL_FILE, _CATEGORY_TABLE], written_by="the model job")
         document = folder.read_json(_MODEL_FILE)
         loads = [
             partial(RandomForestClassificationModel.read().session(spark).load, folder.path(name))
             for name in document["groves"]
         ]
-        preprocessor = Preprocessor.from_document(document["preprocessor"])
-        return cls(preprocessor, document["buckets"], concurrently(spark, loads))
+        # With its own copy, a loaded forest keeps working when the saved one is replaced.
+        slots = materialize(folder.read_table(_CATEGORY_TABLE))
+        preprocessor = Preprocessor.from_document(document["preprocessor"], slots)
+        settings = ForestSettings(**document["settings"])
+        return cls(preprocessor, document["buckets"], concurrently(spark, loads), settings)
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Write the groves in MLlib's format, with the preprocessing as JSON beside them."""
+        """Write the groves in MLlib's format, with the settings and preprocessing beside them."""
         names = [f"groves/{number}" for number in range(len(self.models))]
         with OutputFolder(spark, location).rewriting() as folder:
             saves = [
                 partial(grove.write().session(spark).overwrite().save, folder.target(name))
                 for name, grove in zip(names, self.models)
             ]
+            saves.append(partial(folder.write_table, _CATEGORY_TABLE, self.preprocessor.slots))
             concurrently(spark, saves)
-            fitted = {"buckets": self.buckets, "preprocessor": asdict(self.preprocessor)}
-            folder.write_json(_MODEL_FILE, {"groves": names, **fitted})
+            document = {
+                "groves": names,
+                "settings": asdict(self.settings),
+                "buckets": self.buckets,
+                "preprocessor": self.preprocessor.document(),
+            }
+            folder.write_json(_MODEL_FILE, document)
 
     def _scores(self, outputs: Column) -> Column:
         no_votes = F.array_repeat(F.lit(0.0), len(BUCKETS))
@@ -220,13 +234,14 @@ class Forest(Classifier):
 class BoostedTrees(Classifier):
     """Gradient-boosted trees. MLlib boosts two classes, so each bucket is set against the rest."""
 
-    output = "probability"
+    output = "probabilityCol"
 
     @classmethod
     def fit(
         cls, training: TrainingSet, settings: BoostingSettings = BoostingSettings()
     ) -> "BoostedTrees":
         """Boost one ensemble per bucket, side by side."""
+        rows = training.partitioned(settings.partition_rows)
 
         def against_the_rest(bucket: str) -> GBTClassificationModel:
             is_bucket = (F.col("label") == BUCKETS.index(bucket)).cast("double")
@@ -238,10 +253,10 @@ class BoostedTrees(Classifier):
                 seed=settings.seed,
                 labelCol="is_bucket",
                 weightCol="weight",
-            ).fit(training.rows.withColumn("is_bucket", is_bucket))
+            ).fit(rows.withColumn("is_bucket", is_bucket))
 
         fits = [partial(against_the_rest, bucket) for bucket in training.buckets]
-        models = concurrently(training.rows.sparkSession, fits)
+        models = concurrently(rows.sparkSession, fits)
         return cls(training.preprocessor, training.buckets, models)
 
     def _scores(self, outputs: Column) -> Column:
@@ -263,8 +278,3 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
             "There are no rows to test on: the labelled days must span at least two dates."
         )
     return train, test
-
-
-def _spread_days(days: DataFrame, n_rows: int) -> DataFrame:
-    # Several models work on the rows at once, so each needs only a share of the cores.
-    return spread(days, DAY_KEY, n_rows, least_task_rows=1_000, core_share=0.25)

@@ -15,13 +15,10 @@ from moodtape.ml.preprocessing import NumberScaling, fit_scalings
 from moodtape.operators.archetypes import describe_groups
 from moodtape.operators.features import PROFILE_FEATURES
 from moodtape.operators.joins import join_lookup
+from moodtape.settings import MODEL_TASK_ROWS
 from moodtape.sources.outputs import OutputFolder
 from moodtape.storage.workspace import checkpoint, materialize, small_table
 
-# How far the score of a candidate k may lie from its exact mean silhouette.
-SILHOUETTE_TOLERANCE = 0.01
-
-_LEAST_TASK_ROWS = 2_000
 _CANDIDATE_SCHEMA = (
     "k int, n_accounts bigint, cluster_sizes array<bigint>, cost double, silhouette double, "
     "is_best boolean"
@@ -55,6 +52,7 @@ class Sweep:
     centres: dict[int, Centres]
     members: DataFrame
     moments: DataFrame
+    tolerance: float
 
     @classmethod
     def fit(cls, profiles: DataFrame, settings: KMeansSettings = KMeansSettings()) -> "Sweep":
@@ -66,12 +64,13 @@ class Sweep:
             )
         scalings = fit_profile_scalings(profiles)
         vectors = with_vector(profiles, scalings).select("account", "vector")
-        points = checkpoint(spread(vectors, ["account"], n_accounts, _LEAST_TASK_ROWS))
+        task_rows = MODEL_TASK_ROWS.get(profiles.sparkSession)
+        points = checkpoint(spread(vectors, ["account"], n_accounts, task_rows))
         ks = range(settings.min_k, min(settings.max_k, n_accounts - 1) + 1)
         centres = kmeans.best_centres(points, ks, settings)
         members = materialize(kmeans.assign(points, centres).withColumnRenamed("k", "grouping"))
         moments = materialize(silhouette.cluster_moments(members, len(scalings)))
-        return cls(scalings, centres, members, moments)
+        return cls(scalings, centres, members, moments, settings.silhouette_tolerance)
 
     def assignments(self) -> DataFrame:
         """Per k and account: its cluster, the distance to its mean, and the fit's cost."""
@@ -85,7 +84,7 @@ class Sweep:
 
     def candidates(self) -> list[Candidate]:
         """The fits with two or more clusters, from best to worst; ties favour the smaller k."""
-        scores = silhouette.estimated_silhouettes(self.members, self.moments, SILHOUETTE_TOLERANCE)
+        scores = silhouette.estimated_silhouettes(self.members, self.moments, self.tolerance)
         means = dict(scores.groupBy("grouping").avg("silhouette").dropna().collect())
         clusters = self.moments.collect()
         candidates = (
@@ -117,6 +116,9 @@ class Clustering:
     archetypes: list[str]
     best_k: int
     silhouette_scores: dict[str, float]
+    silhouette_tolerance: float
+    # Whether a cluster was large enough for the scores to be estimates within that tolerance.
+    silhouettes_estimated: bool
 
     @classmethod
     def fit(cls, profiles: DataFrame, settings: KMeansSettings = KMeansSettings()) -> "Clustering":
@@ -128,7 +130,10 @@ class Clustering:
         described = describe_groups(_place(profiles, sweep.scalings, centres), "cluster")
         names = sorted(described.select("cluster", "archetype").collect())
         scores = {str(fit.k): fit.silhouette for fit in sorted(candidates)}
-        return cls(sweep.scalings, centres, [name for _, name in names], best_k, scores)
+        largest = max((fit.cluster_sizes[0] for fit in candidates), default=0)
+        estimated = largest > silhouette.exact_cluster_size(sweep.tolerance)
+        archetypes = [name for _, name in names]
+        return cls(sweep.scalings, centres, archetypes, best_k, scores, sweep.tolerance, estimated)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Clustering":

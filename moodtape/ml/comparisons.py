@@ -6,7 +6,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.errors import UnusableInputError
 from moodtape.ml import silhouette
 from moodtape.ml.clustering import Clustering, fit_profile_scalings, with_vector
 from moodtape.ml.kmeans import KMeansSettings
@@ -45,8 +44,9 @@ def archetype_changes(
     """Cluster each quarter on its own days, and follow every account from one quarter to its next.
 
     One row per account and quarter in which it has labelled days. Cluster numbers mean nothing
-    across fits, so ``movement`` compares archetype names: it is new, stayed or moved. A quarter
-    with too few accounts to cluster has no rows.
+    across fits, so ``movement`` compares archetype names: it is new, stayed or moved. In a quarter
+    with too few accounts it is unclustered, with null cluster and archetype, and the account's next
+    quarter is compared with its last clustered one.
     """
     quarter = F.trunc("trade_date", "quarter").alias("quarter_start")
     profiles = materialize(labelled.groupBy("account", quarter).agg(*profile_aggregates()))
@@ -57,18 +57,26 @@ def archetype_changes(
         placed = Clustering.fit(accounts, settings).assign(accounts)
         return placed.select("account", "quarter_start", "cluster", "archetype")
 
-    fits = [partial(cluster_quarter, row.quarter_start) for row in sizes.collect()]
-    if not fits:
-        raise UnusableInputError("No quarter has enough accounts to cluster.")
-    history = reduce(DataFrame.unionByName, concurrently(labelled.sparkSession, fits))
+    quarters = [row.quarter_start for row in sizes.collect()]
+    clustered = concurrently(labelled.sparkSession, [partial(cluster_quarter, q) for q in quarters])
+    unclustered = profiles.where(~F.col("quarter_start").isin(quarters)).selectExpr(
+        "account", "quarter_start", "int(NULL) AS cluster", "string(NULL) AS archetype"
+    )
+    archetype = F.col("archetype")
     timeline = Window.partitionBy("account").orderBy("quarter_start")
-    previous = F.lag("archetype").over(timeline)
-    movement = F.when(previous.isNull(), "new").when(previous == F.col("archetype"), "stayed")
-    return history.withColumns(
+    placement = F.when(archetype.isNotNull(), F.struct("quarter_start", "archetype"))
+    previous = F.max(placement).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    movement = (
+        F.when(archetype.isNull(), "unclustered")
+        .when(previous.isNull(), "new")
+        .when(previous["archetype"] == archetype, "stayed")
+        .otherwise("moved")
+    )
+    return reduce(DataFrame.unionByName, clustered, unclustered).withColumns(
         {
-            "previous_quarter_start": F.lag("quarter_start").over(timeline),
-            "previous_archetype": previous,
-            "movement": movement.otherwise("moved"),
+            "previous_quarter_start": previous["quarter_start"],
+            "previous_archetype": previous["archetype"],
+            "movement": movement,
         }
     )
 

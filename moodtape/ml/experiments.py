@@ -1,6 +1,7 @@
 """Ways to improve the classifier or to test it harder: tuning, challengers and a backtest."""
 
 import datetime as dt
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.ml.classifier import (
+    PREDICTION,
     BoostedTrees,
     BoostingSettings,
     Forest,
@@ -18,6 +20,7 @@ from moodtape.ml.classifier import (
 )
 from moodtape.ml.evaluation import Confusion
 from moodtape.operators import features, labels
+from moodtape.operators.ranking import with_place
 from moodtape.session import concurrently
 from moodtape.storage.workspace import materialize, small_table
 
@@ -31,6 +34,10 @@ _TUNING_SCHEMA = (
     "max_depth int, min_leaf_rows int, fit_rows bigint, validation_rows bigint, "
     "validation_split_date date, balanced_accuracy double, is_best boolean"
 )
+_IMPORTANCE_SCHEMA = (
+    "feature string, test_rows bigint, balanced_accuracy double, shuffled_accuracy double, "
+    "importance double, place int"
+)
 _BACKTEST_SCHEMA = (
     "quarter_start date, train_rows bigint, test_rows bigint, low_threshold double, "
     "high_threshold double, accuracy double, balanced_accuracy double"
@@ -75,6 +82,53 @@ def tune_forest(
     return small_table(train.sparkSession, rows, _TUNING_SCHEMA)
 
 
+def feature_importance(
+    split: DataFrame, settings: ForestSettings = ForestSettings(), permutations: int = 3
+) -> DataFrame:
+    """How much balanced accuracy the forest loses on the test days when one input is shuffled.
+
+    The test rows are put in a random ring, and each takes that input from the row a few places on.
+    Every input is shuffled in the same ways, and all variants are scored in one pass.
+    """
+    train, test = train_and_test(split)
+    forest = Forest.fit(TrainingSet.prepare(train), settings)
+    inputs = [*labels.NUMERIC_INPUTS, *labels.CATEGORY_INPUTS]
+    by_chance = [F.xxhash64(*features.DAY_KEY, F.lit(settings.seed)), *features.DAY_KEY]
+    ring, n_rows = with_place(test, by_chance), test.count()
+    steps = F.explode(F.sequence(F.lit(0), F.lit(permutations - 1)))
+    donors = ring.withColumn("step", steps).select(
+        F.expr(f"(place + step) % {n_rows} + 1 AS place"), F.struct(*inputs).alias("donor")
+    )
+    shuffled = F.col("feature")
+    variants = (
+        ring.join(donors, "place")
+        .withColumn("feature", F.explode(F.lit([*inputs, None])))
+        .withColumns(
+            {c: F.when(shuffled == c, F.col("donor")[c]).otherwise(F.col(c)) for c in inputs}
+        )
+    )
+    pair = [labels.LABEL, PREDICTION]
+    counts = forest.score(variants, ["feature", labels.LABEL]).groupBy("feature", *pair).count()
+    cells = defaultdict(Counter)
+    for feature, actual, predicted, n_pairs in counts.collect():
+        cells[feature][actual, predicted] = n_pairs
+    accuracy = {feature: Confusion(found).balanced_accuracy() for feature, found in cells.items()}
+    intact = accuracy.pop(None)
+    ranked = sorted(inputs, key=lambda feature: (accuracy[feature] - intact, feature))
+    rows = (
+        {
+            "feature": feature,
+            "test_rows": n_rows,
+            "balanced_accuracy": intact,
+            "shuffled_accuracy": accuracy[feature],
+            "importance": intact - accuracy[feature],
+            "place": place,
+        }
+        for place, feature in enumerate(ranked, start=1)
+    )
+    return small_table(split.sparkSession, rows, _IMPORTANCE_SCHEMA)
+
+
 def predict_with_boosting(
     split: DataFrame, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:

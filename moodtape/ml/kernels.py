@@ -5,12 +5,12 @@ pyarrow but no copy of the package.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,25 +43,28 @@ def draw_seeds(seeds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
-def warm_up(
-    runs: list[np.ndarray], n_tasks: int, max_steps: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Move the centres of this task's share of the runs until they settle on the task's rows.
+def warming_up(
+    runs: list[np.ndarray], n_shares: int, max_steps: int
+) -> Callable[[pa.Table], pa.Table]:
+    """A function that moves the centres of one share of the runs until they settle on a sample.
 
-    A centre that attracts none of them, such as one seeded on a far outlier, stays where it is.
+    A centre that attracts none of its rows, such as one seeded on a far outlier, stays where it is.
     """
-    held = [_with_norms(_matrix(batch["vector"])) for batch in batches]
-    if not held:
-        return
-    terms = np.vstack(held)
-    for run in range(TaskContext.get().partitionId(), len(runs), n_tasks):
-        centres = runs[run]
-        for _ in range(max_steps):
-            sums, before = _sums_by_centre(terms, centres), centres
-            centres = np.divide(sums[:, 2:], sums[:, :1], out=before.copy(), where=sums[:, :1] > 0)
-            if np.array_equal(centres, before):
-                break
-        yield pa.record_batch({"run": [run], "centres": [centres.tolist()]})
+
+    def warm_up(sample: pa.Table) -> pa.Table:
+        terms = _with_norms(_matrix(sample.sort_by("account")["vector"]))
+        own_runs, settled = range(sample["share"][0].as_py(), len(runs), n_shares), []
+        for centres in (runs[run] for run in own_runs):
+            for _ in range(max_steps):
+                sums, before = _sums_by_centre(terms, centres), centres
+                sizes = sums[:, :1]
+                centres = np.divide(sums[:, 2:], sizes, out=before.copy(), where=sizes > 0)
+                if np.array_equal(centres, before):
+                    break
+            settled.append(centres.tolist())
+        return pa.table({"run": own_runs, "centres": settled})
+
+    return warm_up
 
 
 def cluster_sums(

@@ -4,15 +4,14 @@ Twenty starts for five values of k are a hundred fits. MLlib's ``KMeans`` runs o
 would scan the data some thousands of times. Here every pass moves all unfinished fits one step, so
 the whole sweep takes as many scans as its slowest fit. Tasks return only sums per centre.
 
-Each fit is seeded from all rows, warmed up on one partition, and then converges on all rows. The
-partitions are random samples of the accounts, so the warm-up saves most of the full passes.
+Each fit is seeded from all rows, and its seeds are refined on a bounded sample (Bradley and Fayyad,
+1998), which saves most of the full passes. It then runs on all rows until it has converged or used
+up its iterations. Neither seeds nor sample depend on how the rows are partitioned.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,10 @@ from moodtape.ml import kernels
 
 Centres = list[list[float]]
 
+# Standardized vectors whose squared distance is below this differ by rounding only.
+_ROUNDING_DISTANCE = 1e-12
+_WARM_SCHEMA = "run bigint, centres array<array<double>>"
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -34,35 +37,38 @@ class KMeansSettings:
     # A fit has converged once the squared moves of its centres sum to no more than this.
     tolerance: float = 1e-4
     seed: int = 42
+    # The most accounts on which the seeds are refined before the iterations on all of them begin.
+    warm_up_rows: int = 20_000
+    # How far the score of a candidate k may lie from its exact mean silhouette. Scores are exact
+    # while no cluster has more than 1 / silhouette_tolerance**2 accounts.
+    silhouette_tolerance: float = 0.01
 
 
 @dataclass
-class _Run:
-    """One start for one k. ``cost`` belongs to ``centres``; ``proposed`` are the next to try."""
+class Start:
+    """One fit for one k. ``cost`` belongs to ``centres``; ``proposed`` are the next to try."""
 
     k: int
     centres: np.ndarray
-    proposed: np.ndarray | None
+    proposed: np.ndarray
     cost: float = float("inf")
-    gain: float = float("inf")
+    iterations: int = 0
+    converged: bool = False
 
-    def advance(self, sums: np.ndarray, tolerance: float) -> None:
+    def advance(self, sums: np.ndarray, points: DataFrame, tolerance: float) -> None:
         """Take in the ``kernels.cluster_sums`` of the proposed centres."""
-        tried, self.proposed = self.proposed, None
+        tried = self.proposed
         sizes, norms, totals = sums[:, :1], sums[:, 1], sums[:, 2:]
-        if not sizes.all():
-            # The step would leave a cluster empty, so this start ends where it was.
-            return
-        cost = norms.sum() + (tried * (sizes * tried - 2 * totals)).sum()
-        self.centres, self.cost, self.gain = tried, cost, self.cost - cost
-        means = totals / sizes
-        if ((means - tried) ** 2).sum() > tolerance:
-            self.proposed = means
-
-    def can_reach(self, cost: float, steps_left: int) -> bool:
-        """Whether the run still moves, and at its present pace could get down to ``cost``."""
-        in_reach = self.cost == cost or self.cost - cost <= self.gain * steps_left
-        return self.proposed is not None and in_reach
+        is_used = sizes[:, 0] > 0
+        self.iterations += 1
+        self.proposed = _reseeded(points, totals[is_used] / sizes[is_used], len(tried))
+        if is_used.all():
+            self.centres = tried
+            self.cost = norms.sum() + (tried * (sizes * tried - 2 * totals)).sum()
+            self.converged = ((self.proposed - tried) ** 2).sum() <= tolerance
+        elif len(self.proposed) < len(tried):
+            # Every point already lies on a centre, so there is nothing left to split off.
+            self.centres, self.cost, self.converged = self.proposed, 0.0, True
 
 
 def best_centres(
@@ -70,22 +76,40 @@ def best_centres(
 ) -> dict[int, Centres]:
     """For each k, the centres of the start that ends with the least summed squared distance.
 
-    ``points`` has an ``account`` and a ``vector``, and is checkpointed in partitions by account.
-    There are fewer than k centres only if fewer vectors are distinct. Centres are sorted, so that a
-    cluster's number does not depend on which start found it.
+    ``points`` is stored, and has an ``account`` and a ``vector``. There are fewer than k centres
+    only if fewer vectors are distinct. Centres are sorted, so that a cluster's number does not
+    depend on which start found it.
     """
-    seeds = _seeds(points, max(ks), settings)
-    runs = [_Run(k, drawn[:k], drawn[:k]) for k in ks for drawn in seeds]
-    warm_up_steps = settings.max_iterations // 3
-    _warm_up(points, runs, warm_up_steps)
-    for steps_left in range(settings.max_iterations - warm_up_steps, 0, -1):
-        leaders = _leaders(runs)
-        moving = [run for run in runs if run.can_reach(leaders[run.k].cost, steps_left)]
+    starts = seeded_starts(points, ks, settings)
+    converge(points, starts, settings)
+    best = (min((s for s in starts if s.k == k), key=lambda start: start.cost) for k in ks)
+    return {start.k: sorted(start.centres.tolist()) for start in best}
+
+
+def seeded_starts(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> list[Start]:
+    """All starts for every k, with their seeds refined on the sample by several tasks."""
+    starts = [
+        Start(k, drawn[:k], drawn[:k]) for drawn in _seeds(points, max(ks), settings) for k in ks
+    ]
+    by_chance = [F.xxhash64("account", F.lit(settings.seed)), "account"]
+    sample = points.orderBy(*by_chance).limit(settings.warm_up_rows)
+    n_shares = min(len(starts), points.sparkSession.sparkContext.defaultParallelism)
+    copies = sample.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    kernel = kernels.warming_up([s.centres for s in starts], n_shares, settings.max_iterations)
+    shares = copies.repartition(n_shares, "share").groupBy("share")
+    for number, centres in shares.applyInArrow(kernel, _WARM_SCHEMA).collect():
+        starts[number].proposed = np.array(centres)
+    return starts
+
+
+def converge(points: DataFrame, starts: Sequence[Start], settings: KMeansSettings) -> None:
+    """Iterate on all rows until every start has converged or reached ``max_iterations``."""
+    for _ in range(settings.max_iterations):
+        moving = [start for start in starts if not start.converged]
         if not moving:
             break
-        for run, sums in zip(moving, _cluster_sums(points, [run.proposed for run in moving])):
-            run.advance(sums, settings.tolerance)
-    return {k: sorted(run.centres.tolist()) for k, run in _leaders(runs).items()}
+        for start, sums in zip(moving, _cluster_sums(points, [s.proposed for s in moving])):
+            start.advance(sums, points, settings.tolerance)
 
 
 def squared_distance_to(point: str) -> str:
@@ -110,9 +134,15 @@ def assign(points: DataFrame, centres_by_k: Mapping[int, Centres]) -> DataFrame:
     return points.select("account", "vector", F.inline(F.array(*memberships)))
 
 
-def _leaders(runs: list[_Run]) -> dict[int, _Run]:
-    by_k = groupby(runs, key=attrgetter("k"))
-    return {k: min(starts, key=attrgetter("cost")) for k, starts in by_k}
+def _reseeded(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
+    """Replace the centres of empty clusters, each by the point farthest from all the others."""
+    while len(centres) < count:
+        distance = nearest_centre(centres.tolist())["squared_distance"]
+        farthest, vector = points.agg(F.max(F.struct(distance, "vector"))).first()[0]
+        if farthest < _ROUNDING_DISTANCE:
+            break
+        centres = np.vstack([centres, vector])
+    return centres
 
 
 def _seeds(points: DataFrame, count: int, settings: KMeansSettings) -> np.ndarray:
@@ -139,14 +169,6 @@ def _seeds(points: DataFrame, count: int, settings: KMeansSettings) -> np.ndarra
     return seeds
 
 
-def _warm_up(points: DataFrame, runs: list[_Run], max_steps: int) -> None:
-    n_tasks = points.rdd.getNumPartitions()
-    kernel = partial(kernels.warm_up, [run.centres for run in runs], n_tasks, max_steps)
-    moved = points.select("vector").mapInArrow(kernel, "run bigint, centres array<array<double>>")
-    for index, centres in moved.collect():
-        runs[index].proposed = np.array(centres)
-
-
 def _cluster_sums(points: DataFrame, runs: list[np.ndarray]) -> list[np.ndarray]:
     """One pass of ``kernels.cluster_sums``, added up over all tasks and split by run."""
     columns = [f"sum_{index}" for index in range(runs[0].shape[1] + 2)]

@@ -5,19 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from moodtape import settings
+_LEAST_TASKS = 2
 
 
-def spread(
-    df: DataFrame, keys: Sequence[str], n_rows: int, least_task_rows: int, core_share: float = 1.0
-) -> DataFrame:
-    """Partition by a unique key, over a share of the cores if each gets ``least_task_rows`` rows.
+def spread(df: DataFrame, keys: Sequence[str], n_rows: int, task_rows: int) -> DataFrame:
+    """Partition by a unique key into tasks of about ``task_rows`` rows, and sort by it.
 
-    Spark sizes partitions by bytes, which would give one task minutes of model work. Rows are also
-    sorted, so that a task that is rerun sees them in the same order and draws the same samples.
+    Spark sizes partitions by bytes, which would give one task minutes of model work. MLlib draws
+    its samples per partition, so the layout follows from the rows alone and never from the cluster:
+    the same seed then gives the same model anywhere, also when a task is rerun.
     """
-    spark = df.sparkSession
-    cores = math.ceil(core_share * spark.sparkContext.defaultParallelism)
-    busy_cores = min(cores, n_rows // least_task_rows)
-    n_tasks = max(1, busy_cores, math.ceil(n_rows / settings.MODEL_TASK_ROWS.get(spark)))
+    n_tasks = max(_LEAST_TASKS, math.ceil(n_rows / task_rows))
     return df.repartition(n_tasks, *keys).sortWithinPartitions(*keys)

@@ -2,27 +2,30 @@
 
 MLlib's ``Imputer`` does not interpolate its median and fails on an empty column, and its
 ``StandardScaler`` divides by the sample deviation. Fitting the constants with plain aggregates
-avoids both, and applying them is a single projection.
+avoids both. Categories are dirty text with no limit on their number, so they stay in a table,
+reach the rows by a join, and enter a model as a sparse vector.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from moodtape.errors import UnusableInputError
+from moodtape.operators.joins import join_lookup, measured_bytes
 from moodtape.operators.quantiles import Quantile, quantile_values
+from moodtape.operators.ranking import with_place
 from moodtape.session import concurrently
-from moodtape.storage.workspace import small_table
-
-# More distinct values than this, over all category inputs, are identifiers and not categories.
-_MOST_CATEGORIES = 10_000
+from moodtape.storage.workspace import materialize, small_table
 
 _STATISTICS_SCHEMA = (
     "feature string, n_missing bigint, fill_number double, center double, spread double, "
-    "fill_text string, categories array<string>"
+    "fill_text string"
 )
+# The tag of a sparse vector in MLlib's stored form.
+_SPARSE = 0
 
 
 @dataclass(frozen=True)
@@ -43,17 +46,12 @@ class NumberScaling:
 
 @dataclass(frozen=True)
 class CategoryEncoding:
-    """How one category input becomes indicators."""
+    """How one category input is filled, and how many indicators it has."""
 
     feature: str
-    n_missing: int
-    fill_text: str | None
-    categories: list[str]
-
-    def indicators(self) -> Column:
-        """One 0 or 1 per known category; all are 0 for a value that was not seen in fitting."""
-        filled = F.coalesce(self.feature, F.lit(self.fill_text))
-        return F.transform(F.lit(self.categories), lambda known: (known == filled).cast("int"))
+    n_missing: int = 0
+    fill_text: str | None = None
+    n_categories: int = 0
 
 
 @dataclass(frozen=True)
@@ -62,6 +60,9 @@ class Preprocessor:
 
     numbers: list[NumberScaling]
     categories: list[CategoryEncoding]
+    # A stored table of feature, value and the value's ``slot`` among all indicators, and its size.
+    slots: DataFrame = field(compare=False)
+    slot_bytes: int
 
     @classmethod
     def fit(
@@ -74,32 +75,79 @@ class Preprocessor:
             return fit_scalings(train, {name: medians[name] or 0.0 for name in numeric})
 
         fits = [fit_numbers, lambda: fit_encodings(train, categorical)]
-        return cls(*concurrently(train.sparkSession, fits))
+        numbers, (categories, slots) = concurrently(train.sparkSession, fits)
+        return cls(numbers, categories, slots, measured_bytes(slots))
 
     @classmethod
-    def from_document(cls, document: Mapping) -> "Preprocessor":
-        """The inverse of ``dataclasses.asdict``."""
+    def from_document(cls, document: Mapping, slots: DataFrame) -> "Preprocessor":
+        """The inverse of ``document``, given the table that was stored beside it."""
         return cls(
             [NumberScaling(**entry) for entry in document["numbers"]],
             [CategoryEncoding(**entry) for entry in document["categories"]],
+            slots,
+            document["slot_bytes"],
         )
 
+    def document(self) -> dict:
+        """Everything but the ``slots``, for storing as JSON."""
+        return {
+            "numbers": list(map(asdict, self.numbers)),
+            "categories": list(map(asdict, self.categories)),
+            "slot_bytes": self.slot_bytes,
+        }
+
+    @property
+    def n_indicators(self) -> int:
+        """The number of categories over all category inputs."""
+        return sum(encoding.n_categories for encoding in self.categories)
+
     def z_scores(self) -> list[Column]:
         """One ``z_`` column per numeric input."""
         return [scaling.z_score() for scaling in self.numbers]
 
-    def indicators(self) -> Column:
-        """The indicators of all category inputs, in one array."""
-        blocks = (encoding.indicators() for encoding in self.categories)
-        return F.concat(*blocks).alias("indicators")
-
-    def features(self) -> Column:
-        """The model's whole input as one array: z-scores, then indicators."""
-        return F.concat(F.array(*self.z_scores()), self.indicators().cast("array<double>"))
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add ``indicators``: one 0 or 1 per category. A value not seen in fitting sets none."""
+        zeros = F.array_repeat(F.lit(0), self.n_indicators)
+        indicators = F.transform(zeros, lambda _, at: F.array_contains("_slots", at).cast("int"))
+        return self._with_slots(rows).withColumn("indicators", indicators).drop("_slots")
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, a model's whole input: the z-scores, then the indicators."""
+        n_numbers = len(self.numbers)
+        hot = F.transform("_slots", lambda slot: slot + n_numbers)
+        ones = F.array_repeat(F.lit(1.0), F.size("_slots"))
+        parts = F.struct(
+            F.lit(_SPARSE).alias("type"),
+            F.lit(n_numbers + self.n_indicators).alias("size"),
+            F.concat(F.lit(list(range(n_numbers))), hot).alias("indices"),
+            F.concat(F.array(*self.z_scores()), ones).alias("values"),
+        )
+        # Spark has no function that makes a sparse vector, but it reads one from JSON, exactly.
+        stored = F.to_json(F.struct(parts.alias("vector")))
+        vector = F.from_json(stored, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})
+        return self._with_slots(rows).withColumn("features", vector["vector"]).drop("_slots")
+
+    def statistics(self) -> DataFrame:
+        """The constants as a table with one row per input, which lists its ``categories``."""
+        fitted = map(asdict, self.numbers + self.categories)
+        constants = small_table(self.slots.sparkSession, fitted, _STATISTICS_SCHEMA)
+        listed = self.slots.groupBy("feature").agg(F.collect_list("value").alias("categories"))
+        is_category = F.col("center").isNull()
+        return constants.join(listed, "feature", "left").withColumn(
+            "categories", F.when(is_category, F.sort_array(F.coalesce("categories", F.array())))
+        )
 
-    def statistics(self, spark: SparkSession) -> DataFrame:
-        """The constants as a table with one row per input."""
-        return small_table(spark, map(asdict, self.numbers + self.categories), _STATISTICS_SCHEMA)
+    def _with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slots``: the rising slot numbers of the row's known categories."""
+        names = [f"_slot_{number}" for number in range(len(self.categories))]
+        for name, encoding in zip(names, self.categories):
+            known = self.slots.where(F.col("feature") == encoding.feature)
+            lookup = known.select(F.col("value").alias("_value"), F.col("slot").alias(name))
+            filled = F.coalesce(encoding.feature, F.lit(encoding.fill_text))
+            keyed = rows.withColumn("_value", filled)
+            rows = join_lookup(keyed, lookup, ["_value"], "left", lookup_bytes=self.slot_bytes)
+        found = F.array_compact(F.array(*names).cast("array<int>"))
+        return rows.withColumn("_slots", found).drop("_value", *names)
 
 
 def fit_scalings(rows: DataFrame, fill_numbers: Mapping[str, float]) -> list[NumberScaling]:
@@ -122,20 +170,26 @@ def fit_scalings(rows: DataFrame, fill_numbers: Mapping[str, float]) -> list[Num
     ]
 
 
-def fit_encodings(rows: DataFrame, columns: Sequence[str]) -> list[CategoryEncoding]:
-    """The sorted values of each column and the most common one, ties taking the smallest."""
-    stacked = rows.unpivot([], list(columns), "feature", "value")
-    tallies = stacked.groupBy("feature", "value").count().take(_MOST_CATEGORIES + 1)
-    if len(tallies) > _MOST_CATEGORIES:
-        raise UnusableInputError(f"{', '.join(columns)} hold over {_MOST_CATEGORIES} categories.")
+def fit_encodings(
+    rows: DataFrame, columns: Sequence[str]
+) -> tuple[list[CategoryEncoding], DataFrame]:
+    """Each column's most common value, ties taking the smallest, and the slots of all values.
 
-    def encoding(name: str) -> CategoryEncoding:
-        counts = {value: n_rows for feature, value, n_rows in tallies if feature == name}
-        n_missing = counts.pop(None, 0)
-        values = sorted(counts)
-        return CategoryEncoding(name, n_missing, max(values, key=counts.get, default=None), values)
-
-    return [encoding(name) for name in columns]
+    Slots run through the columns in the given order, and within each through its sorted values.
+    Only one row per column is collected.
+    """
+    stacked = rows.unpivot([], list(columns), "feature", "value")
+    tallies = materialize(stacked.groupBy("feature", "value").count())
+    summaries = tallies.groupBy("feature").agg(
+        F.expr("coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS n_missing"),
+        F.expr("min(if(value IS NULL, NULL, struct(-count, value))).value AS fill_text"),
+        F.count("value").alias("n_categories"),
+    )
+    found = {row.feature: CategoryEncoding(*row) for row in summaries.collect()}
+    order = [F.array_position(F.lit(list(columns)), F.col("feature")), "value"]
+    numbered = with_place(tallies.select("feature", "value").dropna(), order)
+    slots = numbered.selectExpr("feature", "value", "int(place - 1) AS slot")
+    return [found.get(name, CategoryEncoding(name)) for name in columns], slots
 
 
 def _filled(name: str, fill_number: float) -> str:

@@ -69,7 +69,7 @@ def avg_pnl_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected accounts' latest probabilities, one row per account and bucket."""
     split = datasets.split_days(spark, data_dir)
-    latest = predictions.trained_forest(split).forecast(split)
+    latest = materialize(predictions.trained_forest(split).forecast(split))
     return _for_both_selections(latest, lambda chosen: views.latest_probabilities(latest, chosen))
 
 

@@ -66,14 +66,15 @@ def fills_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill values, means, scales and category lists fitted on the training rows."""
-    return _fit_preprocessor(datasets.split_days(spark, data_dir)).statistics(spark)
+    return _fit_preprocessor(datasets.split_days(spark, data_dir)).statistics()
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled days filled, standardized and one-hot encoded with the training constants."""
     split = datasets.split_days(spark, data_dir)
     fitted = _fit_preprocessor(split)
-    return split.select(*features.DAY_KEY, "is_train", *fitted.z_scores(), fitted.indicators())
+    encoded = fitted.with_indicators(split)
+    return encoded.select(*features.DAY_KEY, "is_train", *fitted.z_scores(), "indicators")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from moodtape import schemas
@@ -20,7 +22,15 @@ from moodtape.ml.classifier import (
 from moodtape.ml.evaluation import Confusion
 from moodtape.operators import labels
 from moodtape.queries import datasets
-from tests.helpers import assert_same_rows, frame, handoff_row
+from moodtape.storage.workspace import materialize, shared_folder
+from tests.helpers import (
+    LARGE_DATA_METHODS,
+    assert_same_rows,
+    frame,
+    handoff_row,
+    plan_of,
+    session_settings,
+)
 
 SMALL_FOREST = ForestSettings(trees=15, max_depth=5, grove_trees=6)
 MODELS = {
@@ -88,10 +98,50 @@ def test_the_forest_does_not_depend_on_row_order(split, forest):
     assert_same_rows(refitted.forecast(split), forest.forecast(split))
 
 
+def test_the_forest_depends_on_neither_cores_nor_size_settings(spark, large_dir, monkeypatch):
+    def predictions():
+        train, test = classifier.train_and_test(days)
+        fitted = Forest.fit(TrainingSet.prepare(train), SMALL_FOREST)
+        return fitted.predict_test_days(test).collect()
+
+    days = datasets.split_days(spark, large_dir)
+    expected = predictions()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 64)
+    with session_settings(spark, LARGE_DATA_METHODS | {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(predictions(), expected)
+
+
+def test_scoring_neither_shuffles_nor_stores(spark, split, forest):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*"))
+    scored = forest.predict_test_days(split)
+    assert scored.collect() and " Exchange" not in plan_of(scored)
+    assert set(shared.glob("*/*")) <= before
+
+
+def test_a_forest_takes_over_ten_thousand_categories(spark):
+    tags = [f"string(id) AS {name}" for name in labels.CATEGORY_INPUTS]
+    label = f"if(id % 2 = 0, 'Loss', 'Profit') AS {labels.LABEL}"
+    keys = ["string(id) AS account", "DATE '2024-03-01' AS trade_date"]
+    days = materialize(spark.range(2_501).selectExpr(*keys, "double(id % 2) AS x", label, *tags))
+    wide = Forest.fit(TrainingSet.prepare(days, ["x"]), ForestSettings(trees=2, max_depth=2))
+    assert wide.models[0].numFeatures == 1 + 10_004
+    assert wide.score(days, ["account"]).dropna().count() == 2_501
+
+
+def test_only_inputs_that_carry_the_signal_are_important(split):
+    rows = experiments.feature_importance(split, SMALL_FOREST).collect()
+    importance = {row.feature: row.importance for row in rows}
+    assert [row.place for row in rows] == list(range(1, 17))
+    assert list(importance) == sorted(importance, key=lambda name: (-importance[name], name))
+    assert rows[0].feature in ("realized_pnl", "mean_trade_pnl") and rows[0].importance > 0.1
+    assert importance["total_fees"] == importance["market_regime"] == 0
+
+
 def test_a_loaded_forest_scores_like_the_saved_one(spark, split, forest, tmp_path):
     forest.save(spark, str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path))
-    assert loaded.preprocessor == forest.preprocessor
+    assert (loaded.preprocessor, loaded.settings) == (forest.preprocessor, SMALL_FOREST)
     before, one_account = forest.forecast(split), F.col("account") == "account-4"
     assert_same_rows(loaded.forecast(split), before)
     assert_same_rows(loaded.forecast(split.where(one_account)), before.where(one_account))

@@ -1,16 +1,22 @@
 """K-means, silhouettes and archetype names, on points whose answers are known."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
+from moodtape import schemas
 from moodtape.errors import MissingOutputError, UnusableInputError
-from moodtape.ml import silhouette
+from moodtape.ml import kmeans, silhouette
 from moodtape.ml.clustering import Clustering, Sweep
+from moodtape.ml.comparisons import archetype_changes
+from moodtape.ml.kmeans import KMeansSettings
+from moodtape.operators import labels
 from moodtape.operators.archetypes import name_archetypes
 from moodtape.operators.features import PROFILE_FEATURES
 from moodtape.storage.workspace import materialize
 from tests import brute_force
-from tests.helpers import assert_same_rows, table_of
+from tests.helpers import assert_same_rows, frame, handoff_row, table_of
 
 
 def profiles_of(spark, points):
@@ -30,7 +36,7 @@ def test_planted_clusters_are_found_saved_and_loaded(spark, tmp_path, either_met
     profiles = profiles_of(spark, centres[planted] + rng.normal(size=(150, 10)))
     clustering = Clustering.fit(profiles)
     found = [row.cluster for row in clustering.assign(profiles).orderBy("account").collect()]
-    assert clustering.best_k == 4
+    assert clustering.best_k == 4 and not clustering.silhouettes_estimated
     assert list(clustering.silhouette_scores) == ["2", "3", "4", "5", "6"]
     assert set(found) == {0, 1, 2, 3} and len(set(zip(planted, found))) == 4
     clustering.save(spark, str(tmp_path))
@@ -52,6 +58,69 @@ def test_fits_on_skewed_points_are_converged_and_cheap(spark, either_method):
         assert fit.cost.iloc[0] <= 1.1 * brute_force.least_cost(scaled, k)
 
 
+def points_of(spark, points, partitions):
+    members = members_of(spark, points, [0] * len(points))
+    return materialize(members.select("account", "vector").repartition(partitions))
+
+
+def test_every_start_runs_until_it_converges_or_reaches_the_limit(spark):
+    values = np.random.default_rng(5).lognormal(size=(300, 3))
+    points, settings = points_of(spark, values, 5), KMeansSettings(warm_up_rows=20)
+    starts = kmeans.seeded_starts(points, range(2, 7), settings)
+    kmeans.converge(points, starts, KMeansSettings(max_iterations=3))
+    assert {start.iterations for start in starts if not start.converged} == {3}
+    kmeans.converge(points, starts, settings)
+    assert len(starts) == 100 and all(start.converged for start in starts)
+    for start in starts:
+        nearest = np.linalg.norm(values[:, None] - start.centres, axis=2).argmin(axis=1)
+        means = [values[nearest == cluster].mean(axis=0) for cluster in range(start.k)]
+        assert ((means - start.centres) ** 2).sum() <= settings.tolerance
+
+
+def test_an_empty_cluster_is_reseeded_on_the_farthest_point(spark):
+    points = points_of(spark, [[0.0], [1.0], [10.0], [11.0], [30.0]], 3)
+    centres = np.array([[0.0], [10.0], [-500.0]])
+    start = kmeans.Start(3, centres, centres)
+    kmeans.converge(points, [start], KMeansSettings())
+    assert start.converged and start.centres.tolist() == [[0.5], [10.5], [30.0]]
+
+
+def test_fits_do_not_depend_on_the_partitions(spark):
+    values = np.random.default_rng(6).normal(size=(60, 2))
+    settings = KMeansSettings(starts=2, warm_up_rows=30)
+    one, many = (kmeans.best_centres(points_of(spark, values, n), [5], settings) for n in (1, 7))
+    assert np.array(one[5]) == pytest.approx(np.array(many[5]))
+
+
+def test_scores_of_large_clusters_are_estimates_within_the_recorded_tolerance(spark):
+    rng = np.random.default_rng(7)
+    points = rng.standard_t(4, size=(26_000, 10)) + 6 * (np.arange(26_000) < 1_500)[:, None]
+    profiles = materialize(profiles_of(spark, points))
+    clustering = Clustering.fit(profiles, KMeansSettings(max_k=2, starts=3))
+    assert (clustering.silhouette_tolerance, clustering.silhouettes_estimated) == (0.01, True)
+    clusters = [row.cluster for row in clustering.assign(profiles).orderBy("account").collect()]
+    scaled = (points - points.mean(axis=0)) / points.std(axis=0)
+    exact = silhouette.exact_silhouettes(materialize(members_of(spark, scaled, clusters)))
+    error = clustering.silhouette_scores["2"] - exact.groupBy().avg("silhouette").first()[0]
+    assert 1e-9 < abs(error) < 0.01
+
+
+def test_accounts_of_a_quarter_too_small_to_cluster_are_kept(spark):
+    present = {1: "ABCD", 4: "AB", 7: "ABCD", 10: "ABCD"}
+    rows = [
+        handoff_row(account=name, index_date=f"2024-{month:02}-01", closed_pnl=str(ord(name) ** 3))
+        for month, names in present.items()
+        for name in names
+    ]
+    days = labels.profiled_days(frame(spark, rows, schemas.HANDOFF))
+    changes = archetype_changes(days, KMeansSettings(starts=2)).collect()
+    april = [(r.cluster, r.archetype, r.movement) for r in changes if r.quarter_start.month == 4]
+    assert len(changes) == 10 and april == [(None, None, "unclustered")] * 2
+    july = {row.previous_quarter_start for row in changes if row.quarter_start.month == 7}
+    assert july == {dt.date(2024, 1, 1)}
+    assert archetype_changes(days.where("account = 'A'")).where("cluster IS NULL").count() == 3
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     table = Sweep.fit(profiles_of(spark, np.eye(10)[[0, 0, 0, 1, 1]])).candidate_table()
     assert_same_rows(table, [(k, 5, [3, 2], 0.0, 1.0, k == 2) for k in (2, 3, 4)])

@@ -57,7 +57,12 @@ def complete_fills(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     """The complete fills, with their ``win`` flag and ``leverage_proxy``. Fills may be a stream."""
     # Filtering each side first gives the same pairs as filtering the join, and reaches the scan.
     index = drop_incomplete(dated_index(sentiment))
-    return _join_on_day(drop_incomplete(fills), index, "inner").withColumns(
+    return with_measures(_join_on_day(drop_incomplete(fills), index, "inner"))
+
+
+def with_measures(fills: DataFrame) -> DataFrame:
+    """Add each fill's ``win`` flag and ``leverage_proxy``."""
+    return fills.withColumns(
         {
             "win": is_win(F.col("closed_pnl")),
             "leverage_proxy": leverage_proxy(F.col("size_usd"), F.col("start_position")),

@@ -10,51 +10,57 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.operators import revisions
-from moodtape.operators.enrichment import complete_fills, null_non_finite, trading_day
+from moodtape.operators.enrichment import complete_fills
 from moodtape.operators.exports import ParsedExport
-from moodtape.operators.joins import join_lookup
 from moodtape.operators.reports import daily_pnl
+from moodtape.sources.fill_store import FillStore, StoreLayout
 from moodtape.sources.inputs import read_fill_updates, read_fills, read_lines, read_sentiment
-from moodtape.sources.tables import Day, DayTable, append_new_rows
-from moodtape.storage.workspace import materialize, scratch_scope
+from moodtape.sources.tables import DayTable, append_new_rows, distinct_days
+from moodtape.storage.workspace import frees_scratch, materialize
 
-# From this many fills on, a single day fills files of a useful size and gets its own folder.
-_ROWS_FOR_DAILY_FOLDERS = 500_000_000
 
+def run_fill_merge(
+    spark: SparkSession, fills: str, updates: str, store: str, layout: StoreLayout = StoreLayout()
+) -> DataFrame:
+    """Merge late and corrected fills into the fills in ``store``, and return them all.
 
-def run_fill_merge(spark: SparkSession, fills: str, updates: str, store: str) -> DataFrame:
-    """Merge late and corrected fills into the table ``fills`` in ``store``, and return it.
-
-    On the first run the table is created from the input ``fills``. Updates without a trade id go to
+    On the first run the store is created from the input ``fills``. Updates without a trade id go to
     ``rejected_updates``.
     """
-    table = open_fill_table(spark, fills, store)
+    stored = open_fill_store(spark, fills, store, layout)
     deliveries = read_fill_updates(spark, updates)
     _quarantine_unidentified(deliveries, store)
-    merge_deliveries(table, deliveries)
-    return table.read().select(*schemas.FILLS)
+    stored.merge(deliveries)
+    return stored.read().select(*schemas.FILLS)
 
 
+@frees_scratch
 def run_daily_pnl_refresh(
-    spark: SparkSession, fills: str, updates: str, sentiment: str, store: str, batches: int = 3
+    spark: SparkSession,
+    fills: str,
+    updates: str,
+    sentiment: str,
+    store: str,
+    batches: int = 3,
+    layout: StoreLayout = StoreLayout(),
 ) -> DataFrame:
     """Merge updates in ``batches`` steps and keep the table ``daily_pnl`` in ``store`` current.
 
     After each step only the days that it changed are recomputed. Returns the daily PnL.
     """
     index = read_sentiment(spark, sentiment)
-    fill_table = open_fill_table(spark, fills, store)
+    stored = open_fill_store(spark, fills, store, layout)
     pnl_table = DayTable(spark, f"{store}/daily_pnl")
-    catch_up_daily_pnl(pnl_table, fill_table, index)
+    catch_up_daily_pnl(pnl_table, stored, index)
     deliveries = read_fill_updates(spark, updates)
     _quarantine_unidentified(deliveries, store)
     for batch in _in_delivery_order(deliveries, batches):
-        with scratch_scope(spark):
-            merge_deliveries(fill_table, batch)
-        catch_up_daily_pnl(pnl_table, fill_table, index)
+        stored.merge(batch)
+        catch_up_daily_pnl(pnl_table, stored, index)
     return pnl_table.read()
 
 
+@frees_scratch
 def run_sentiment_merge(
     spark: SparkSession, sentiment: str, sentiment_files: str, store: str
 ) -> DataFrame:
@@ -69,48 +75,21 @@ def run_sentiment_merge(
         table.create(stored, "index_date", period="year")
     download = ParsedExport(read_lines(spark, sentiment_files), schemas.SENTIMENT_EXPORT)
     readings = materialize(revisions.downloaded_readings(download.rows()))
-    table.replace_days(_distinct_days(readings.select("index_date")), readings)
+    table.replace_days(distinct_days(readings.select("index_date")), readings)
     return table.read()
 
 
-def open_fill_table(spark: SparkSession, fills: str, store: str) -> DayTable:
-    """The stored fills, created from the input ``fills`` if they do not exist yet.
-
-    Each row also has its day, and the id of the delivery that last set it.
-    """
-    table = DayTable(spark, f"{store}/fills")
-    if not table.version():
-        rows = read_fills(spark, fills).withColumn("delivery_id", F.lit(None).cast("bigint"))
-        period = "day" if rows.count() >= _ROWS_FOR_DAILY_FOLDERS else "month"
-        table.create(_as_stored(rows), "date_only", period)
-    return table
-
+def open_fill_store(
+    spark: SparkSession, fills: str, store: str, layout: StoreLayout = StoreLayout()
+) -> FillStore:
+    """The stored fills, created from the input ``fills`` if they do not exist yet."""
+    stored = FillStore(spark, store)
+    if not stored.exists():
+        stored.create(read_fills(spark, fills), layout)
+    return stored
 
-def merge_deliveries(table: DayTable, deliveries: DataFrame) -> None:
-    """Apply the deliveries that are newer than what the table holds for their trade id.
 
-    A correction may move a fill to another day, so its old rows are first found by id, reading
-    three narrow columns. Only the days that lose or gain a row are then rewritten.
-    """
-    stored_ids = table.read().select("trade_id", "date_only", "delivery_id")
-    id_as_stored = F.col("trade_id").cast(stored_ids.schema["trade_id"].dataType)
-    newest = revisions.newest_deliveries(deliveries.withColumn("trade_id", id_as_stored))
-    offered = materialize(_as_stored(newest))
-    offered_ids = offered.select("trade_id", F.col("delivery_id").alias("offered_id"))
-    is_current = F.coalesce(F.col("delivery_id") >= F.col("offered_id"), F.lit(False))
-    found = materialize(
-        join_lookup(stored_ids, offered_ids, ["trade_id"])
-        .select("trade_id", "date_only", is_current.alias("is_current"))
-        .distinct()
-    )
-    newer = offered.join(found.where("is_current"), "trade_id", "left_anti")
-    old_days = found.where("NOT is_current").select("date_only")
-    days = _distinct_days(old_days.union(newer.select("date_only")))
-    if days:
-        table.replace_days(days, revisions.replace_by_key(table.read(days), newer, "trade_id"))
-
-
-def catch_up_daily_pnl(pnl_table: DayTable, fill_table: DayTable, sentiment: DataFrame) -> None:
+def catch_up_daily_pnl(pnl_table: DayTable, stored: FillStore, sentiment: DataFrame) -> None:
     """Recompute the days on which the fills have changed since the daily PnL last saw them.
 
     The PnL table records the version of the fills that it reflects. So if a job stops between
@@ -120,20 +99,12 @@ def catch_up_daily_pnl(pnl_table: DayTable, fill_table: DayTable, sentiment: Dat
     def pnl_of(stored_fills: DataFrame) -> DataFrame:
         return daily_pnl(complete_fills(stored_fills.select(*schemas.FILLS), sentiment))
 
-    version = fill_table.version()
+    version = stored.version()
     if not pnl_table.version():
-        period = fill_table.commit()["period"]
-        pnl_table.create(pnl_of(fill_table.read()), "date_only", period, fills_version=version)
-    elif days := fill_table.days_changed_since(pnl_table.commit()["fills_version"]):
-        pnl_table.replace_days(days, pnl_of(fill_table.read(days)), fills_version=version)
-
-
-def _as_stored(fills: DataFrame) -> DataFrame:
-    return null_non_finite(fills).select(*schemas.FILLS, "delivery_id", trading_day())
-
-
-def _distinct_days(days: DataFrame) -> set[Day]:
-    return {day for (day,) in days.distinct().collect()}
+        period = stored.fills.commit()["period"]
+        pnl_table.create(pnl_of(stored.read()), "date_only", period, fills_version=version)
+    elif days := stored.days_changed_since(pnl_table.commit()["fills_version"]):
+        pnl_table.replace_days(days, pnl_of(stored.read(days)), fills_version=version)
 
 
 def _quarantine_unidentified(deliveries: DataFrame, store: str) -> None:

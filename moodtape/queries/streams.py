@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtape.queries import datasets
 from moodtape.queries.predictions import saved_forest
 from moodtape.storage.workspace import new_output_folder
-from moodtape.streaming import account_days, fills
+from moodtape.streaming import account_days, fills, late_index
 from moodtape.streaming.runner import Feed
 
 
@@ -14,6 +14,13 @@ def stream_complete_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return fills.stream_complete_fills(spark, *_fills_index_and_output(spark, data_dir))
 
 
+def stream_late_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills released as their day's reading arrives, and those that are still held."""
+    stored_fills, sentiment = datasets.paths(data_dir, "fills", "sentiment")
+    feeds = Feed.replay(spark, stored_fills), Feed.replay(spark, sentiment, batches=2)
+    return late_index.stream_late_index(spark, *feeds, new_output_folder(spark, "stream"))
+
+
 def stream_sentiment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performance per sentiment class, kept current as fills arrive."""
     return fills.stream_sentiment_performance(spark, *_fills_index_and_output(spark, data_dir))

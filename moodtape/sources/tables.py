@@ -10,6 +10,7 @@ import datetime as dt
 import uuid
 from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ Day = dt.date | None
 
 # A period is named by the start of its days' ISO dates.
 _PERIOD_LENGTHS = {"year": len("2024"), "month": len("2024-01"), "day": len("2024-01-01")}
+PERIODS = tuple(_PERIOD_LENGTHS)
 _UNDATED = "undated"
 _MOST_CHANGE_FOLDERS = 16
 
@@ -35,10 +37,13 @@ class _CommittedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._version = files.count_matches(spark, f"{self.location}/commits/*.json")
 
     def version(self) -> int:
         """The number of commits so far; 0 if the table does not exist yet."""
-        return files.count_matches(self.spark, f"{self.location}/commits/*.json")
+        while files.exists(self.spark, self._commit_path(self._version + 1)):
+            self._version += 1
+        return self._version
 
     def commit(self, version: int | None = None) -> dict[str, Any]:
         """What a commit recorded; by default the latest."""
@@ -47,6 +52,12 @@ class _CommittedTable:
             raise MissingOutputError(f"There is no table at {self.location}.")
         return files.read_json(self.spark, self._commit_path(version))
 
+    def days_changed_since(self, version: int) -> set[Day]:
+        """The days whose rows the commits after ``version`` have replaced."""
+        later = (self.commit(number) for number in range(version + 1, self.version() + 1))
+        names = {name for commit in later for name in commit["changed_days"]}
+        return {None if name == _UNDATED else dt.date.fromisoformat(name) for name in names}
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads at all. Ask while no job is writing."""
         used = {folder.split("/")[0] for folder in self.commit()["folders"]}
@@ -61,6 +72,15 @@ class _CommittedTable:
     def _read_folders(self, schema: str, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._data_path, folders))
 
+    def _write_parts(self, rows: DataFrame, part: str, order: Sequence[str] = ()) -> list[str]:
+        """Write one folder per value of the column ``part``, and return their names."""
+        folder = uuid.uuid4().hex
+        # Rebalancing merges small parts into one task and splits a large one over many.
+        arranged = rows.hint("rebalance", part).sortWithinPartitions(part, *order)
+        arranged.write.partitionBy(part).parquet(self._data_path(folder))
+        names = files.child_names(self.spark, self._data_path(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{part}=")]
+
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}.json"
 
@@ -86,47 +106,48 @@ class DayTable(_CommittedTable):
         if days is None:
             return self._read_folders(commit["schema"], commit["folders"])
         rows = self._read_folders(commit["schema"], _folders_holding(days, commit))
-        return rows.where(_is_on(days, commit["day_column"]))
+        return rows.where(is_on(days, commit["day_column"]))
 
     def replace_days(self, days: Collection[Day], rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content of ``days``, so a day without new rows disappears."""
         commit = self.commit()
         touched = _folders_holding(days, commit)
         other_days = self._read_folders(commit["schema"], touched).where(
-            ~_is_on(days, commit["day_column"])
+            ~is_on(days, commit["day_column"])
         )
         written = self._write(other_days.unionByName(rows), commit)
         untouched = sorted(set(commit["folders"]) - set(touched))
         changed_days = sorted(map(_day_name, days))
         self._publish(commit, **notes, folders=untouched + written, changed_days=changed_days)
 
-    def days_changed_since(self, version: int) -> set[Day]:
-        """The days replaced by the commits after ``version``."""
-        later = (self.commit(number) for number in range(version + 1, self.version() + 1))
-        names = {name for commit in later for name in commit["changed_days"]}
-        return {None if name == _UNDATED else dt.date.fromisoformat(name) for name in names}
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows without touching any stored file. No day counts as replaced."""
+        commit = self.commit()
+        folders = commit["folders"] + self._write(rows, commit)
+        self._publish(commit, **notes, folders=folders, changed_days=[])
 
     def _write(self, rows: DataFrame, layout: dict[str, Any]) -> list[str]:
-        folder = uuid.uuid4().hex
         day = F.col(layout["day_column"]).cast("string")
         period = F.coalesce(day.substr(1, _PERIOD_LENGTHS[layout["period"]]), F.lit(_UNDATED))
-        # Rebalancing merges quiet periods into one task and splits a busy one over many.
-        by_period = rows.withColumn("period", period).hint("rebalance", "period")
-        by_period.write.partitionBy("period").parquet(self._data_path(folder))
-        names = files.child_names(self.spark, self._data_path(folder))
-        return [f"{folder}/{name}" for name in names if name.startswith("period=")]
+        return self._write_parts(rows.withColumn("period", period), "period")
 
 
 class KeyedTable(_CommittedTable):
     """A table with one row per key, for frequent upserts that are scattered over all keys.
 
     An upsert only writes the changed rows, and reading keeps the newest row of each key. So
-    repeating an upsert changes nothing.
+    repeating an upsert changes nothing. Rows lie sorted in buckets by the hash of the first key
+    column, so that a few keys are found without reading the rest.
     """
 
     @classmethod
     def of(
-        cls, rows: DataFrame, location: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        location: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        buckets: int = 1,
     ) -> "KeyedTable":
         """The table at ``location``, or else a new, empty one with the columns of ``rows``.
 
@@ -135,50 +156,74 @@ class KeyedTable(_CommittedTable):
         table = cls(rows.sparkSession, location)
         if not table.version():
             layout = {"schema": rows.schema.toDDL(), "keys": keys, "newest_by": newest_by}
-            table._publish({"version": 0}, **layout, folders=[])
+            table._publish({"version": 0}, **layout, buckets=buckets, folders=[], changed_days=[])
         return table
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current rows, or the newest of each key ``among`` those that meet a condition."""
+        commit = self.commit()
+        return self._newest_rows(commit["folders"], commit, among)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column has a value of the stored table ``wanted``."""
         commit = self.commit()
-        return self._newest_rows(commit["folders"], commit)
+        buckets = {f"bucket={n}" for (n,) in wanted.select(_bucket(commit)).distinct().collect()}
+        folders = [folder for folder in commit["folders"] if folder.split("/")[1] in buckets]
+        return self._newest_rows(folders, commit, wanted=wanted)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self.commit(), folders=[self._write(rows)])
+        commit = self.commit()
+        self._publish(commit, folders=self._write(rows, commit), changed_days=[])
+
+    def upsert(self, rows: DataFrame, changed_days: Collection[Day] = (), **notes: Any) -> None:
+        """Add or replace the given rows, which hold each key at most once.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add or replace the given rows, which hold each key at most once."""
+        ``changed_days`` and ``notes`` are kept in the commit.
+        """
         commit = self.commit()
-        folders = [*commit["folders"], self._write(rows)]
-        if len(folders) > _MOST_CHANGE_FOLDERS:
+        folders = commit["folders"] + self._write(rows, commit)
+        if len(_layers(folders)) > _MOST_CHANGE_FOLDERS:
             folders = self._compact(folders, commit)
-        self._publish(commit, folders=folders)
+        days = sorted(map(_day_name, changed_days))
+        self._publish(commit, **notes, folders=folders, changed_days=days)
 
     def _compact(self, folders: list[str], layout: dict[str, Any]) -> list[str]:
-        """Merge the changes with each other, and with the oldest folder once they outweigh it."""
-        oldest, *changes = (files.size_in_bytes(self.spark, self._data_path(f)) for f in folders)
-        n_kept = 1 if sum(changes) < oldest else 0
-        return [*folders[:n_kept], self._write(self._newest_rows(folders[n_kept:], layout))]
-
-    def _newest_rows(self, folders: Sequence[str], layout: dict[str, Any]) -> DataFrame:
-        if len(folders) <= 1:
-            return self._read_folders(layout["schema"], folders)
-        layers = (
-            self._read_folders(layout["schema"], [folder]).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(folders)
-        )
-        stacked = reduce(DataFrame.unionByName, layers)
-        newest_by = [*layout["newest_by"], "_layer"]
-        return latest_per_key(stacked, layout["keys"], newest_by).drop("_layer")
+        """Merge the changes with each other, and with the oldest layer once they outweigh it."""
+        layers = _layers(folders)
+        paths = (self._data_path(layer[0].split("/")[0]) for layer in layers)
+        oldest, *changes = (files.size_in_bytes(self.spark, path) for path in paths)
+        kept = layers[0] if sum(changes) < oldest else []
+        return kept + self._write(self._newest_rows(folders[len(kept) :], layout), layout)
+
+    def _newest_rows(
+        self,
+        folders: Sequence[str],
+        layout: dict[str, Any],
+        among: Column | None = None,
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        layers = [
+            self._read_folders(layout["schema"], layer).withColumn("_layer", F.lit(number))
+            for number, layer in enumerate(_layers(folders) or [[]])
+        ]
+        rows, keys = reduce(DataFrame.unionByName, layers), layout["keys"]
+        if among is not None:
+            rows = rows.where(among)
+        if wanted is not None and folders:
+            rows = join_lookup(rows, wanted.select(keys[0]), keys[:1], "left_semi")
+        if len(layers) > 1:
+            rows = latest_per_key(rows, keys, [*layout["newest_by"], "_layer"])
+        return rows.drop("_layer")
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(self._data_path(folder))
-        return folder
+    def _write(self, rows: DataFrame, layout: dict[str, Any]) -> list[str]:
+        bucketed = rows.withColumn("bucket", _bucket(layout))
+        return self._write_parts(bucketed, "bucket", layout["keys"])
 
 
-def append_new_rows(rows: DataFrame, location: str, keys: Sequence[str]) -> DataFrame:
+def append_new_rows(
+    rows: DataFrame, location: str, keys: Sequence[str], partition_by: str | None = None
+) -> DataFrame:
     """Append the rows whose key a plain Parquet table does not have yet. Returns the table.
 
     So a repeated load adds nothing, and a load that stopped halfway is completed by the next.
@@ -190,20 +235,35 @@ def append_new_rows(rows: DataFrame, location: str, keys: Sequence[str]) -> Data
         arriving = materialize(rows.select(keys[0]).distinct())
         comparable = join_lookup(stored, arriving, keys[:1], "left_semi")
         rows = rows.join(comparable, list(keys), "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(location)
+    rows.write.mode("append").parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def _day_name(day: Day) -> str:
-    return day.isoformat() if day else _UNDATED
+def distinct_days(days: DataFrame) -> set[Day]:
+    """The values of a table with one date column. The calendar bounds their number."""
+    return {day for (day,) in days.distinct().collect()}
 
 
-def _is_on(days: Collection[Day], day_column: str) -> Column:
+def is_on(days: Collection[Day], day_column: str) -> Column:
+    """Whether a row's day is among ``days``; never null."""
     dates = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
     undated = F.col(day_column).isNull() & F.lit(None in days)
     return F.coalesce(F.expr(f"{day_column} IN ({dates})"), undated)
 
 
+def _layers(folders: Sequence[str]) -> list[list[str]]:
+    """The folders grouped by the write that made them, oldest first."""
+    return [list(layer) for _, layer in groupby(folders, lambda folder: folder.split("/")[0])]
+
+
+def _bucket(layout: dict[str, Any]) -> Column:
+    return F.pmod(F.xxhash64(layout["keys"][0]), F.lit(layout["buckets"]))
+
+
+def _day_name(day: Day) -> str:
+    return day.isoformat() if day else _UNDATED
+
+
 def _folders_holding(days: Collection[Day], commit: dict[str, Any]) -> list[str]:
     length = _PERIOD_LENGTHS[commit["period"]]
     periods = {day.isoformat()[:length] if day else _UNDATED for day in days}

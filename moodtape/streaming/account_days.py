@@ -13,14 +13,22 @@ from moodtape.storage.workspace import materialize
 from moodtape.streaming.runner import Feed
 
 
-def stream_daily_features(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
-    """Maintain the account-day features, filling in a target once the next active day is seen."""
+def stream_daily_features(
+    spark: SparkSession, feed: Feed, output: str, buckets: int = 16
+) -> DataFrame:
+    """Maintain the account-day features, filling in a target once the next active day is seen.
+
+    The table is created in ``buckets`` parts by account. A batch reads only the parts that hold its
+    accounts, so choose many more of them than a batch has accounts.
+    """
     days = _running_days(spark, feed)
     with_targets = days.withColumns({name: F.col(of) for name, of in features.TARGETS.items()})
-    table = KeyedTable.of(with_targets, f"{output}/daily_features", features.DAY_KEY)
+    location = f"{output}/daily_features"
+    table = KeyedTable.of(with_targets, location, features.DAY_KEY, buckets=buckets)
 
     def upsert(changed_days: DataFrame) -> None:
-        table.upsert(_with_revised_neighbours(materialize(changed_days), table.read()))
+        changed = materialize(changed_days)
+        table.upsert(_with_revised_neighbours(changed, table.read_matching(changed)))
 
     feed.for_each_batch(days, output, "update", upsert)
     return table.read()
@@ -48,7 +56,7 @@ def _running_days(spark: SparkSession, feed: Feed) -> DataFrame:
 
 def _with_revised_neighbours(changed: DataFrame, stored: DataFrame) -> DataFrame:
     """The changed days and the active day before each, all with their current targets."""
-    known = stored.drop(*features.TARGETS).join(changed.select("account"), "account", "left_semi")
+    known = stored.drop(*features.TARGETS)
     versions = known.withColumn("is_changed", F.lit(False)).unionByName(
         changed.withColumn("is_changed", F.lit(True))
     )

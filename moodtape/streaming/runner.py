@@ -58,10 +58,16 @@ class Feed:
         self, rows: DataFrame, output: str, mode: str, action: Callable[[DataFrame], None]
     ) -> None:
         """Run an aggregating stream, handing ``action`` its changed rows or, if complete, all."""
+        self.for_each_numbered_batch(rows, output, mode, lambda batch, _: action(batch))
 
-        def process(batch: DataFrame, _: int) -> None:
+    def for_each_numbered_batch(
+        self, rows: DataFrame, output: str, mode: str, action: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Like ``for_each_batch``, with a number that stays the same if a batch is run again."""
+
+        def process(batch: DataFrame, number: int) -> None:
             with scratch_scope(batch.sparkSession):
-                action(batch)
+                action(batch, number)
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(process)
         self._run(rows.sparkSession, writer, output)
@@ -93,9 +99,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         # State grows with the accounts, so it belongs on disk and not on the executors' heaps.
         f"{_STATE_STORE}.providerClass": _ROCKS_DB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # Adaptive execution cannot merge state partitions, so there is one per core.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    # State partitions are fixed for good and never merged. One machine needs one per core, but a
+    # cluster may grow after the first start, so it keeps Spark's larger default.
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     left_open = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in left_open:
         spark.conf.set(key, defaults[key])

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodtape import schemas
 from moodtape.plans import corrections
 from moodtape.queries import corrections_sql, datasets
+from moodtape.sources.fill_store import FillStore, StoreLayout
 from moodtape.sources.tables import DayTable
 from moodtape.storage import files
 from tests.helpers import (
@@ -19,25 +21,43 @@ from tests.helpers import (
     write_parquet,
 )
 
+LAYOUTS = [
+    pytest.param(StoreLayout("month", id_buckets=1, fold_share=1.0), id="never folded"),
+    pytest.param(StoreLayout("day", id_buckets=4, fold_share=0.04), id="daily and folded"),
+]
 
-def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
-    table = corrections.open_fill_table(spark, datasets.path(awkward_dir, "fills"), str(tmp_path))
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path, layout):
+    fills = datasets.path(awkward_dir, "fills")
+    table = corrections.open_fill_store(spark, fills, str(tmp_path), layout)
     deliveries = datasets.fill_updates(spark, awkward_dir)
     for batch in ("delivery_id >= 80", "delivery_id < 30", "delivery_id < 100"):
-        corrections.merge_deliveries(table, deliveries.where(batch))
+        table.merge(deliveries.where(batch))
     version = table.version()
-    corrections.merge_deliveries(table, deliveries)
+    table.merge(deliveries)
     assert table.version() == version
+    assert (table.fills.version() > 1) == (layout.fold_share < 1)
     expected = run_sql(awkward_dir, corrections_sql.MERGED_FILLS)[1]
     assert_same_rows(table.read().select(*schemas.FILLS), expected)
 
 
-def test_a_stopped_merge_leaves_the_table_usable(spark, awkward_dir, tmp_path, monkeypatch):
+def test_one_correction_writes_one_row_and_reads_no_fills(spark, awkward_dir, tmp_path):
+    store = corrections.open_fill_store(spark, datasets.path(awkward_dir, "fills"), str(tmp_path))
+    before, store.fills.read = set(tmp_path.rglob("*.parquet")), None
+    deliveries = datasets.fill_updates(spark, awkward_dir).dropna(subset="trade_id")
+    store.merge(deliveries.orderBy("delivery_id").limit(1))
+    (written,) = set(tmp_path.rglob("*.parquet")) - before
+    assert pq.read_metadata(written).num_rows == 1
+
+
+@pytest.mark.parametrize("commit", [3, 4, 5])
+def test_a_stopped_merge_leaves_the_table_usable(spark, awkward_dir, tmp_path, monkeypatch, commit):
     inputs = datasets.paths(awkward_dir, "fills", "fill_updates")
-    stop_on_call(monkeypatch, files, "publish_json", call=2)
+    stop_on_call(monkeypatch, files, "publish_json", call=commit)
     with pytest.raises(SimulatedStop):
         corrections.run_fill_merge(spark, *inputs, str(tmp_path))
-    stored = DayTable(spark, str(tmp_path / "fills")).read()
+    stored = FillStore(spark, str(tmp_path)).read()
     assert stored.count() == datasets.fills(spark, awkward_dir).count()
 
     merged = corrections.run_fill_merge(spark, *inputs, str(tmp_path))
@@ -46,14 +66,15 @@ def test_a_stopped_merge_leaves_the_table_usable(spark, awkward_dir, tmp_path, m
     assert_same_rows(rejected.select("delivery_id", "trade_id"), [(1, None), (2, None)])
 
 
-def test_the_refresh_resumes_between_its_two_tables(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_refresh_resumes_between_its_tables(spark, awkward_dir, tmp_path, monkeypatch, layout):
     inputs = datasets.paths(awkward_dir, "fills", "fill_updates", "sentiment")
-    stop_on_call(monkeypatch, corrections, "merge_deliveries", call=2, after=True)
+    stop_on_call(monkeypatch, FillStore, "merge", call=2, after=True)
     with pytest.raises(SimulatedStop):
-        corrections.run_daily_pnl_refresh(spark, *inputs, str(tmp_path))
+        corrections.run_daily_pnl_refresh(spark, *inputs, str(tmp_path), layout=layout)
     refreshed = corrections.run_daily_pnl_refresh(spark, *inputs, str(tmp_path))
     assert_same_rows(refreshed, run_sql(awkward_dir, corrections_sql.CORRECTED_DAILY_PNL)[1])
-    assert DayTable(spark, str(tmp_path / "fills")).version() == 1 + 3
+    assert FillStore(spark, str(tmp_path)).version() == 1 + 3
 
 
 def test_a_moved_fill_changes_both_days_and_no_others(spark, tmp_path):

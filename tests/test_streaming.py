@@ -4,14 +4,25 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from moodtape import schemas
 from moodtape.ml.classifier import Forest, ForestSettings, TrainingSet
 from moodtape.plans.scoring import run_forecast
 from moodtape.queries import datasets, model_inputs_sql, streams_sql, study_sql
-from moodtape.sources.tables import KeyedTable
-from moodtape.streaming import account_days, fills
+from moodtape.sources.tables import DayTable, KeyedTable
+from moodtape.streaming import account_days, fills, late_index
 from moodtape.streaming.runner import Feed
-from tests.helpers import assert_same_rows, run_sql, run_together
+from tests.helpers import (
+    assert_same_rows,
+    fill,
+    handoff_row,
+    reading,
+    run_sql,
+    run_together,
+    stop_on_call,
+    write_parquet,
+)
 
 # Each job with the table that feeds it, the other tables it takes, and the SQL of its final result.
 JOBS = {
@@ -83,3 +94,39 @@ def test_an_empty_feed_gives_an_empty_table(spark, awkward_dir, tmp_path, job):
     arguments = datasets.paths(awkward_dir, *others)
     table = job(spark, Feed(str(tmp_path / "landing")), *arguments, str(tmp_path / "output"))
     assert (table.columns, table.collect()) == (run_sql(awkward_dir, sql)[0], [])
+
+
+def test_a_batch_of_one_account_reads_and_writes_one_bucket(spark, tmp_path):
+    def land(name, rows):
+        write_parquet(tmp_path / "landing" / f"{name}.parquet", rows, schemas.HANDOFF)
+        account_days.stream_daily_features(spark, Feed(str(tmp_path / "landing")), str(tmp_path))
+        return set((tmp_path / "daily_features").rglob("*.parquet"))
+
+    history = land("history", [handoff_row(account=f"a{n}") for n in range(200)])
+    (own,) = (path for path in history if "a7" in pq.read_table(path)["account"].to_pylist())
+    # The other buckets are damaged on purpose, so reading any of them would fail the batch.
+    for path in history - {own}:
+        path.write_bytes(b"unreadable")
+    (written,) = land("news", [handoff_row(account="a7", index_date="2024-03-02")]) - history
+    assert len(history) == 16 and written.parent.name == own.parent.name
+    assert pq.read_table(written)["next_day_trades"].to_pylist() == [1, None]
+
+
+def test_fills_wait_for_their_reading_across_stops(spark, tmp_path, monkeypatch):
+    def run(number, trade_days, readings):
+        rows = [fill(trade_id=number, timestamp_ist=f"0{day}-03-2024 09:00") for day in trade_days]
+        write_parquet(tmp_path / "fills" / f"{number}.parquet", rows, schemas.FILLS)
+        write_parquet(tmp_path / "index" / f"{number}.parquet", readings, schemas.SENTIMENT)
+        feeds = Feed(str(tmp_path / "fills")), Feed(str(tmp_path / "index"))
+        table = late_index.stream_late_index(spark, *feeds, str(tmp_path / "out"))
+        return table.selectExpr("trade_id", "day(date_only)", "classification", "status")
+
+    waiting = [(1, 2, None, "held")]
+    unusable = [reading("2024-03-02", None)]
+    assert_same_rows(run(1, [1, 1, 2], unusable), [(1, 1, None, "held")] * 2 + waiting)
+    stop_on_call(monkeypatch, DayTable, "append", call=2, after=True)
+    with pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        run(2, [1], [reading("2024-03-01", "Fear")])
+    run(3, [1], [])
+    released = [(n, 1, mood, "released") for n in (1, 1, 2, 3) for mood in ("Fear", "Greed")]
+    assert_same_rows(run(4, [], [reading("2024-03-01", "Greed")]), released + waiting)

@@ -11,6 +11,7 @@ from moodtape.errors import MoodtapeError
 from moodtape.plans import (
     corrections,
     dashboard,
+    end_to_end,
     ingestion,
     modelling,
     scoring,
@@ -18,12 +19,15 @@ from moodtape.plans import (
     training_set,
 )
 from moodtape.session import build_session
-from moodtape.streaming import account_days, fills
+from moodtape.sources.fill_store import StoreLayout
+from moodtape.sources.tables import PERIODS
+from moodtape.streaming import account_days, fills, late_index
 from moodtape.streaming.runner import Feed
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ingest-fills": ingestion.run_fill_ingestion,
     "ingest-sentiment": ingestion.run_sentiment_ingestion,
+    "ingest-handoff": ingestion.run_handoff_ingestion,
     "validate": ingestion.run_validation,
     "study": study.run_study,
     "study-from-files": study.run_study_from_files,
@@ -31,6 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "buckets": training_set.run_bucket_export,
     "training-set": training_set.run_training_set,
     "model": modelling.run_model_job,
+    "end-to-end": end_to_end.run_end_to_end,
     "classify": modelling.run_classifier,
     "cluster": modelling.run_clustering,
     "forecast": scoring.run_forecast,
@@ -40,6 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "merge-sentiment": corrections.run_sentiment_merge,
     "refresh-daily-pnl": corrections.run_daily_pnl_refresh,
     "stream-complete-fills": fills.stream_complete_fills,
+    "stream-late-index": late_index.stream_late_index,
     "stream-performance": fills.stream_sentiment_performance,
     "stream-long-short": fills.stream_daily_long_short,
     "stream-scorecard": fills.stream_account_scorecard,
@@ -56,6 +62,7 @@ _LOCATIONS = {
     "fill_files": "CSV exports of fills: a file, folder or pattern",
     "sentiment_files": "CSV downloads of the index: a file, folder or pattern",
     "feed": "folder in which Parquet files land",
+    "index_feed": "folder in which Parquet files of index readings land",
     "model": "folder of a saved model",
     "reports": "output folder of the model job",
     "store": "folder of the stored tables",
@@ -78,6 +85,12 @@ def build_parser() -> argparse.ArgumentParser:
         if "feed" in parameters:
             command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
             command.add_argument("--interval", help="keep running, with a batch this often")
+        if "layout" in parameters or "period" in parameters:
+            command.add_argument(
+                "--period", choices=PERIODS, default="month", help="fills per folder of a new table"
+            )
+        if "layout" in parameters or "buckets" in parameters:
+            command.add_argument("--buckets", type=int, default=16, help="parts of a new index")
         if "accounts" in parameters:
             command.add_argument("--accounts", nargs="*", help="accounts to show; none means all")
         command.add_argument("--show", type=int, default=0, help="print this many result rows")
@@ -90,7 +103,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, rows_to_show = JOBS[options.pop("job")], options.pop("show")
     if "feed" in options:
         pace = options.pop("files_per_batch"), options.pop("interval")
-        options["feed"] = Feed(options["feed"], *pace)
+        feeds = (name for name in ("feed", "index_feed") if name in options)
+        options |= {name: Feed(options[name], *pace) for name in feeds}
+    if "layout" in inspect.signature(job).parameters:
+        options["layout"] = StoreLayout(options.pop("period"), options.pop("buckets"))
     try:
         result = job(build_session(), **options)
     except MoodtapeError as error:

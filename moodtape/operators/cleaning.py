@@ -46,10 +46,12 @@ def clean_fills(handoff: DataFrame) -> DataFrame:
         return finite(column(name).cast("double"))
 
     won = F.lower(column("win").cast("string")) == "true"
-    return handoff.select(
+    # The filter below cannot be pushed through a generator, where it would parse the date again.
+    dated = handoff.withColumn("trade_date", F.explode(F.array(_trade_date(types))))
+    return dated.select(
         column("trade_id").alias("trade_id"),
         "account",
-        _trade_date(types).alias("trade_date"),
+        "trade_date",
         column("coin").alias("coin"),
         F.upper(column("side")).alias("side"),
         *(number(name).alias(name) for name in NUMBER_COLUMNS),

@@ -24,9 +24,6 @@ from moodtape.storage.workspace import materialize
 
 LINE_KEY = ("file_name", "line_no")
 
-# More distinct column names than this mean that the first lines are data, not headers.
-_MOST_COLUMNS = 2_000
-
 
 class ParsedExport:
     """The lines of a set of CSV files, parsed into the ``declared`` columns.
@@ -44,10 +41,21 @@ class ParsedExport:
         """One typed row per loaded line. Absent, marked-missing and unreadable values are null."""
         return self._typed(self._lines.where("status = 'loaded'"), *LINE_KEY)
 
-    def rejected_lines(self) -> DataFrame:
-        """The rejected lines as they landed, each with the reason."""
-        rejected = self._lines.where(~F.col("status").isin("header", "empty", "loaded"))
-        return rejected.select(*LINE_KEY, "line_text", F.col("status").alias("reason"))
+    def outcomes(self) -> DataFrame:
+        """The loaded and the rejected lines in one table, for jobs that need both from one pass.
+
+        ``status`` says which a line is. ``loaded_rows`` and ``rejected_lines`` take them apart.
+        """
+        is_rejected = F.col("status") != "loaded"
+        judged = self._lines.where(~F.col("status").isin("header", "empty")).withColumns(
+            {
+                "fields": F.when(~is_rejected, F.col("fields")),
+                "line_text": F.when(is_rejected, F.col("line_text")),
+                "reason": F.when(is_rejected, F.col("status")),
+                "status": F.when(is_rejected, "rejected").otherwise("loaded"),
+            }
+        )
+        return self._typed(judged, *LINE_KEY, "line_text", "reason", "status")
 
     def audit(self) -> DataFrame:
         """Per file: its empty, loaded, rejected and incomplete lines, and its absent headers."""
@@ -100,17 +108,29 @@ class ParsedExport:
         return _computed_once(lines.select(*keep, *texts), *keep, *values)
 
 
-def rows_by_header(lines: DataFrame) -> DataFrame:
-    """Every column of the files as text, under its header made distinct: ``a, b, a_1, a_2``.
+def loaded_rows(outcomes: DataFrame) -> DataFrame:
+    """The typed rows among ``ParsedExport.outcomes``."""
+    return outcomes.where("status = 'loaded'").drop("line_text", "reason", "status")
+
+
+def rejected_lines(outcomes: DataFrame) -> DataFrame:
+    """The rejected lines among ``ParsedExport.outcomes`` as they landed, each with the reason."""
+    return outcomes.where("status = 'rejected'").select(*LINE_KEY, "line_text", "reason")
+
+
+def rows_by_header(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The ``wanted`` columns that some file has, as text and in the order of the headers.
 
-    A column that a file lacks is null for its rows. No line is set aside here, so a line that would
-    be rejected fails the job, naming its file and number.
+    Repeated headers are made distinct: ``a, b, a_1, a_2``. A column that a file lacks is null for
+    its rows. No line is set aside here, so a line that would be rejected fails the job, naming its
+    file and number.
     """
     headers = _file_headers(lines).withColumn("headers", _unique_names(F.col("headers")))
-    listed = headers.select(F.posexplode("headers")).groupBy("col").agg(F.min("pos").alias("pos"))
-    names = [row.col for row in listed.orderBy("pos", "col").take(_MOST_COLUMNS + 1)]
-    if not 0 < len(names) <= _MOST_COLUMNS:
-        raise UnusableInputError("The CSV files do not start with a readable header.")
+    listed = headers.select(F.posexplode("headers")).where(F.col("col").isin(*wanted))
+    first_positions = listed.groupBy("col").agg(F.min("pos")).collect()
+    names = [name for name, _ in sorted(first_positions, key=lambda found: found[::-1])]
+    if not names:
+        raise UnusableInputError("No CSV file starts with a header that names a known column.")
     complaint = F.format_string("Cannot read %s, line %d: %s.", *LINE_KEY, "status")
     is_row = (
         F.when(F.col("status") == "loaded", True)

@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions.values import finite, is_whole, presence, row_fingerprint
-from moodtape.operators.enrichment import dated_index, join_sentiment, trading_day
+from moodtape.operators.enrichment import dated_fills, dated_index, trading_day
 from moodtape.operators.joins import join_lookup
 from moodtape.storage.workspace import materialize
 
@@ -18,23 +18,14 @@ FILL_FLAGS = ("has_missing", "bad_time", "bad_side", "bad_size", "shared_id")
 
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column with its type, the table's shape and its missing values, from one scan."""
-    types = dict(df.dtypes)
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(types[name]).alias("data_type"),
-            F.count_if(F.expr(is_present)).alias("n_present"),
-        )
-        for name, is_present in presence(df).items()
-    )
-    counted = df.agg(F.count("*").alias("n_rows"), F.array(*per_column).alias("columns"))
-    return counted.select("n_rows", F.inline("columns")).select(
-        "column_name",
-        "data_type",
-        "n_rows",
-        F.lit(len(types)).alias("n_columns"),
-        (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
-        "n_present",
+    return _profile(day_tallies(df, F.lit(None)), df.dtypes)
+
+
+def day_tallies(df: DataFrame, day: Column) -> DataFrame:
+    """Per ``day``: the rows, and in the struct ``present`` how many have each column's value."""
+    counts = (F.count_if(F.expr(test)).alias(name) for name, test in presence(df).items())
+    return df.groupBy(day.alias("day")).agg(
+        F.count("*").alias("n_rows"), F.struct(*counts).alias("present")
     )
 
 
@@ -45,24 +36,43 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return copies.agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("n_duplicates"))
 
 
-def date_range(df: DataFrame, day: str) -> DataFrame:
-    """One row with the first and last day, the number of days, and the rows without a day."""
-    undated = F.sum(F.when(F.col(day).isNull(), F.col("count")))
-    per_day = df.groupBy(day).count()
-    return per_day.agg(
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
-        F.count(day).alias("n_days"),
+def date_range(tallies: DataFrame) -> DataFrame:
+    """From ``day_tallies``: the first and last day, the number of days, and the undated rows."""
+    undated = F.sum(F.when(F.col("day").isNull(), F.col("n_rows")))
+    return tallies.agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("day").alias("n_days"),
         F.coalesce(undated, F.lit(0)).alias("n_undated"),
     )
 
 
-def profile_inputs(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """``profile_table`` of both inputs as stored, and of their join."""
+def profile_inputs(
+    fills: DataFrame, sentiment: DataFrame, fill_days: DataFrame | None = None
+) -> DataFrame:
+    """``profile_table`` of both inputs as stored, and of their join.
+
+    The join repeats a day's fills once per index row, so its profile follows from the counts per
+    day and the fills are read once. ``fill_days`` are their ``day_tallies``, if already stored.
+    """
+    if fill_days is None:
+        fill_days = materialize(day_tallies(fills, trading_day()))
+    index = dated_index(sentiment)
+    readings = day_tallies(index, F.col("index_date")).toDF("day", "n_readings", "in_readings")
+    copies = F.coalesce("n_readings", F.lit(1))
+    n_dated = F.when(F.col("day").isNotNull(), F.col("n_rows") * copies)
+    present = F.struct(
+        *((F.col("present")[name] * copies).alias(name) for name in fills.columns),
+        *(n_dated.alias(name) for name in ("trade_ts", "date_only")),
+        *((F.col("in_readings")[name] * F.col("n_rows")).alias(name) for name in index.columns),
+    )
+    joined_days = fill_days.join(readings, "day", "left").select(
+        present.alias("present"), (F.col("n_rows") * copies).alias("n_rows")
+    )
     return _by_dataset(
-        fills=profile_table(fills),
+        fills=_profile(fill_days, fills.dtypes),
         sentiment=profile_table(sentiment),
-        joined=profile_table(join_sentiment(fills, sentiment)),
+        joined=_profile(joined_days, dated_fills(fills).dtypes + index.dtypes),
     )
 
 
@@ -71,11 +81,13 @@ def duplicate_counts(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     return _by_dataset(fills=duplicate_count(fills), sentiment=duplicate_count(sentiment))
 
 
-def date_coverage(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
+def date_coverage(
+    fills: DataFrame, sentiment: DataFrame, fill_days: DataFrame | None = None
+) -> DataFrame:
     """``date_range`` of both inputs, to see whether the index spans the trading period."""
     return _by_dataset(
-        fills=date_range(fills.select(trading_day()), "date_only"),
-        sentiment=date_range(dated_index(sentiment), "index_date"),
+        fills=date_range(day_tallies(fills, trading_day()) if fill_days is None else fill_days),
+        sentiment=date_range(day_tallies(dated_index(sentiment), F.col("index_date"))),
     )
 
 
@@ -122,6 +134,29 @@ def flag_fills(fills: DataFrame) -> DataFrame:
     return counted.select(*fills.columns, *flags)
 
 
+def _profile(tallies: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
+    def total(counts: Column) -> Column:
+        return F.coalesce(F.sum(counts), F.lit(0))
+
+    per_column = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            total(F.col("present")[name]).alias("n_present"),
+        )
+        for name, data_type in types
+    )
+    summed = tallies.agg(total(F.col("n_rows")).alias("n_rows"), F.array(*per_column).alias("all"))
+    return summed.select("n_rows", F.inline("all")).select(
+        "column_name",
+        "data_type",
+        "n_rows",
+        F.lit(len(types)).alias("n_columns"),
+        (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
+        "n_present",
+    )
+
+
 def _by_dataset(**checks: DataFrame) -> DataFrame:
     labelled = (df.select(F.lit(name).alias("dataset"), "*") for name, df in checks.items())
     return reduce(DataFrame.unionByName, labelled)

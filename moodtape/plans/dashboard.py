@@ -10,6 +10,7 @@ from moodtape.ml.evaluation import matrix_table
 from moodtape.operators import views
 from moodtape.plans import model_reports
 from moodtape.sources.outputs import OutputFolder
+from moodtape.storage.workspace import frees_scratch
 
 _CSV_REPORTS = {
     "daily": model_reports.LABELLED_DAYS,
@@ -20,6 +21,7 @@ _CSV_REPORTS = {
 }
 
 
+@frees_scratch
 def run_dashboard_refresh(
     spark: SparkSession, reports: str, output: str, accounts: Sequence[str] | None = None
 ) -> DataFrame:
@@ -56,7 +58,7 @@ def run_dashboard_refresh(
 
 
 def load_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The five CSV reports and the metrics, typed. One error names all that are missing."""
+    """The five CSV reports and the metrics, typed. One error names all missing or stale."""
     folder = OutputFolder(spark, location)
     names = [report.name for report in _CSV_REPORTS.values()]
     folder.require([*names, model_reports.METRICS], written_by="the model job")

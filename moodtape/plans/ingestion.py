@@ -1,37 +1,61 @@
 """Loading landed CSV exports into typed tables, and screening stored fills."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.operators.exports import LINE_KEY, ParsedExport
+from moodtape.errors import UnusableInputError
+from moodtape.operators.exports import LINE_KEY, ParsedExport, loaded_rows
+from moodtape.operators.joins import join_lookup
 from moodtape.operators.quality import FILL_FLAGS, flag_fills
-from moodtape.session import concurrently
-from moodtape.sources.inputs import read_fills, read_lines
+from moodtape.operators.ranking import latest_per_key
+from moodtape.sources.inputs import read_declared_handoff, read_fills, read_lines
 from moodtape.sources.outputs import OutputFolder
 from moodtape.sources.tables import append_new_rows
+from moodtape.storage import files
+from moodtape.storage.workspace import frees_scratch, materialize, small_table
 
+_FINGERPRINT_SCHEMA = "file_name string, last_line bigint, checksum bigint"
+_FILES_NAMED_IN_ERROR = 10
 
+
+@frees_scratch
 def run_fill_ingestion(spark: SparkSession, fill_files: str, output: str) -> DataFrame:
     """Load CSV exports of fills into the Parquet table ``fills``, and return that table.
 
-    Lines that cannot be read go to ``fills_rejected``. Loading a file again adds no rows.
+    Lines that cannot be read go to ``fills/status=rejected``. Loading a file again adds only the
+    lines that were appended to it. If loaded lines have changed, the job fails and loads nothing.
     """
     return _ingest(read_lines(spark, fill_files), schemas.FILL_EXPORT, output, "fills")
 
 
+@frees_scratch
 def run_sentiment_ingestion(spark: SparkSession, sentiment_files: str, output: str) -> DataFrame:
     """Load CSV downloads of the index into the Parquet table ``sentiment``, and return that table.
 
-    Lines that cannot be read go to ``sentiment_rejected``. Loading a file again adds no rows.
+    Lines that cannot be read go to ``sentiment/status=rejected``. Loading a file again adds only
+    the lines that were appended to it. If loaded lines have changed, the job fails and loads
+    nothing; a revised download is a case for the index merge.
     """
     lines = read_lines(spark, sentiment_files)
     return _ingest(lines, schemas.SENTIMENT_EXPORT, output, "sentiment")
 
 
+@frees_scratch
+def run_handoff_ingestion(spark: SparkSession, handoff: str, output: str) -> DataFrame:
+    """Load another desk's CSV hand-off into the Parquet table ``handoff``, and return that table.
+
+    Quoted fields may span lines, and of a repeated header the first column counts. A rerun replaces
+    the table.
+    """
+    rows = read_declared_handoff(spark, handoff)
+    with OutputFolder(spark, output).rewriting() as folder:
+        return folder.write_table("handoff", rows)
+
+
+@frees_scratch
 def run_validation(spark: SparkSession, fills: str, output: str) -> DataFrame:
     """Set aside the fills that break a rule of the export, and return them with their flags.
 
@@ -47,10 +71,37 @@ def run_validation(spark: SparkSession, fills: str, output: str) -> DataFrame:
 def _ingest(
     lines: DataFrame, declared: Sequence[schemas.Field], output: str, table: str
 ) -> DataFrame:
-    export = ParsedExport(lines, declared)
     folder = OutputFolder(lines.sparkSession, output)
-    tables = {table: export.rows(), f"{table}_rejected": export.rejected_lines()}
-    appends = [
-        partial(append_new_rows, rows, folder.path(name), LINE_KEY) for name, rows in tables.items()
-    ]
-    return concurrently(lines.sparkSession, appends)[0]
+    _record_contents(lines, folder.path(f"{table}_files"))
+    outcomes = ParsedExport(lines, declared).outcomes()
+    return loaded_rows(append_new_rows(outcomes, folder.path(table), LINE_KEY, "status"))
+
+
+def _record_contents(lines: DataFrame, location: str) -> None:
+    """Store a fingerprint of each file, or fail if lines that were seen before have changed.
+
+    Rows are known by file and line number, so a changed file would silently mix two versions. The
+    fingerprints are stored before the rows, which also covers a load that stops halfway.
+    """
+    spark = lines.sparkSession
+    known = small_table(spark, [], _FINGERPRINT_SCHEMA)
+    if files.exists(spark, location):
+        stored = spark.read.schema(_FINGERPRINT_SCHEMA).parquet(location)
+        known = materialize(latest_per_key(stored, ["file_name"], ["last_line"]))
+    line_hash = F.xxhash64("line_no", "line_text")
+    seen_part = F.bit_xor(F.when(F.col("line_no") <= F.col("last_line"), line_hash))
+    landed = materialize(
+        join_lookup(lines, known, ["file_name"], "left")
+        .groupBy("file_name")
+        .agg(
+            seen_part.eqNullSafe(F.max("checksum")).alias("is_intact"),
+            F.max("line_no").alias("last_line"),
+            F.bit_xor(line_hash).alias("checksum"),
+        )
+    )
+    if changed := landed.where("NOT is_intact").orderBy("file_name").take(_FILES_NAMED_IN_ERROR):
+        raise UnusableInputError(
+            "Files have changed since they were loaded; load them into a new folder. Among them: "
+            + ", ".join(row.file_name for row in changed)
+        )
+    append_new_rows(landed.drop("is_intact"), location, ["file_name", "last_line"])

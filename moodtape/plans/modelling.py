@@ -17,9 +17,10 @@ from moodtape.plans import model_reports
 from moodtape.session import concurrently
 from moodtape.sources.inputs import read_handoff
 from moodtape.sources.outputs import OutputFolder, OutputWriter
-from moodtape.storage.workspace import materialize, small_table
+from moodtape.storage.workspace import frees_scratch, materialize, small_table
 
 
+@frees_scratch
 def run_model_job(
     spark: SparkSession,
     handoff: str,
@@ -32,7 +33,19 @@ def run_model_job(
     ``handoff`` is Parquet or CSV. Returns one row with the headline figures of ``metrics.json``.
     A rerun replaces all outputs.
     """
-    bucketed = labels.bucketed_days(read_handoff(spark, handoff))
+    rows = read_handoff(spark, handoff)
+    with OutputFolder(spark, output).rewriting() as folder:
+        return write_model_outputs(rows, folder, forest_settings, kmeans_settings)
+
+
+def write_model_outputs(
+    handoff: DataFrame,
+    folder: OutputWriter,
+    forest_settings: ForestSettings,
+    kmeans_settings: KMeansSettings,
+) -> DataFrame:
+    """The work of ``run_model_job``, as part of a run that has already begun."""
+    spark, bucketed = folder.spark, labels.bucketed_days(handoff)
     labelled = labels.labelled_days(bucketed)
     split = labels.time_split(labelled)
     train, _ = classifier.train_and_test(split)
@@ -41,40 +54,42 @@ def run_model_job(
         model_reports.LABELLED_DAYS.name: labelled.orderBy(*features.DAY_KEY),
     }
 
-    def classify(folder: OutputWriter) -> tuple[list[str], Confusion]:
+    def classify() -> tuple[list[str], Confusion]:
         forest = Forest.fit(TrainingSet.prepare(train), forest_settings)
-        save = partial(forest.save, spark, folder.path(model_reports.CLASSIFIER_MODEL))
+        save = partial(forest.save, spark, folder.target(model_reports.CLASSIFIER_MODEL))
         predict = partial(_write_predictions, forest, split, folder)
         _, confusion = concurrently(spark, [save, predict])
         return forest.buckets, confusion
 
-    with OutputFolder(spark, output).rewriting() as folder:
-        (buckets, confusion), clustering, sizes, _ = concurrently(
-            spark,
-            [
-                partial(classify, folder),
-                partial(_cluster, labelled, folder, kmeans_settings),
-                labels.split_summary(split).first,
-                partial(folder.write_csvs, day_reports),
-            ],
-        )
-        summary = {
-            **sizes.asDict(),
-            "accuracy": confusion.accuracy(),
-            "balanced_accuracy": confusion.balanced_accuracy(),
-            "confusion_labels": buckets,
-            "confusion_matrix": confusion.matrix(buckets),
-            "best_k": clustering.best_k,
-            "silhouette_scores": clustering.silhouette_scores,
-        }
-        details = {
-            "split_date": sizes.split_date.isoformat(),
-            "class_report": [line._asdict() for line in confusion.report()],
-        }
-        folder.write_json(model_reports.METRICS, summary | details)
+    (buckets, confusion), clustering, sizes, _ = concurrently(
+        spark,
+        [
+            classify,
+            partial(_cluster, labelled, folder, kmeans_settings),
+            labels.split_summary(split).first,
+            partial(folder.write_csvs, day_reports),
+        ],
+    )
+    summary = {
+        **sizes.asDict(),
+        "accuracy": confusion.accuracy(),
+        "balanced_accuracy": confusion.balanced_accuracy(),
+        "confusion_labels": buckets,
+        "confusion_matrix": confusion.matrix(buckets),
+        "best_k": clustering.best_k,
+        "silhouette_scores": clustering.silhouette_scores,
+    }
+    details = {
+        "split_date": sizes.split_date.isoformat(),
+        "silhouette_tolerance": clustering.silhouette_tolerance,
+        "silhouettes_estimated": clustering.silhouettes_estimated,
+        "class_report": [line._asdict() for line in confusion.report()],
+    }
+    folder.write_json(model_reports.METRICS, summary | details)
     return small_table(spark, [summary], model_reports.METRICS_SCHEMA)
 
 
+@frees_scratch
 def run_classifier(
     spark: SparkSession,
     handoff: str,
@@ -90,10 +105,11 @@ def run_classifier(
         report = model_reports.TEST_PREDICTIONS.name
         steps = [lambda: folder.write_csv(report, forest.predict_test_days(test))]
         if save_model:
-            steps.append(lambda: forest.save(spark, folder.path(model_reports.CLASSIFIER_MODEL)))
+            steps.append(lambda: forest.save(spark, folder.target(model_reports.CLASSIFIER_MODEL)))
         return concurrently(spark, steps)[0]
 
 
+@frees_scratch
 def run_clustering(
     spark: SparkSession, handoff: str, output: str, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
@@ -108,7 +124,7 @@ def _write_predictions(forest: Forest, split: DataFrame, folder: OutputWriter) -
     is_latest = F.lead("trade_date").over(features.account_timeline()).isNull()
     wanted = split.withColumn("is_latest", is_latest).where("is_latest OR NOT is_train")
     keep = [*classifier.FORECAST_INPUTS, labels.LABEL, labels.TARGET, "is_train", "is_latest"]
-    scored = forest.score(materialize(wanted), keep)
+    scored = materialize(forest.score(wanted, keep))
     test = scored.where("NOT is_train").select(*classifier.TEST_PREDICTION_COLUMNS)
     latest = newest_first(classifier.as_forecast(scored.where("is_latest")))
     folder.write_csvs(
@@ -120,7 +136,7 @@ def _write_predictions(forest: Forest, split: DataFrame, folder: OutputWriter) -
 def _cluster(labelled: DataFrame, folder: OutputWriter, settings: KMeansSettings) -> Clustering:
     profiles = materialize(features.account_profiles(labelled))
     clustering = Clustering.fit(profiles, settings)
-    clustering.save(folder.spark, folder.path(model_reports.CLUSTERING_MODEL))
+    clustering.save(folder.spark, folder.target(model_reports.CLUSTERING_MODEL))
     accounts = clustering.assign(profiles).drop("distance")
     folder.write_csvs(
         {

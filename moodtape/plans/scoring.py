@@ -9,8 +9,10 @@ from moodtape.operators.cleaning import clean_fills
 from moodtape.operators.enrichment import complete_fills
 from moodtape.sources.inputs import read_fills, read_handoff, read_sentiment
 from moodtape.sources.outputs import OutputFolder
+from moodtape.storage.workspace import frees_scratch
 
 
+@frees_scratch
 def run_forecast(spark: SparkSession, model: str, handoff: str, output: str) -> DataFrame:
     """Forecast every account's coming day from its last one. Writes and returns ``forecasts``.
 
@@ -22,6 +24,7 @@ def run_forecast(spark: SparkSession, model: str, handoff: str, output: str) ->
         return folder.write_csv("forecasts", forest.forecast(days))
 
 
+@frees_scratch
 def run_archetype_assignment(
     spark: SparkSession, model: str, fills: str, sentiment: str, output: str
 ) -> DataFrame:

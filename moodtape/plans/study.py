@@ -1,22 +1,28 @@
 """The sentiment study: does trading performance differ between fear days and greed days?"""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtape import schemas
+from moodtape.functions.values import is_whole
 from moodtape.operators import quality, reports, segments
-from moodtape.operators.enrichment import complete_fills
-from moodtape.operators.exports import LINE_KEY, ParsedExport
+from moodtape.operators.enrichment import complete_fills, trading_day
+from moodtape.operators.exports import LINE_KEY, ParsedExport, loaded_rows, rejected_lines
 from moodtape.session import concurrently
 from moodtape.sources.inputs import read_fills, read_lines, read_sentiment
 from moodtape.sources.outputs import OutputFolder
-from moodtape.storage.workspace import materialize
+from moodtape.storage.workspace import frees_scratch, materialize
 
 PERFORMANCE_REPORT = "performance_by_sentiment"
 ENRICHED_FILLS = "enriched_fills"
 
+_PERFORMANCE_INPUTS = ("trade_ts", "side", "size_usd", "start_position", "closed_pnl")
 
+
+@frees_scratch
 def run_study(spark: SparkSession, fills: str, sentiment: str, output: str) -> DataFrame:
     """Check both input tables and write every report of the study as CSV.
 
@@ -34,6 +40,7 @@ def run_study(spark: SparkSession, fills: str, sentiment: str, output: str) -> D
     return written[PERFORMANCE_REPORT]
 
 
+@frees_scratch
 def run_study_from_files(
     spark: SparkSession, fill_files: str, sentiment_files: str, output: str
 ) -> DataFrame:
@@ -41,12 +48,14 @@ def run_study_from_files(
 
     Lines that cannot be read go to ``rejected_lines``. A rerun replaces both outputs.
     """
-    fills = ParsedExport(read_lines(spark, fill_files), schemas.FILL_EXPORT)
-    index = ParsedExport(read_lines(spark, sentiment_files), schemas.SENTIMENT_EXPORT)
-    readings = materialize(index.rows().drop(*LINE_KEY))
-    complete = complete_fills(fills.rows().drop(*LINE_KEY), readings)
+    exports = [
+        (fill_files, schemas.FILL_EXPORT, _PERFORMANCE_INPUTS),
+        (sentiment_files, schemas.SENTIMENT_EXPORT, ("index_date", "classification")),
+    ]
+    fills, index = concurrently(spark, [partial(_screened, spark, *export) for export in exports])
+    complete = complete_fills(*(loaded_rows(side).drop(*LINE_KEY) for side in (fills, index)))
     performance = reports.performance_by_sentiment(complete)
-    rejected = fills.rejected_lines().unionByName(index.rejected_lines())
+    rejected = rejected_lines(fills).unionByName(rejected_lines(index))
     with OutputFolder(spark, output).rewriting() as folder:
         writes = [
             partial(folder.write_csv, PERFORMANCE_REPORT, performance),
@@ -55,6 +64,7 @@ def run_study_from_files(
         return concurrently(spark, writes)[0]
 
 
+@frees_scratch
 def run_enrichment(spark: SparkSession, fills: str, sentiment: str, output: str) -> DataFrame:
     """Write the hand-off for the model job as CSV, and return it.
 
@@ -66,11 +76,21 @@ def run_enrichment(spark: SparkSession, fills: str, sentiment: str, output: str)
         return folder.write_csv(ENRICHED_FILLS, segments.attach_segments(complete))
 
 
+def _screened(
+    spark: SparkSession, location: str, declared: Sequence[schemas.Field], needed: Sequence[str]
+) -> DataFrame:
+    """Parse an export once, and store its rejected lines and the needed part of its whole rows."""
+    outcomes = ParsedExport(read_lines(spark, location), declared).outcomes()
+    relevant = outcomes.where((F.col("status") == "rejected") | is_whole(loaded_rows(outcomes)))
+    return materialize(relevant.drop(*(f.name for f in declared if f.name not in needed)))
+
+
 def _input_checks(fills: DataFrame, sentiment: DataFrame) -> dict[str, DataFrame]:
+    fill_days = materialize(quality.day_tallies(fills, trading_day()))
     return {
-        "profile_inputs": quality.profile_inputs(fills, sentiment),
+        "profile_inputs": quality.profile_inputs(fills, sentiment, fill_days),
         "duplicate_counts": quality.duplicate_counts(fills, sentiment),
-        "date_coverage": quality.date_coverage(fills, sentiment),
+        "date_coverage": quality.date_coverage(fills, sentiment, fill_days),
     }
 
 

@@ -11,6 +11,7 @@ from moodtape.plans.study import ENRICHED_FILLS
 from moodtape.sources.inputs import read_fills, read_handoff, read_sentiment
 from moodtape.sources.outputs import OutputFolder
 from moodtape.storage import files
+from moodtape.storage.workspace import frees_scratch
 
 TRAINING_SET = "training_set"
 
@@ -18,6 +19,7 @@ TRAINING_SET = "training_set"
 _ENRICHED_FROM = f"{ENRICHED_FILLS}/_inputs.json"
 
 
+@frees_scratch
 def run_training_set(spark: SparkSession, fills: str, sentiment: str, output: str) -> DataFrame:
     """Go from raw fills and the index to a labelled, split table of account-days, and return it.
 
@@ -40,9 +42,9 @@ def run_training_set(spark: SparkSession, fills: str, sentiment: str, output: st
         return folder.write_table(TRAINING_SET, labels.time_split(labelled).drop("split_date"))
 
 
+@frees_scratch
 def run_bucket_export(spark: SparkSession, handoff: str, output: str) -> DataFrame:
     """Write every account-day with its profit bucket as CSV, by account and date, and return it."""
     bucketed = labels.bucketed_days(read_handoff(spark, handoff))
     with OutputFolder(spark, output).rewriting() as folder:
-        folder.write_csv(ALL_DAYS.name, bucketed.orderBy(*DAY_KEY))
-    return bucketed
+        return folder.write_csv(ALL_DAYS.name, bucketed.orderBy(*DAY_KEY))

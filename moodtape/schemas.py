@@ -86,6 +86,9 @@ HANDOFF = {
     "freq_group": "string",
     "consistency_group": "string",
 }
+
+# All columns of a hand-off from another desk, which writes most numbers as text.
+WHOLE_HANDOFF = FILLS | {"date_only": "string"} | SENTIMENT | HANDOFF
 LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
 

@@ -4,16 +4,24 @@ Columns are found by name: either this package's, or the CSV header of the expor
 headers the first counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.errors import UnusableInputError
 from moodtape.functions.parsing import parse_as
-from moodtape.operators.exports import rows_by_header
+from moodtape.operators.exports import loaded_rows, rows_by_header
 from moodtape.operators.joins import join_lookup
+from moodtape.operators.records import join_quoted_lines
+from moodtape.sources.outputs import read_own_csv
 from moodtape.storage.workspace import materialize
 
+_OWN_NAMES = {f.header: f.name for f in (*schemas.FILL_EXPORT, *schemas.SENTIMENT_EXPORT)}
+# Every header that a job reads. A file may have any number of others.
+_KNOWN_HEADERS = list(dict.fromkeys([*_OWN_NAMES, *_OWN_NAMES.values(), *schemas.WHOLE_HANDOFF]))
+
 
 def read_fills(spark: SparkSession, location: str) -> DataFrame:
     """Fills in their stored form, from a Parquet table, an ingested table or CSV exports."""
@@ -31,13 +39,31 @@ def read_fill_updates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_handoff(spark: SparkSession, location: str) -> DataFrame:
-    """The model job's input, from Parquet or CSV, with whichever columns it has."""
-    return _read_named(spark, location)
+    """The model job's input, from Parquet or CSV, with whichever of its columns it has.
+
+    A CSV that the enrichment job wrote reads back exactly. In any other, quoted fields may span
+    lines, and empty fields and the marks for a missing value are null.
+    """
+    return _read_named(spark, location, multiline=True)
+
 
+def read_declared_handoff(spark: SparkSession, location: str) -> DataFrame:
+    """``read_handoff`` with all declared columns in their types; null where one is absent."""
+    named = _with_time_as_stored(read_handoff(spark, location))
+    absent = {name: F.lit(None) for name in schemas.WHOLE_HANDOFF if name not in named.columns}
+    table = _as_declared(named.withColumns(absent), schemas.WHOLE_HANDOFF, location)
+    return table.withColumn("trade_id", parse_as(F.col("trade_id").cast("string"), "bigint"))
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """CSV files as text columns named by their headers; repeats become ``x``, ``x_1``, ``x_2``."""
-    return rows_by_header(read_lines(spark, location))
+
+def read_csv(
+    spark: SparkSession, location: str, columns: Sequence[str], multiline: bool = False
+) -> DataFrame:
+    """Those of ``columns`` that some file has, as text. Repeated headers are ``x``, ``x_1``, ...
+
+    With ``multiline``, a line break within quotes belongs to its field.
+    """
+    lines = read_lines(spark, location)
+    return rows_by_header(join_quoted_lines(lines) if multiline else lines, columns)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -68,21 +94,27 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _read_stored_form(spark: SparkSession, location: str, columns: dict[str, str]) -> DataFrame:
-    named = _read_named(spark, location)
-    if "timestamp_ist" not in named.columns:
-        named = named.withColumnRenamed("trade_ts", "timestamp_ist")
-    table = _as_declared(named, columns, location)
+    table = _as_declared(_with_time_as_stored(_read_named(spark, location)), columns, location)
     # Jobs read these tables several times, and text should only be parsed once.
     return table if _is_parquet(spark, location) else materialize(table)
 
 
-def _read_named(spark: SparkSession, location: str) -> DataFrame:
-    is_parquet = _is_parquet(spark, location)
-    table = spark.read.parquet(location) if is_parquet else read_csv(spark, location)
-    own_name = {f.header: f.name for f in (*schemas.FILL_EXPORT, *schemas.SENTIMENT_EXPORT)}
+def _with_time_as_stored(named: DataFrame) -> DataFrame:
+    if "timestamp_ist" in named.columns:
+        return named
+    return named.withColumnRenamed("trade_ts", "timestamp_ist")
+
+
+def _read_named(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
+    if _is_parquet(spark, location):
+        table = spark.read.parquet(location)
+    elif (table := read_own_csv(spark, location)) is None:
+        table = read_csv(spark, location, _KNOWN_HEADERS, multiline)
+    if {"line_no", "status"} <= set(table.columns):
+        table = loaded_rows(table)
     names: list[str] = []
     for position, header in enumerate(table.columns):
-        name = own_name.get(header, header)
+        name = _OWN_NAMES.get(header, header)
         # Spark resolves names without regard to case, so a stray FEE must not shadow fee.
         is_usable = name.islower() and name not in names
         names.append(name if is_usable else f"extra_{position}")

@@ -1,7 +1,8 @@
 """A job's output folder: named reports that read back exactly as they were written."""
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping
+import threading
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -14,6 +15,7 @@ from moodtape.session import concurrently
 from moodtape.storage import files
 
 _STATUS_FILE = "_status.json"
+_SCHEMA_FILE = "_schema.json"
 
 _CSV_DIALECT = {
     "header": True,
@@ -49,16 +51,21 @@ class OutputFolder:
     def rewriting(self) -> Iterator["OutputWriter"]:
         """Write outputs, with the folder marked as unfinished until the block succeeds.
 
-        A job that stops halfway leaves old and new reports side by side. The mark keeps readers
-        from mixing them until a rerun has replaced them all. It also remembers what the folder held
-        before the first run, which is never replaced.
+        A job that stops halfway leaves old and new reports side by side, and so do different jobs
+        that share a folder. So every output is stamped with the number of the run that wrote it,
+        once that run has finished. The status also remembers what the folder held before the first
+        run, which is never replaced.
         """
-        present = files.child_names(self.spark, self.location)
-        foreign = sorted(set(present).intersection(self._status().get("foreign", present)))
-        status_file = self.path(_STATUS_FILE)
-        files.write_json(self.spark, status_file, {"finished": False, "foreign": foreign})
-        yield OutputWriter(self.spark, self.location, foreign)
-        files.write_json(self.spark, status_file, {"finished": True, "foreign": foreign})
+        last, present = self._status(), files.child_names(self.spark, self.location)
+        status = {
+            "finished": False,
+            "foreign": sorted(set(present).intersection(last.get("foreign", present))),
+            "run": last.get("run", 0) + 1,
+            "written_in": last.get("written_in", {}),
+        }
+        writer = OutputWriter(self.spark, self.location, status)
+        yield writer
+        writer.finish()
 
     def is_unfinished(self) -> bool:
         """Whether a job is writing here, or stopped while it was."""
@@ -69,13 +76,20 @@ class OutputFolder:
         marker = name if name.endswith(".json") else f"{name}/_SUCCESS"
         return files.exists(self.spark, self.path(marker))
 
-    def require(self, names: Iterable[str], written_by: str) -> None:
-        """Raise one error that names every missing output, or says that the last run stopped."""
+    def require(self, names: Sequence[str], written_by: str) -> None:
+        """Raise an error unless one finished run wrote all these outputs. It names the culprits."""
         missing = [self.path(name) for name in names if not self.has(name)]
         if missing:
             raise MissingOutputError(f"Run {written_by} first. Missing: {', '.join(missing)}")
         if self.is_unfinished():
             raise MissingOutputError(f"Run {written_by} again: {self.location} is unfinished.")
+        stamps = self._status().get("written_in", dict.fromkeys(names, 0))
+        newest = max(stamps.get(name) or 0 for name in names)
+        if stale := [name for name in names if stamps.get(name) != newest]:
+            raise MissingOutputError(
+                f"Run {written_by} again. In {self.location}, these are left from an earlier or "
+                f"a stopped run: {', '.join(stale)}"
+            )
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """A written report. Reading fails if its header or a value does not fit ``schema``."""
@@ -101,20 +115,38 @@ class OutputFolder:
 class OutputWriter(OutputFolder):
     """An output folder during a run. Each write replaces that output of an earlier run."""
 
-    def __init__(self, spark: SparkSession, location: str, foreign: Collection[str]):
+    def __init__(self, spark: SparkSession, location: str, status: dict[str, Any]):
         super().__init__(spark, location)
-        self._foreign = foreign
+        self._own_status = status
+        self._written: set[str] = set()
+        self._lock = threading.Lock()
+        self._record(stamp=None)
+
+    def finish(self) -> None:
+        """Stamp all that this run wrote, and mark the folder as finished."""
+        self._own_status["finished"] = True
+        self._record(stamp=self._own_status["run"])
 
     def target(self, name: str) -> str:
-        """The path to write an output to, unless it holds something that no job here wrote."""
+        """The path to write an output to, unless it holds something that no job here wrote.
+
+        The output loses its stamp from here on, until the run finishes.
+        """
         entry = name.partition("/")[0]
-        if entry in self._foreign:
+        if entry in self._own_status["foreign"]:
             raise MoodtapeError(f"{self.path(entry)} was not written by this job: move it away.")
+        with self._lock:
+            self._written.add(name)
+            self._record(stamp=None)
         return self.path(name)
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a report as CSV files that each have a header. Returns the written rows."""
+        """Write a report as CSV files that each have a header, with its types beside them.
+
+        Returns the written rows.
+        """
         df.write.mode("overwrite").options(**_CSV_DIALECT).csv(self.target(name))
+        files.write_json(self.spark, self.path(f"{name}/{_SCHEMA_FILE}"), df.schema.jsonValue())
         return self.read_csv(name, df.schema)
 
     def write_csvs(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -131,3 +163,15 @@ class OutputWriter(OutputFolder):
     def write_json(self, name: str, document: Any) -> None:
         """Write a small JSON document."""
         files.write_json(self.spark, self.target(name), document)
+
+    def _record(self, stamp: int | None) -> None:
+        self._own_status["written_in"] |= dict.fromkeys(self._written, stamp)
+        files.write_json(self.spark, self.path(_STATUS_FILE), self._own_status)
+
+
+def read_own_csv(spark: SparkSession, location: str) -> DataFrame | None:
+    """The exact, typed rows of a folder that ``write_csv`` wrote; None for any other location."""
+    report = OutputFolder(spark, location)
+    if not report.has(_SCHEMA_FILE):
+        return None
+    return report.read_csv("", StructType.fromJson(report.read_json(_SCHEMA_FILE)))

@@ -19,6 +19,7 @@ from tests.helpers import (
     fill,
     frame,
     handoff_row,
+    reading,
     run_sql,
     stop_on_call,
     table_of,
@@ -121,7 +122,7 @@ def test_preprocessing_is_fitted_on_the_given_rows_only(spark):
     train = [(x, 0.1, None, tag) for x, tag in zip([1, 2, 3, 10, None], ["b", "a", "b", "a", None])]
     fitted = Preprocessor.fit(table_of(spark, schema, train), ["x", "constant", "empty"], ["tag"])
     assert_same_rows(
-        fitted.statistics(spark),
+        fitted.statistics(),
         [
             ("x", 1, 2.5, 3.7, 10.36**0.5, None, None),
             ("constant", 0, 0.1, 0.1, 1.0, None, None),
@@ -130,15 +131,22 @@ def test_preprocessing_is_fitted_on_the_given_rows_only(spark):
         ],
     )
     later = table_of(spark, schema, [(3.7, 0.1, None, "unseen"), (None, 1.1, 7, None)])
-    vectors = [vector for (vector,) in later.select(fitted.features()).collect()]
+    vectors = [list(row.features) for row in fitted.with_features(later).collect()]
     assert vectors[0] == pytest.approx([0, 0, 0, 0, 0])
     assert vectors[1] == pytest.approx([-1.2 / 10.36**0.5, 1, 7, 1, 0])
 
 
-def test_identifiers_are_refused_as_categories(spark):
-    rows = spark.range(20_000).select("id", F.col("id").cast("string").alias("tag"))
-    with pytest.raises(UnusableInputError, match="categories"):
-        Preprocessor.fit(rows, ["id"], ["tag"])
+def test_any_number_of_categories_is_encoded_sparsely(spark, either_method):
+    rows = spark.range(20_000).select(
+        "id", F.format_string("%05d", "id").alias("tag"), F.expr("string(id % 2) AS parity")
+    )
+    fitted = Preprocessor.fit(rows, ["id"], ["tag", "parity"])
+    assert [encoding.n_categories for encoding in fitted.categories] == [20_000, 2]
+    for row in fitted.with_features(rows).collect():
+        assert row.features.size == 20_003
+        assert list(row.features.indices) == [0, 1 + row.id, 20_001 + row.id % 2]
+    indicators = fitted.with_indicators(rows.where("id = 12345")).first().indicators
+    assert [at for at, is_set in enumerate(indicators) if is_set] == [12_345, 20_001]
 
 
 def test_the_bucket_export_is_in_order(spark, sample_dir, tmp_path):
@@ -149,14 +157,29 @@ def test_the_bucket_export_is_in_order(spark, sample_dir, tmp_path):
     assert len(keys) == len(run_sql(sample_dir, model_inputs_sql.DAILY_FEATURES)[1])
 
 
-def test_the_enriched_csv_is_a_valid_handoff(spark, sample_dir, tmp_path):
-    study.run_enrichment(spark, *datasets.paths(sample_dir, "fills", "sentiment"), str(tmp_path))
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_enriched_csv_is_a_valid_handoff(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    study.run_enrichment(spark, *datasets.paths(data_dir, "fills", "sentiment"), str(tmp_path))
     handoff = read_handoff(spark, str(tmp_path / study.ENRICHED_FILLS))
     split = labels.time_split(labels.labelled_days(labels.bucketed_days(handoff)))
-    _, expected = run_sql(sample_dir, model_inputs_sql.TRAINING_SET)
+    _, expected = run_sql(data_dir, model_inputs_sql.TRAINING_SET)
     assert_same_rows(split.drop("split_date"), expected)
 
 
+def test_texts_that_look_missing_survive_the_handoff(spark, tmp_path):
+    texts = [("NA", "BTC"), ("", "None"), ("A", "two\nlines"), ("null", 'a "b", c\r\n')]
+    fills = [fill(account=account, coin=coin) for account, coin in texts]
+    study.run_enrichment(
+        spark,
+        write_parquet(tmp_path / "fills.parquet", fills, schemas.FILLS),
+        write_parquet(tmp_path / "index.parquet", [reading("2024-03-01")], schemas.SENTIMENT),
+        str(tmp_path / "out"),
+    )
+    handoff = read_handoff(spark, str(tmp_path / "out" / study.ENRICHED_FILLS))
+    assert_same_rows(clean_fills(handoff).select("account", "coin"), texts)
+
+
 def stop_between_stages(spark, inputs, output, monkeypatch):
     stop_on_call(monkeypatch, labels, "bucketed_days")
     with pytest.raises(SimulatedStop):

@@ -1,6 +1,7 @@
 """The model job's outputs, and the dashboard that is built from them."""
 
 import json
+import shutil
 
 import pytest
 
@@ -10,12 +11,21 @@ from moodtape.ml.classifier import PROBABILITIES, Forest, ForestSettings
 from moodtape.ml.clustering import Clustering
 from moodtape.operators import views
 from moodtape.operators.features import DAY_KEY, PROFILE_FEATURES
-from moodtape.plans import model_reports
+from moodtape.plans import model_reports, modelling
 from moodtape.plans.dashboard import load_reports, run_dashboard_refresh
+from moodtape.plans.end_to_end import run_end_to_end
 from moodtape.plans.modelling import run_model_job
+from moodtape.plans.scoring import run_forecast
 from moodtape.queries import datasets, model_inputs_sql
 from moodtape.sources.outputs import OutputFolder
-from tests.helpers import assert_same_rows, handoff_row, run_sql, write_parquet
+from tests.helpers import (
+    SimulatedStop,
+    assert_same_rows,
+    handoff_row,
+    run_sql,
+    stop_on_call,
+    write_parquet,
+)
 
 SMALL_FOREST = ForestSettings(trees=10, max_depth=4)
 
@@ -47,6 +57,7 @@ def test_the_metrics_agree_with_the_reports(folder, reports):
     n_right = predictions.where("profitability_bucket = predicted_bucket").count()
     assert metrics["test_rows"] == predictions.count() == sum(map(sum, metrics["confusion_matrix"]))
     assert metrics["accuracy"] == pytest.approx(n_right / metrics["test_rows"])
+    assert (metrics["silhouette_tolerance"], metrics["silhouettes_estimated"]) == (0.01, False)
     assert metrics["best_k"] == reports["profiles"].count()
     assert [line["label"] for line in metrics["class_report"]][:3] == metrics["confusion_labels"]
     n_days = reports["archetypes"].groupBy().sum("active_days").first()[0]
@@ -113,3 +124,42 @@ def test_too_little_data_fails_clearly(spark, tmp_path, n_accounts, n_days, comp
     handoff = write_parquet(tmp_path / "handoff.parquet", rows, schemas.HANDOFF)
     with pytest.raises(UnusableInputError, match=complaint):
         run_model_job(spark, handoff, str(tmp_path / "reports"), SMALL_FOREST)
+
+
+def test_reports_of_different_runs_are_never_loaded_together(
+    spark, folder, awkward_dir, tmp_path, monkeypatch
+):
+    output = str(shutil.copytree(folder.location, tmp_path / "reports"))
+    handoff, model = datasets.path(awkward_dir, "handoff"), folder.path("classifier")
+    run_forecast(spark, model, handoff, output)
+    assert load_reports(spark, output)
+
+    stop_on_call(monkeypatch, Forest, "fit")
+    stop_on_call(monkeypatch, Clustering, "fit")
+    with pytest.raises(SimulatedStop):
+        run_model_job(spark, handoff, output, SMALL_FOREST)
+    later_jobs = [
+        lambda: run_forecast(spark, model, handoff, output),
+        lambda: modelling.run_classifier(spark, handoff, output, SMALL_FOREST),
+        lambda: modelling.run_clustering(spark, handoff, output),
+    ]
+    stale = [
+        "labelled_days",
+        "labelled_days, latest_predictions, account_archetypes, cluster_profiles, metrics.json",
+        "labelled_days, test_predictions, latest_predictions, metrics.json",
+    ]
+    for job, names in zip(later_jobs, stale):
+        job()
+        with pytest.raises(MissingOutputError, match=f"stopped run: {names}$"):
+            load_reports(spark, output)
+
+
+def test_the_whole_project_loses_no_odd_row_on_the_way(spark, awkward_dir, tmp_path):
+    inputs = datasets.paths(awkward_dir, "fills", "sentiment")
+    accounts = run_end_to_end(spark, *inputs, str(tmp_path), SMALL_FOREST)
+    columns, rows = run_sql(awkward_dir, model_inputs_sql.TRAINING_SET)
+    written = load_reports(spark, str(tmp_path))
+    assert_same_rows(written["daily"].select(columns[:-1]), [row[:-1] for row in rows])
+    shared = [name for name in accounts.columns if name in written["latest"].columns]
+    assert_same_rows(accounts.select(shared), written["latest"].select(shared))
+    assert accounts.count() == len({row[0] for row in rows})

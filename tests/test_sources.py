@@ -13,8 +13,12 @@ from pyspark.errors import PySparkException
 from moodtape import schemas
 from moodtape.errors import MissingOutputError, MoodtapeError, UnusableInputError
 from moodtape.operators.cleaning import clean_fills
-from moodtape.operators.exports import ParsedExport
-from moodtape.plans.ingestion import run_fill_ingestion
+from moodtape.operators.exports import ParsedExport, rejected_lines
+from moodtape.plans.ingestion import (
+    run_fill_ingestion,
+    run_handoff_ingestion,
+    run_sentiment_ingestion,
+)
 from moodtape.session import concurrently
 from moodtape.sources.inputs import read_csv, read_fills, read_handoff, read_lines, read_sentiment
 from moodtape.sources.outputs import OutputFolder
@@ -51,16 +55,77 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, either_
 def test_repeated_headers_get_distinct_names(spark, tmp_path):
     (tmp_path / "one.csv").write_text('a,b,a,a,"x.y"\n1,2,3,4,5\n')
     (tmp_path / "two.csv").write_text("a,a\n6,NA\n")
-    table = read_csv(spark, str(tmp_path))
+    table = read_csv(spark, str(tmp_path), ["a", "a_1", "a_2", "a_3", "b", "x.y"])
     assert sorted(table.columns) == ["a", "a_1", "a_2", "b", "x.y"]
     expected = [("1", "2", "3", "4"), ("6", None, None, None)]
     assert_same_rows(table.select("a", "b", "a_1", "a_2"), expected)
 
 
-def test_a_damaged_line_is_named(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text('a,b\n1,2\n3,"4\n')
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_damaged_line_is_named(spark, tmp_path, multiline):
+    (tmp_path / "cut.csv").write_text('a,b\n1,2\n3,"4\n5,6\n')
     with pytest.raises(PySparkException, match=r"cut\.csv, line 3: broken quoting"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), ["a"], multiline).collect()
+
+
+def test_quoted_fields_span_lines_blocks_and_stretches(spark, tmp_path, either_method):
+    texts = ["plain", "two\nlines", 'a "b",\r\n\n"', "\n" * 70, "ends\n", '"'] * 20
+    for name, ending in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        with (tmp_path / name).open("w", newline="") as file:
+            records = [("n", "note\nto self", "text"), *((n, t, t) for n, t in enumerate(texts))]
+            csv.writer(file, lineterminator=ending).writerows(records)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = read_csv(spark, str(tmp_path), ["n", "text"], multiline=True)
+    assert_same_rows(table, [(str(n), text) for n, text in enumerate(texts)] * 2)
+
+
+def test_a_file_may_have_any_number_of_headers(spark, tmp_path):
+    extra = "".join(f"extra {number}," for number in range(2_001))
+    (tmp_path / "wide.csv").write_text(f"{extra}Account,date\n{extra}A,2024-03-01\n")
+    assert read_handoff(spark, str(tmp_path)).collect() == [("A", "2024-03-01")]
+
+
+def test_a_foreign_handoff_is_loaded_by_name_and_typed(spark, tmp_path):
+    (tmp_path / "desk.csv").write_text(
+        "fee,trade_id,coin,crossed,start_position,fee\n"
+        '" 1e3",7,"two\nlines",TRUE,inf,ignored\n"NA",x,,no,-1,\n'
+    )
+    table = run_handoff_ingestion(spark, str(tmp_path / "desk.csv"), str(tmp_path / "out"))
+    assert table.dtypes == list(schemas.WHOLE_HANDOFF.items())
+    assert_same_rows(
+        table.select("fee", "trade_id", "coin", "crossed", "start_position", "account"),
+        [(" 1e3", 7, "two\nlines", True, None, None), (None, None, None, None, -1.0, None)],
+    )
+
+
+FIRST_DOWNLOAD = ["date,value", "2024-03-01,10", "2024-03-02,20"]
+
+
+def land_and_load(spark, folder, lines):
+    (folder / "index.csv").write_text("\n".join(lines))
+    table = run_sentiment_ingestion(spark, str(folder / "index.csv"), str(folder / "out"))
+    return sorted((row.index_date.day, row.index_value) for row in table.collect())
+
+
+def test_a_file_that_has_grown_adds_its_new_lines_once(spark, tmp_path):
+    longer = [*FIRST_DOWNLOAD, "2024-03-03,30"]
+    for lines in (FIRST_DOWNLOAD, FIRST_DOWNLOAD, longer, longer):
+        assert land_and_load(spark, tmp_path, lines) == [(n, 10 * n) for n in range(1, len(lines))]
+
+
+@pytest.mark.parametrize(
+    "replacement",
+    [
+        pytest.param(FIRST_DOWNLOAD[:2], id="shorter"),
+        pytest.param([*FIRST_DOWNLOAD[:2], "2024-03-02,21"], id="revised"),
+        pytest.param(["date,value", "2024-03-03,30", *FIRST_DOWNLOAD[1:]], id="newest first"),
+    ],
+)
+def test_a_changed_file_is_refused_and_changes_nothing(spark, tmp_path, replacement):
+    loaded = land_and_load(spark, tmp_path, FIRST_DOWNLOAD)
+    with pytest.raises(UnusableInputError, match=r"have changed.*index\.csv"):
+        land_and_load(spark, tmp_path, replacement)
+    assert land_and_load(spark, tmp_path, FIRST_DOWNLOAD) == loaded
 
 
 def test_a_handoff_is_read_by_its_export_headers(spark, tmp_path):
@@ -100,7 +165,7 @@ def test_rejected_lines_carry_their_reason(spark):
     export = ParsedExport(frame(spark, lines, schemas.LINES), schemas.SENTIMENT_EXPORT)
     assert export.rows().collect() == [("good", 2, None, None, None, dt.date(2024, 3, 1))]
     assert_same_rows(
-        export.rejected_lines(),
+        rejected_lines(export.outcomes()),
         [
             ("good", 4, '"cut', "broken quoting"),
             ("good", 5, "1,2,3", "more fields than the header"),
@@ -160,7 +225,18 @@ def test_a_scope_removes_its_own_scratch_only(spark):
     assert earlier.exists() and not any(path.exists() for path in inside)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_job_frees_its_scratch(spark, tmp_path):
+    shared = Path(workspace.shared_folder(spark))
+    before = set(shared.glob("moodtape-scratch-*/*"))
+    assert land_and_load(spark, tmp_path, FIRST_DOWNLOAD)
+    assert set(shared.glob("moodtape-scratch-*/*")) == before
+
+
+def test_a_cluster_falls_back_on_its_warehouse_only_if_that_is_shared():
+    def session(warehouse):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=str, setCheckpointDir=str)
+        return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+
+    assert workspace.shared_folder(session("hdfs:///tables")).startswith("hdfs:///tables/")
     with pytest.raises(MoodtapeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(session("file:/home/spark-warehouse"))

@@ -32,6 +32,23 @@ def performance_by_sentiment(complete: DataFrame) -> DataFrame:
     )
 
 
+def sides_by_sentiment(complete: DataFrame) -> DataFrame:
+    """Fills per sentiment class and spelling of the side, with 0 for pairs that never occur.
+
+    Only the list of classes is gathered in one place, and the index bounds its length.
+    """
+    counts = materialize(complete.groupBy("classification", "side").agg(*measures("n_trades")))
+    classes = counts.agg(F.collect_set("classification")).scalar()
+    per_class = F.map_from_entries(F.collect_list(F.struct("classification", "n_trades")))
+    return (
+        counts.groupBy("side")
+        .agg(per_class.alias("per_class"))
+        .withColumn("classes", classes)
+        .withColumn("classification", F.explode("classes"))
+        .selectExpr("classification", "side", "coalesce(per_class[classification], 0) AS n_trades")
+    )
+
+
 def daily_pnl(complete: DataFrame) -> DataFrame:
     """Realized profit or loss, before fees, per account and active day."""
     per_day = complete.groupBy("account", "date_only").agg(*measures("total_pnl", "n_trades"))

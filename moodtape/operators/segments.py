@@ -13,6 +13,10 @@ from moodtape.operators.quantiles import Quantile, exact_quantiles, quantile_val
 from moodtape.operators.reports import account_scorecard
 from moodtape.storage.workspace import materialize
 
+# A statistic within this share of the median ties with it. Equal fills summed in another order
+# differ in their last digits, and that must not decide a label.
+TIE_TOLERANCE = 1e-12
+
 
 class Segmentation(NamedTuple):
     """An account gets ``label`` if ``holds(statistic, median)``; ties and nulls get the other."""
@@ -194,12 +198,13 @@ def segment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _labels() -> dict[str, Column]:
-    return {
-        rule.name: F.when(
-            rule.holds(F.col(rule.statistic), F.col(rule.median)), rule.label
-        ).otherwise(rule.other_label)
-        for rule in SEGMENTATIONS
-    }
+    def label(rule: Segmentation) -> Column:
+        statistic, median = F.col(rule.statistic), F.col(rule.median)
+        is_tie = F.abs(statistic - median) < TIE_TOLERANCE * F.abs(median)
+        holds = rule.holds(statistic, median) & ~is_tie
+        return F.when(holds, rule.label).otherwise(rule.other_label)
+
+    return {rule.name: label(rule) for rule in SEGMENTATIONS}
 
 
 def _running_statistics(monthly: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.ml import evaluation, experiments
-from moodtape.ml.classifier import Forest, TrainingSet
+from moodtape.ml.classifier import Forest, TrainingSet, train_and_test
 from moodtape.ml.evaluation import Confusion
 from moodtape.operators import labels, views
-from moodtape.plans import model_reports, modelling, scoring
+from moodtape.plans import end_to_end, model_reports, modelling, scoring
 from moodtape.queries import datasets
-from moodtape.storage.workspace import new_output_folder
+from moodtape.storage.workspace import materialize, new_output_folder
 
 
 def model_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,12 @@ def model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.run_model_job(spark, datasets.path(data_dir, "handoff"), output)
 
 
+def study_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From fills and the index to each account's segments, archetype and next-day prediction."""
+    inputs = datasets.paths(data_dir, "fills", "sentiment")
+    return end_to_end.run_end_to_end(spark, *inputs, new_output_folder(spark, "end-to-end"))
+
+
 def predict_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the forest on the earlier days, and predict the held-out later ones."""
     output = new_output_folder(spark, "classifier")
@@ -26,7 +32,7 @@ def predict_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted next-day bucket from each account's latest labelled day, newest first."""
     split = datasets.split_days(spark, data_dir)
-    return views.newest_first(trained_forest(split).forecast(split))
+    return views.newest_first(materialize(trained_forest(split).forecast(split)))
 
 
 def forecast_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,19 @@ def forest_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.report_table(spark, confusion.report())
 
 
+def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True against predicted buckets for the forest, over the buckets seen in training."""
+    train, test = train_and_test(datasets.split_days(spark, data_dir))
+    forest = trained_forest(train)
+    matrix = Confusion.of(forest.predict_test_days(test)).matrix(forest.buckets)
+    return evaluation.matrix_table(spark, forest.buckets, matrix)
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forest relies on each of its inputs for the held-out days."""
+    return experiments.feature_importance(datasets.split_days(spark, data_dir))
+
+
 def baseline_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores for the rule that tomorrow repeats today: the mark a model must beat."""
     confusion = _baseline_confusion(datasets.split_days(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.operators import enrichment, reports, segments
+from moodtape.operators import enrichment, positions, reports, segments, significance
 from moodtape.plans import study
 from moodtape.queries import datasets
 from moodtape.storage.workspace import materialize, new_output_folder
@@ -67,6 +67,21 @@ def fear_greed_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fear_greed_by_account(datasets.complete_fills(spark, data_dir))
 
 
+def sides_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills by sentiment class and side, showing every spelling of the side."""
+    return reports.sides_by_sentiment(datasets.complete_fills(spark, data_dir))
+
+
+def fear_greed_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether results and behaviour differ between fear and greed by more than chance."""
+    return significance.fear_greed_significance(datasets.complete_fills(spark, data_dir))
+
+
+def pnl_by_entry_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realized results by the sentiment under which each position was opened and closed."""
+    return positions.pnl_by_entry_sentiment(datasets.complete_fills(spark, data_dir))
+
+
 def account_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's peak-to-trough drawdown beside its worst single loss."""
     return reports.account_drawdowns(datasets.complete_fills(spark, data_dir))

@@ -3,10 +3,10 @@
 from moodtape.queries import intake_sql
 
 _LABELS = """
-    CASE WHEN avg_leverage > median_leverage THEN 'High Leverage' ELSE 'Low Leverage' END
-        AS leverage_group,
+    CASE WHEN avg_leverage > median_leverage + 1e-12 * abs(median_leverage)
+        THEN 'High Leverage' ELSE 'Low Leverage' END AS leverage_group,
     CASE WHEN n_trades > median_trades THEN 'Frequent' ELSE 'Infrequent' END AS freq_group,
-    CASE WHEN pnl_std < median_pnl_std THEN 'Consistent' ELSE 'Inconsistent' END
+    CASE WHEN pnl_std < median_pnl_std * (1 - 1e-12) THEN 'Consistent' ELSE 'Inconsistent' END
         AS consistency_group
 """
 
@@ -95,6 +95,68 @@ FROM (SELECT *, classification IN ('Fear', 'Extreme Fear') AS fear,
 WHERE fear OR greed GROUP BY account
 """
 
+SIDES_BY_SENTIMENT = f"""
+WITH complete AS ({COMPLETE_FILLS})
+SELECT classification, side, count(complete.trade_id) AS n_trades
+FROM (SELECT DISTINCT classification FROM complete)
+CROSS JOIN (SELECT DISTINCT side FROM complete)
+LEFT JOIN complete USING (classification, side)
+GROUP BY classification, side
+"""
+
+FEAR_GREED_SIGNIFICANCE = f"""
+WITH names AS (SELECT unnest(['pnl', 'win', 'loss', 'size', 'leverage', 'buy']) AS measure),
+observed AS MATERIALIZED (
+    SELECT measure, date_only, classification LIKE '%Fear' AS is_fear,
+           CASE measure WHEN 'pnl' THEN closed_pnl WHEN 'win' THEN CAST(win AS INT)
+               WHEN 'loss' THEN if(closed_pnl < 0, closed_pnl, NULL) WHEN 'size' THEN size_usd
+               WHEN 'leverage' THEN leverage_proxy ELSE CAST(side = 'BUY' AS INT) END AS x
+    FROM ({COMPLETE_FILLS}), names
+    WHERE classification IN ('Fear', 'Extreme Fear', 'Greed', 'Extreme Greed') AND x IS NOT NULL
+), ranked AS (
+    SELECT *, x - avg(x) OVER (PARTITION BY measure, is_fear) AS deviation,
+           rank() OVER (PARTITION BY measure ORDER BY x)
+               + (count(*) OVER (PARTITION BY measure, x) - 1) / 2 AS mid_rank
+    FROM observed
+), moods AS (
+    SELECT measure, is_fear, CAST(sum(n) AS BIGINT) AS n, sum(total) / sum(n) AS mean,
+           sum(ranks) AS ranks,
+           sum(deviation ** 2) * count(*) / nullif(count(*) - 1, 0) / sum(n) ** 2 AS variance
+    FROM (SELECT measure, is_fear, count(*) AS n, sum(x) AS total, sum(deviation) AS deviation,
+                 sum(mid_rank) AS ranks
+          FROM ranked GROUP BY measure, is_fear, date_only)
+    GROUP BY measure, is_fear
+)
+SELECT names.measure, coalesce(f.n, 0) AS fear_count, coalesce(g.n, 0) AS greed_count,
+       f.mean AS fear_mean, g.mean AS greed_mean, sqrt(f.variance + g.variance) AS std_error,
+       (f.mean - g.mean) / nullif(std_error, 0) AS t_statistic,
+       (f.ranks - f.n * (f.n + 1) / 2) / f.n / g.n AS prob_fear_higher
+FROM names
+LEFT JOIN moods f ON f.measure = names.measure AND f.is_fear
+LEFT JOIN moods g ON g.measure = names.measure AND NOT g.is_fear
+"""
+
+PNL_BY_ENTRY_SENTIMENT = f"""
+WITH complete AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM ({COMPLETE_FILLS})),
+traced AS (
+    SELECT e.classification AS entry_classification, x.classification AS exit_classification,
+           CASE sign(x.start_position) WHEN 1 THEN 'long' WHEN -1 THEN 'short' ELSE 'flat' END
+               AS stance,
+           x.closed_pnl, epoch(x.trade_ts - e.trade_ts) / 3600 AS hours_held
+    FROM (SELECT * FROM complete WHERE closed_pnl <> 0) x
+    LEFT JOIN (SELECT * FROM complete
+               WHERE start_position = 0 OR direction IN ('Long > Short', 'Short > Long')) e
+        ON e.account = x.account AND e.coin = x.coin
+        AND (e.trade_ts, e.trade_id) < (x.trade_ts, x.trade_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY x.row_no ORDER BY e.trade_ts DESC, e.trade_id DESC, e.classification) = 1
+)
+SELECT entry_classification, exit_classification, stance, count(*) AS n_exits,
+       sum(closed_pnl) AS total_pnl, avg(closed_pnl) AS mean_pnl,
+       count(*) FILTER (closed_pnl > 0) / count(*) AS win_rate, avg(hours_held) AS mean_hours_held
+FROM traced GROUP BY ALL
+"""
+
 ACCOUNT_DRAWDOWNS = f"""
 WITH balances AS (
     SELECT account, date_only, min(closed_pnl) FILTER (closed_pnl < 0) AS worst_loss,

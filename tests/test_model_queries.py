@@ -22,12 +22,15 @@ QUERIES = [
     predictions.walk_forward_backtest,
     predictions.tune_forest,
     predictions.model_run,
+    predictions.study_to_forecasts,
     predictions.predict_profitability,
     predictions.predict_with_boosting,
     predictions.predict_with_history,
     predictions.latest_predictions,
     predictions.forecast_from_saved_model,
     predictions.forest_class_report,
+    predictions.forest_confusion_matrix,
+    predictions.forest_feature_importance,
     streams.stream_forecasts,
     dashboard.dashboard_refresh,
     dashboard.prediction_distribution,
@@ -216,6 +219,11 @@ def test_the_model_run_sums_up_its_parts(result, split):
     assert (run.split_date, run.confusion_labels) == (split.split_date[0], list(BUCKETS))
     matrix = pd.crosstab(predicted[LABEL], predicted.predicted_bucket).to_numpy()
     assert run.confusion_matrix == matrix.tolist()
+    cells = result("forest_confusion_matrix").pivot(index="actual", columns="predicted")
+    assert cells.to_numpy().tolist() == run.confusion_matrix
+    importance = result("forest_feature_importance")
+    assert set(importance.balanced_accuracy) == {run.balanced_accuracy}
+    assert set(importance.test_rows) == {run.test_rows}
     assert run.accuracy == pytest.approx(matrix.trace() / matrix.sum())
     assert run.balanced_accuracy == pytest.approx(recalls(predicted).mean())
     assert [run.best_k] == list(candidates.k[candidates.is_best])
@@ -233,3 +241,11 @@ def test_the_dashboard_loads_every_report(result, split):
     assert loaded["latest"] == extent(last_days(split))
     assert loaded["archetypes"] == (split.account.nunique(), split.account.nunique(), None, None)
     assert (loaded["profiles"][0], loaded["metrics"][0]) == (len(result("cluster_profiles")), 1)
+
+
+def test_the_whole_project_ends_with_one_row_per_account(result, exact):
+    accounts, days = result("study_to_forecasts"), exact(model_inputs_sql.TRAINING_SET)
+    assert_same(accounts, last_days(days), accounts.columns[:7])
+    assert_predicts_the_likeliest(accounts, "predicted_next_day_bucket")
+    assert set(accounts.test_rows) == {(~days.is_train).sum()}
+    assert accounts.active_days.sum() == len(days) and accounts.balanced_accuracy.min() >= 0.40

@@ -42,6 +42,9 @@ SQL_OF = {
     study.daily_long_short: study_sql.DAILY_LONG_SHORT,
     study.daily_behaviour_by_sentiment: study_sql.DAILY_BEHAVIOUR_BY_SENTIMENT,
     study.fear_greed_by_account: study_sql.FEAR_GREED_BY_ACCOUNT,
+    study.sides_by_sentiment: study_sql.SIDES_BY_SENTIMENT,
+    study.fear_greed_significance: study_sql.FEAR_GREED_SIGNIFICANCE,
+    study.pnl_by_entry_sentiment: study_sql.PNL_BY_ENTRY_SENTIMENT,
     study.account_drawdowns: study_sql.ACCOUNT_DRAWDOWNS,
     study.preview_fills: study_sql.PREVIEW_FILLS,
     study.account_segments: study_sql.ACCOUNT_SEGMENTS,
@@ -86,6 +89,7 @@ SQL_OF = {
     corrections.restate_sentiment_study: corrections_sql.RESTATED_PERFORMANCE,
     corrections.segment_changes: corrections_sql.SEGMENT_CHANGES,
     streams.stream_complete_fills: study_sql.COMPLETE_FILLS,
+    streams.stream_late_index: streams_sql.RELEASED_AND_HELD_FILLS,
     streams.stream_sentiment_performance: study_sql.PERFORMANCE_BY_SENTIMENT,
     streams.stream_daily_long_short: study_sql.DAILY_LONG_SHORT,
     streams.stream_account_scorecard: study_sql.ACCOUNT_SCORECARD,

@@ -4,9 +4,20 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from moodtape import schemas
-from moodtape.operators import enrichment, quality, reports, segments
+from moodtape.operators import (
+    enrichment,
+    labels,
+    positions,
+    quality,
+    reports,
+    revisions,
+    segments,
+    significance,
+)
+from moodtape.operators.exports import ParsedExport
 from moodtape.plans import ingestion, study
 from moodtape.queries import datasets, intake_sql, study_sql
 from moodtape.sources.outputs import OutputFolder, OutputWriter
@@ -15,9 +26,13 @@ from tests.helpers import (
     assert_same_rows,
     fill,
     frame,
+    lines_of,
+    plan_of,
     reading,
     run_sql,
+    session_settings,
     stop_on_call,
+    table_of,
     write_parquet,
 )
 
@@ -115,6 +130,212 @@ def test_point_in_time_segments_see_only_earlier_months(complete):
     )
 
 
+def test_equal_histories_tie_however_they_fall_into_months(spark):
+    in_january = {"A": 4, "B": 2, "C": 1}
+    rows = [
+        fill(account=account, closed_pnl=pnl, timestamp_ist=f"01-0{1 + (n >= count)}-2024 09:00")
+        for account, count in in_january.items()
+        for n, pnl in enumerate([-2.5, -0.2, -10.7, -10.8])
+    ]
+    index = frame(spark, [reading(f"2024-0{month}-01") for month in (1, 2, 3)], schemas.SENTIMENT)
+    complete = enrichment.complete_fills(frame(spark, [*rows, fill()], schemas.FILLS), index)
+    by_month = segments.point_in_time_segments(complete)
+    for start in ("2024-02-01", "2024-03-01"):
+        labelled = by_month.where(f"month_start = '{start}'").drop("month_start")
+        earlier = segments.account_segments(complete.where(f"date_only < '{start}'"))
+        assert_same_rows(labelled, earlier.select(labelled.columns))
+    assert [row.consistency_group for row in labelled.collect()] == ["Inconsistent"] * 3
+
+
+def test_fear_and_greed_of_each_account(complete):
+    assert_same_rows(
+        reports.fear_greed_by_account(complete),
+        [
+            ("A", 2, 1, 15.0, -10.0, 0.5, 0.0, 200.0, 200.0),
+            ("B", 1, 0, 4.0, None, 1.0, None, 50.0, None),
+            ("C", 0, 1, None, -2.0, None, 0.0, None, 40.0),
+        ],
+    )
+
+
+def test_daily_behaviour(complete):
+    assert_same_rows(
+        reports.daily_behaviour_by_sentiment(complete),
+        [
+            ("Extreme Fear", 1, 2, 3.0, 1.5, 175 / 3, 100.0, 1.0),
+            ("Greed", 1, 2, 2.0, 1.0, 10.0, 120.0, 0.0),
+            ("Neutral", 1, 2, 2.0, 1.0, 62.5, 75.0, 2.0),
+        ],
+    )
+
+
+def test_top_win_rates(complete):
+    assert reports.top_win_rates(complete, n=2).collect() == [(1, "B", 1.0, 2), (2, "A", 0.5, 4)]
+
+
+def test_every_side_is_counted_in_every_class(complete):
+    counts = {row[:2]: row.n_trades for row in reports.sides_by_sentiment(complete).collect()}
+    assert [count for _, count in sorted(counts.items())] == [2, 1, 0, 2, 2, 0]
+
+
+def test_segment_shares(complete):
+    def shares(fills):
+        return segments.segment_pnl_share(segments.label_accounts(reports.account_scorecard(fills)))
+
+    assert_same_rows(
+        shares(complete).where("segmentation != 'freq_group'").drop("segmentation"),
+        [
+            ("High Leverage", 1, 4, 10.0, 15 / 19),
+            ("Low Leverage", 2, 3, 8 / 3, 4 / 19),
+            ("Consistent", 1, 2, 5.0, 5 / 12.6),
+            ("Inconsistent", 2, 5, 7.6, 7.6 / 12.6),
+        ],
+    )
+    with_a_losing_side = shares(complete.where("account != 'B'")).where("segment = 'Frequent'")
+    assert with_a_losing_side.first()[-2:] == (10.0, None)
+
+
+def test_subtotals_count_an_account_once_across_classes(complete):
+    cells = {row[:4]: row[4:] for row in segments.segment_sentiment_matrix(complete).collect()}
+    assert cells[None, None, None, None] == pytest.approx((7, 3, 48, 48 / 7, 4 / 7, 120))
+    assert cells[None, "Low Leverage", None, None][:5] == pytest.approx((3, 2, 8, 8 / 3, 2 / 3))
+    assert cells["Greed", None, None, "Inconsistent"] == (2, 2, -12, -6, 0, 120)
+    assert ("Greed", None, None, "Consistent") not in cells
+
+
+def test_labels_that_change_when_an_account_leaves(complete):
+    before, after = map(segments.account_segments, (complete, complete.where("account != 'A'")))
+    assert_same_rows(
+        segments.segment_changes(before, after),
+        [
+            ("A", "leverage_group", "High Leverage", None),
+            ("A", "freq_group", "Frequent", None),
+            ("A", "consistency_group", "Inconsistent", None),
+            ("B", "freq_group", "Infrequent", "Frequent"),
+            ("B", "consistency_group", "Consistent", "Inconsistent"),
+            ("C", "leverage_group", "Low Leverage", "High Leverage"),
+        ],
+    )
+
+
+def export_of(spark, **files):
+    return ParsedExport(frame(spark, lines_of(**files), schemas.LINES), schemas.SENTIMENT_EXPORT)
+
+
+def test_a_revised_index_moves_and_adds_fills(spark, inputs):
+    lines = ["date,classification,value,timestamp", "2024-03-02,Fear,1,1"]
+    download = export_of(spark, new=[*lines, "2024-03-02,Neutral,1,1", "2024-03-03,Fear,1,1"])
+    restated = revisions.restated_performance(*inputs, download.rows())
+    assert_same_rows(
+        restated.select(restated.columns[:5]),
+        [
+            ("Extreme Fear", 3, 3, 34.0, 34.0),
+            ("Fear", 0, 1, None, 9.0),
+            ("Greed", 2, 0, -12.0, None),
+            ("Neutral", 2, 4, 26.0, 14.0),
+        ],
+    )
+
+
+def test_files_are_audited_line_by_line_and_field_by_field(spark):
+    header = "date,value,classification,timestamp,value"
+    body = ["2024-03-01,1,Fear,1,", "2024-03-02,NA,Fear,1,2", "", ",3", '"cut', "1,2,3,4,5,6"]
+    export = export_of(spark, full=[header, *body], narrow=["date,value"])
+    assert_same_rows(
+        export.audit(),
+        [("full", 6, 1, 3, 2, 2, []), ("narrow", 0, 0, 0, 0, 0, ["classification", "timestamp"])],
+    )
+    assert_same_rows(
+        export.columns().where("file_name = 'full'").select("column_name", "n_filled"),
+        [("date", 2), ("value", 3), ("classification", 2), ("timestamp", 2), ("value_1", 1)],
+    )
+
+
+def test_each_broken_rule_sets_its_own_flag(spark):
+    cases = [
+        (fill(trade_id=1, size_usd=100.005), []),
+        (fill(trade_id=2, fee=float("nan")), ["has_missing"]),
+        (fill(trade_id=3, side=None, timestamp_ist=None), ["has_missing"]),
+        (fill(trade_id=4, timestamp_ist="30-02-2024 09:00"), ["bad_time"]),
+        (fill(trade_id=5, side="buy"), ["bad_side"]),
+        (fill(trade_id=6, size_usd=100.02), ["bad_size"]),
+        *[(fill(trade_id=7), ["shared_id"]), (fill(trade_id=None), ["has_missing"])] * 2,
+    ]
+    flagged = quality.flag_fills(frame(spark, [row for row, _ in cases], schemas.FILLS)).collect()
+    assert_same_rows(
+        [(row.trade_id, [flag for flag in quality.FILL_FLAGS if row[flag]]) for row in flagged],
+        [(row["trade_id"], flags) for row, flags in cases],
+    )
+
+
+def test_class_weights_even_out_the_buckets(spark):
+    days = table_of(spark, f"{labels.LABEL} string", zip(["Loss"] * 6 + ["Profit"] * 2))
+    assert_same_rows(labels.class_weights(days), [("Loss", 6, 2 / 3), ("Profit", 2, 2.0)])
+
+
+def complete_on(spark, rows, moods):
+    index = [reading(f"2024-03-0{day}", mood) for day, mood in moods]
+    tables = frame(spark, rows, schemas.FILLS), frame(spark, index, schemas.SENTIMENT)
+    return enrichment.complete_fills(*tables)
+
+
+def test_significance_allows_for_days(spark):
+    pnls = {1: [1.0, 3.0], 2: [8.0], 3: [0.0], 4: [1.0, 5.0], 5: [99.0]}
+    rows = [
+        fill(timestamp_ist=f"0{day}-03-2024 09:00", closed_pnl=pnl, size_usd=0.1)
+        for day, values in pnls.items()
+        for pnl in values
+    ]
+    moods = enumerate(["Fear", "Extreme Fear", "Greed", "Extreme Greed", "Neutral"], start=1)
+    complete = complete_on(spark, rows, moods)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tested = significance.fear_greed_significance(complete).collect()
+    found = {row.measure: row[1:] for row in tested}
+    error = (2 * 32 / 9 + 2 * 8 / 9) ** 0.5
+    assert found["pnl"] == pytest.approx((3, 3, 4, 2, error, 2 / error, 6.5 / 9))
+    assert found["size"] == pytest.approx((3, 3, 0.1, 0.1, 0, None, 0.5))
+    assert found["loss"] == (0, 0, None, None, None, None, None)
+
+
+def test_exits_are_traced_to_the_last_opening_strictly_before_them(spark):
+    def at(day, hour, trade_id, position, pnl, **others):
+        time = f"0{day}-03-2024 {hour}:00"
+        return fill(
+            timestamp_ist=time, trade_id=trade_id, start_position=position, closed_pnl=pnl, **others
+        )
+
+    rows = [
+        at(1, 10, 1, 0.0, 0.0),
+        *[at(2, 10, 2, 5.0, 10.0)] * 2,
+        at(2, 16, 4, 5.0, -2.0, direction="Long > Short"),
+        at(2, 16, 5, -5.0, 7.0),
+        at(2, 16, 6, -5.0, 1.0, coin="ETH"),
+    ]
+    complete = complete_on(spark, rows, [(1, "Neutral"), (1, "Fear"), (2, "Greed")])
+    assert_same_rows(
+        positions.pnl_by_entry_sentiment(complete),
+        [
+            ("Fear", "Greed", "long", 3, 18.0, 6.0, 2 / 3, 26.0),
+            ("Greed", "Greed", "short", 1, 7.0, 7.0, 1.0, 0.0),
+            (None, "Greed", "short", 1, 1.0, 1.0, 1.0, None),
+        ],
+    )
+
+
+def test_the_study_scans_the_fills_three_times(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+    for name in ("csv", "parquet"):
+
+        def recording(writer, *args, write=getattr(DataFrameWriter, name), **options):
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, recording)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        study.run_study(spark, *datasets.paths(awkward_dir, "fills", "sentiment"), str(tmp_path))
+    assert "".join(plans).count("/fills.parquet") == 3
+
+
 def test_drawdowns_count_from_the_starting_balance(complete):
     expected = [("A", 3, -10.0, 40.0, 10.0), ("B", 2, None, 10.0, 0.0), ("C", 1, -2.0, -2.0, 2.0)]
     assert_same_rows(reports.account_drawdowns(complete), expected)
@@ -202,7 +423,8 @@ def test_loading_a_file_again_adds_no_rows(spark, sample_dir, landed, tmp_path):
     expected = [row[1:] for row in run_sql(sample_dir, intake_sql.INGEST_FILL_FILES)[1]]
     assert_same_rows(loaded.drop("file_name"), expected)
     n_rejected = run_sql(sample_dir, f"SELECT sum(n_rejected) FROM ({intake_sql.AUDIT_FILL_FILES})")
-    assert [(spark.read.parquet(str(tmp_path / "fills_rejected")).count(),)] == n_rejected[1]
+    rejected = spark.read.parquet(str(tmp_path / "fills" / "status=rejected"))
+    assert [(rejected.count(),)] == n_rejected[1]
 
 
 def test_validation_keeps_every_row_on_one_side(spark, awkward_dir, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 Batches = Iterator[pa.RecordBatch]
 
 # Working on a text takes many times its size in memory, so Spark's batches are cut this small.
-_SLICE_BYTES = 8 * 1024 * 1024
+_SLICE_BYTES = 3 * 1024 * 1024
 # The sums of all tasks are added up in this many tasks, whose totals are then collected.
 _SUMMING_TASKS = 8
 
@@ -59,6 +59,8 @@ def flat_map_texts(
             passed = [column.take(origins) for column in part.columns[: len(kept)]]
             computed = pa.array(chain.from_iterable(rows), row_type).flatten()
             yield pa.record_batch([*passed, *computed], output.names)
+        # Workers outlive their tasks, and Arrow would keep its peak allocation for good.
+        pa.default_memory_pool().release_unused()
 
     return map_batches(source, run, output).toDF(*kept, *added.names)
 

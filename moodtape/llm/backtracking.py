@@ -14,9 +14,9 @@ import pandas as pd
 
 # The table of verdicts on pairs of tokens is filled on demand, up to this size.
 _TABLE_PAIRS = 400_000
-# Pieces up to this long advance together, one array operation per step. A longer one would hold
-# up all the others, so it takes the same steps alone.
-_LOCKSTEP_SYMBOLS = 128
+# Pieces advance together, one array operation per step. That pays only while many take part, so
+# the few longest take the same steps alone, unless they are short anyway.
+_LONE_PIECES, _SHORT_SYMBOLS = 32, 64
 _NONE = -1
 
 
@@ -51,7 +51,8 @@ class BacktrackingEncoder:
         """The ids of the pieces ``symbols[bounds[i]:bounds[i + 1]]``, and their bounds likewise."""
         starts, ends = bounds[:-1], bounds[1:]
         ending_at = np.full(len(symbols) + 1, _NONE)
-        is_long = ends - starts > _LOCKSTEP_SYMBOLS
+        longest_together = np.sort(ends - starts)[:-_LONE_PIECES].max(initial=_SHORT_SYMBOLS)
+        is_long = ends - starts > longest_together
         is_short = ~is_long & (ends > starts)
         self._encode_together(symbols, starts[is_short], ends[is_short], ending_at)
         for start, end in zip(starts[is_long], ends[is_long]):

@@ -44,7 +44,7 @@ def test_any_merge_list_gives_the_replayed_result(seed):
         if "".join(pair) not in tokens:
             merges.append(pair)
             tokens.append("".join(pair))
-    sizes = [0, 1, 2, *(draw.randrange(40) for _ in range(60)), 128, 129, 400]
+    sizes = [0, 1, 2, *(draw.randrange(40 + 5 * seed) for _ in range(80)), 400]
     texts = ["".join(draw.choices("aabc", k=size)) for size in sizes] + ["a" * 201, "a" * 37]
     encoder = BacktrackingEncoder({token: n for n, token in enumerate(tokens)}, merges)
     symbols = np.array([ord(symbol) for symbol in "".join(texts)])

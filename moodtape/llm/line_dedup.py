@@ -52,6 +52,8 @@ class LineRules:
 
     min_chars: int = 40
     min_documents: int = 5
+    # Whether lines of a single document get a slot in the index too. It changes no result.
+    index_singles: bool = False
 
     def __post_init__(self) -> None:
         if not 2 <= self.min_documents <= _MAX_COUNT:
@@ -103,7 +105,7 @@ class LineIndex:
             .distinct()
             .groupBy("high", "low")
             .agg(F.count("*").alias("n_documents"), F.max("doc_id").alias("owner"))
-            .where("n_documents > 1")
+            .where((F.col("n_documents") > 1) | F.lit(rules.index_singles))
         )
         needed = math.ceil(shared.count() / SHARD_LINES.get(docs.sparkSession))
         n_shards = max(_LEAST_SHARDS, needed)

@@ -63,11 +63,15 @@ def test_odd_rows_and_a_line_in_every_document_match_sql(spark, either_method, t
         assert_same_rows(result, run_sql(str(tmp_path), DEDUPLICATED_LINES)[1])
 
 
-def test_the_index_holds_each_shared_line_once(spark):
-    docs = numbered(spark, (prose(n % 1_000, 15) for n in range(2_500)))
-    index = line_dedup.LineIndex.build(docs)
+@pytest.mark.parametrize("index_singles", [False, True])
+def test_the_index_holds_each_line_once(spark, index_singles):
+    docs = numbered(spark, (prose(n % 1_000 if n < 2_500 else n, 15) for n in range(2_800)))
+    rules = line_dedup.LineRules(min_documents=3, index_singles=index_singles)
+    index = line_dedup.LineIndex.build(docs, rules)
     counts = [n for row in index.shards.collect() for n in line_dedup.Shard.from_row(row).counts]
-    assert sorted(counts) == [2] * 500 + [3] * 500 and index.n_bytes < 20 * 1_000
+    assert sorted(counts) == [1] * 300 * index_singles + [2] * 500 + [3] * 500
+    assert index.n_bytes < 20 * len(counts)
+    assert line_dedup.drop_common_lines(docs, rules).where("n_dropped = 1").count() == 2 * 500
 
 
 def test_the_supplied_documents_match_sql_and_are_neither_joined_nor_shuffled(spark, sample_dir):

@@ -6,8 +6,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from moodtape.llm import bpe, queries
-from tests.helpers import write_parquet
+from tests.helpers import LARGE_DATA_METHODS, assert_same_rows, session_settings, write_parquet
 from tests.llm.corpus import prose, supplied
+from tests.test_lost_executors import losing_shuffle_output
 
 COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "n_chars": "bigint"}
 FOOTER = "Subscribe to our newsletter for more invented words."
@@ -40,6 +41,13 @@ def test_the_decisions_of_all_stages_reach_the_sequences(spark, either_method, t
     ]
 
 
+def test_lost_shuffle_files_do_not_change_the_sequences(spark, sample_dir):
+    expected = corpus_pipeline.run(spark, sample_dir).collect()
+    many_tasks = LARGE_DATA_METHODS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks), losing_shuffle_output(spark, times=14):
+        assert_same_rows(corpus_pipeline.run(spark, sample_dir), expected)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
 

@@ -43,7 +43,8 @@ def test_counts_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "a a a", "a a a a", "x <b>\nx <b>\n \n \nx <b>\r", prose(1, 80_000)]
     texts += [half_repeated, "x " + half_repeated, half_repeated[2:]]
     rows = in_order(quality_rules.assess(numbered(spark, texts)))
-    assert [[row[name] for name in COUNTS] for row in rows] == [plain_counts(t or "") for t in texts]
+    for text, row in zip(texts, rows, strict=True):
+        assert [row[name] for name in COUNTS] == plain_counts(text or "")
     assert [row.base_failed for row in rows[-3:]] == [False, True, True]
     assert not any(row.kept for row in rows if row.base_failed)
 

@@ -45,7 +45,8 @@ def _events(complete: DataFrame) -> DataFrame:
     opens = (position == 0) | F.col("direction").isin(*REVERSALS)
     roles = F.array_compact(F.array(F.when(opens, True), F.when(F.col("closed_pnl") != 0, False)))
     stance = F.when(position > 0, "long").when(position < 0, "short").otherwise("flat")
-    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', trade_ts)")
+    # Unlike timestampdiff, a subtraction ignores the daylight saving of the session's time zone.
+    second = F.expr("CAST(trade_ts - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)")
     marks = {"second": second, "stance": stance, "is_opening": F.explode(roles)}
     return materialize(
         complete.withColumns(marks)

@@ -9,6 +9,7 @@ The package is layered, and a layer only uses those above it in this list:
 - ``ml``: preprocessing, the profit classifier, clustering and their evaluation.
 - ``plans`` and ``streaming``: whole jobs, which take locations and write results.
 - ``queries``: one function per result, over a folder of input tables.
+- ``llm``: optional operators that prepare text corpora; no other layer uses them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

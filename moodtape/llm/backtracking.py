@@ -12,6 +12,8 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 
+from moodtape.errors import UnusableInputError
+
 # The table of verdicts on pairs of tokens is filled on demand, up to this size.
 _TABLE_PAIRS = 400_000
 # Pieces advance together, one array operation per step. That pays only while many take part, so
@@ -32,7 +34,11 @@ class BacktrackingEncoder:
         self._origins = [(_NONE, _NONE, _NONE)] * n_ids
         self._merge_ranks: dict[int, int] = {}
         usable = {token: number for token, number in ids.items() if len(token) == 1}
+        merged_on: set[str] = set()
         for rank, (left, right) in enumerate(merges):
+            if left + right in merged_on:
+                raise UnusableInputError("Every token must be made before it is merged further.")
+            merged_on |= {left, right}
             pair = ids[left] * n_ids + ids[right]
             # A merge never happens if an earlier one always joins across its middle first.
             if left in usable and right in usable and self._stay_apart(pair):

@@ -27,7 +27,12 @@ from moodtape.llm.tasks import flat_map_texts, map_texts
 
 ID_TYPE = np.dtype("<u4")
 
-# The split rule of vocabularies that drop white space and mark the ends of words.
+# The normalisers and split rule of vocabularies that drop white space and mark the ends of words.
+_WORD_END_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
 _WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin-1 letters and then ASCII punctuation other than the apostrophe: two pieces by either rule.
 _SIMPLE_WORD = r"\A(?P<letters> ?[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)\z"
@@ -244,13 +249,18 @@ def _require_supported(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     *splits, byte_level = splitter.get("pretokenizers", [splitter])
     patterns = [split.get("pattern", {}).get("Regex") for split in splits]
+    normalizer, decoder = config["normalizer"], (config["decoder"] or {}).get("type")
+    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
     if model.get("end_of_word_suffix"):
-        is_known = patterns == [_WORD_END_SPLIT] and config["decoder"] is None
+        keeps_words = all(step in _WORD_END_NORMALIZERS for step in steps)
+        is_known = patterns == [_WORD_END_SPLIT] and keeps_words and decoder is None
     else:
-        is_known = not splits and byte_level.get("use_regex", True) and not config["normalizer"]
+        is_standard = not splits and byte_level.get("use_regex", True)
+        is_known = is_standard and not steps and decoder in (None, "ByteLevel")
     options = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in config["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
+        options.append(steps and token["normalized"])
     is_byte_level = byte_level.get("type") == "ByteLevel" and not byte_level["add_prefix_space"]
     if model.get("type") != "BPE" or not is_byte_level or not is_known or any(options):
         raise UnusableInputError(

@@ -80,10 +80,19 @@ def test_a_lossless_vocabulary_makes_an_exact_round_trip(spark):
     assert [row.text for row in in_order(decoded)] == [text or "" for text in ODD_TEXTS]
 
 
-def test_an_unknown_split_rule_is_refused():
-    config = json.loads(Path(bpe.tokenizer_file(queries.BYTE_VOCABULARY)).read_bytes())
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize(
+    "part, kind", [("pre_tokenizer", "Whitespace"), ("normalizer", "NFD"), ("decoder", "Fuse")]
+)
+def test_a_file_that_would_be_coded_wrongly_is_refused(name, part, kind):
+    config = json.loads(Path(bpe.tokenizer_file(name)).read_bytes())
+    with pytest.raises(UnusableInputError):
+        bpe.Vocabulary(json.dumps(config | {part: {"type": kind}}))
+
+
+def test_merges_out_of_order_are_refused():
     with pytest.raises(UnusableInputError):
-        bpe.Vocabulary(json.dumps(config | {"pre_tokenizer": {"type": "Whitespace"}}))
+        BacktrackingEncoder({"a": 0, "b": 1, "ab": 2, "aba": 3}, [("ab", "a"), ("a", "b")])
 
 
 def test_the_report_on_the_supplied_documents(spark, sample_dir):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from moodtape.errors import UnusableInputError
 from moodtape.llm.bpe import ID_TYPE, Vocabulary, pack_ids
 from moodtape.llm.tasks import flat_map_texts, named
+from moodtape.operators.joins import join_lookup
 from moodtape.operators.ranking import with_place
 from moodtape.storage.workspace import materialize
 
@@ -58,7 +59,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both run from 0 without gaps.
 
     ``pieces`` needs doc_id, piece and a length from 1 to ``capacity``. Pieces of equal length are
-    dealt in the order of doc_id and piece, so the result does not depend on the partitions.
+    dealt in the order of doc_id and piece, so the result does not depend on the partitions. Only
+    those three columns are sorted; the token ids and all others wait in a stored table.
     """
     others = pieces.drop("sequence_id", "offset").columns
     whole_row = F.struct(*map(named, others)).alias("row")
@@ -79,8 +81,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         columns = [first_sequence + sequence, first_offset + within * size]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
-    ordered = with_place(stored, ["row.length", "row.doc_id", "row.piece", "serial"])
-    return ordered.select("row", seat("place").alias("seat")).select("row.*", "seat.*")
+    keys = stored.select("row.length", "row.doc_id", "row.piece", "serial")
+    seats = with_place(keys, keys.columns).select("serial", seat("place").alias("seat"))
+    return join_lookup(stored, materialize(seats), ["serial"]).select("row.*", "seat.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -114,13 +114,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: a checksum of its ids, and its place in a training sequence."""
-    return packing_report(documents(spark, data_dir))
+    return packing.pack(checksummed_pieces(documents(spark, data_dir)).drop("token_ids"))
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """``packed_pieces`` for any documents."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of ``WORD_VOCABULARY`` ids, each with the checksum of its ids."""
     pieces = packing.cut_pieces(docs, bpe.tokenizer_file(WORD_VOCABULARY))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def _held_out(n_folds: int, fold: int) -> Column:

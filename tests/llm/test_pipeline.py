@@ -1,7 +1,5 @@
 """The five stages on a made-up corpus in which each has something to do."""
 
-import zlib
-
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -35,9 +33,8 @@ def test_the_decisions_of_all_stages_reach_the_sequences(spark, either_method, t
     }
     library = Tokenizer.from_file(bpe.tokenizer_file(queries.WORD_VOCABULARY))
     rows = corpus_pipeline.run(spark, write_documents(tmp_path, texts)).collect()
-    assert sorted((row.doc_id, row.ids_crc32) for row in rows) == [
-        (n, zlib.crc32(bpe.pack_ids([*library.encode(text).ids, 0])))
-        for n, text in expected.items()
+    assert sorted((row.doc_id, row.token_ids) for row in rows) == [
+        (n, bpe.pack_ids([*library.encode(text).ids, 0])) for n, text in expected.items()
     ]
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.llm import line_dedup, quality_rules, queries, simhash
+from moodtape.llm import line_dedup, packing, quality_rules, queries, simhash
 from moodtape.llm.secret_model import SecretModel, labelled_samples
 from moodtape.llm.secret_scan import SecretScanner
 from moodtape.llm.tasks import named
@@ -43,8 +43,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces, and give each its place in a training sequence."""
-    return queries.packing_report(docs)
+    """Cut the documents into pieces of token ids, and give each its place in a training sequence.
+
+    ``packing.assemble`` turns the result into one row per sequence.
+    """
+    packed = packing.pack(queries.checksummed_pieces(docs))
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
@@ -57,11 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents, storing each result as Parquet."""
+    """Apply all stages to a data folder's documents, handing them on as Parquet."""
+    *cleaning, last = (stage for _, stage in STAGES)
     docs = queries.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -91,8 +91,10 @@ def seeded_starts(points: DataFrame, ks: Sequence[int], settings: KMeansSettings
     starts = [
         Start(k, drawn[:k], drawn[:k]) for drawn in _seeds(points, max(ks), settings) for k in ks
     ]
-    by_chance = [F.xxhash64("account", F.lit(settings.seed)), "account"]
-    sample = points.orderBy(*by_chance).limit(settings.warm_up_rows)
+    draw = F.pmod(F.xxhash64("account", F.lit(settings.seed)), F.lit(points.count()))
+    # Thinning first keeps every task from offering a whole sample of its own.
+    thinned = points.where(draw < 2 * settings.warm_up_rows)
+    sample = thinned.orderBy(draw, "account").limit(settings.warm_up_rows)
     n_shares = min(len(starts), points.sparkSession.sparkContext.defaultParallelism)
     copies = sample.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
     kernel = kernels.warming_up([s.centres for s in starts], n_shares, settings.max_iterations)

@@ -8,6 +8,7 @@ a time. Nothing is deleted: ``unused_folders`` tells a retention job what may go
 
 import datetime as dt
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import reduce
 from itertools import groupby
@@ -81,6 +82,10 @@ class _CommittedTable:
         names = files.child_names(self.spark, self._data_path(folder))
         return [f"{folder}/{name}" for name in names if name.startswith(f"{part}=")]
 
+    def _oldest_outweighs_rest(self, folders: Sequence[str]) -> bool:
+        oldest, *rest = (files.size_in_bytes(self.spark, self._data_path(f)) for f in folders)
+        return oldest > sum(rest)
+
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}.json"
 
@@ -121,10 +126,17 @@ class DayTable(_CommittedTable):
         self._publish(commit, **notes, folders=untouched + written, changed_days=changed_days)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows without touching any stored file. No day counts as replaced."""
-        commit = self.commit()
-        folders = commit["folders"] + self._write(rows, commit)
-        self._publish(commit, **notes, folders=folders, changed_days=[])
+        """Add rows, merging the folders of periods that have many. No day counts as replaced."""
+        commit, by_period, merged = self.commit(), defaultdict(list), []
+        for folder in commit["folders"]:
+            by_period[folder.partition("=")[2]].append(folder)
+        for folders in by_period.values():
+            if len(folders) >= _MOST_CHANGE_FOLDERS:
+                merged += folders[1:] if self._oldest_outweighs_rest(folders) else folders
+        earlier = self._read_folders(commit["schema"], merged)
+        written = self._write(earlier.unionByName(rows), commit)
+        untouched = [folder for folder in commit["folders"] if folder not in merged]
+        self._publish(commit, **notes, folders=untouched + written, changed_days=[])
 
     def _write(self, rows: DataFrame, layout: dict[str, Any]) -> list[str]:
         day = F.col(layout["day_column"]).cast("string")
@@ -191,9 +203,8 @@ class KeyedTable(_CommittedTable):
     def _compact(self, folders: list[str], layout: dict[str, Any]) -> list[str]:
         """Merge the changes with each other, and with the oldest layer once they outweigh it."""
         layers = _layers(folders)
-        paths = (self._data_path(layer[0].split("/")[0]) for layer in layers)
-        oldest, *changes = (files.size_in_bytes(self.spark, path) for path in paths)
-        kept = layers[0] if sum(changes) < oldest else []
+        writes = [layer[0].split("/")[0] for layer in layers]
+        kept = layers[0] if self._oldest_outweighs_rest(writes) else []
         return kept + self._write(self._newest_rows(folders[len(kept) :], layout), layout)
 
     def _newest_rows(

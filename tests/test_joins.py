@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtape import settings
 from moodtape.operators.joins import join_lookup, measured_bytes, with_totals
+from moodtape.streaming.runner import Feed
 from tests.helpers import LARGE_DATA_METHODS, assert_same_rows, session_settings, table_of
 
 
@@ -21,6 +22,14 @@ def lookup(spark):
     return table_of(spark, "key string, value int", entries)
 
 
+def test_a_stream_joins_like_a_table(spark, rows, lookup, either_method, tmp_path):
+    feed, table = Feed(str(tmp_path / "landing")), str(tmp_path / "joined")
+    rows.write.parquet(feed.location)
+    stream = feed.read(spark, dict(rows.dtypes))
+    feed.append_to(join_lookup(stream, lookup, ["key"]), str(tmp_path), table)
+    assert_same_rows(spark.read.parquet(table), join_lookup(rows, lookup, ["key"]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_rows_equal_those_of_a_plain_join(rows, lookup, how, either_method):
     plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key), how).drop(lookup.key)

@@ -62,6 +62,10 @@ def test_trade_times_are_parsed_once(plan_of):
     assert plan_of(study.daily_pnl).count("RLIKE(timestamp_ist") == n_formats
 
 
+def test_handoff_dates_are_parsed_once(plan_of):
+    assert plan_of(model_inputs.clean_handoff).count("RLIKE(index_date") == 1
+
+
 def test_unused_features_are_not_read(plan_of):
     read = re.search(r"ReadSchema: struct<(.*)>", plan_of(dashboard.account_options)).group(1)
     assert "coin" not in read and "leverage_group" not in read

@@ -16,6 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working on a text takes many times its size in memory, so Spark's batches are cut this small.
 _SLICE_BYTES = 3 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The sums of all tasks are added up in this many tasks, whose totals are then collected.
 _SUMMING_TASKS = 8
 
@@ -43,7 +44,12 @@ def flat_map_texts(
 
     ``rows_of`` gets a list of texts as UTF-8 bytes, and a list for each of ``arguments``. It gives
     one list of rows per text.
+
+    Executors hold several copies of a batch outside their heap. So if the session leaves the size
+    of Arrow batches open, this sets it to that of a slice.
     """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_BYTES))
     added = StructType.fromDDL(schema)
     row_type = pa.struct(to_arrow_schema(added))
     wanted = docs.columns if keep is None else keep
@@ -128,6 +134,6 @@ def text_or_empty(text: str = "text") -> Column:
 def _slices(batches: Batches, text_column: int) -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch.column(text_column)).to_numpy()
-        _, starts = np.unique(np.cumsum(sizes + 1) // _SLICE_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

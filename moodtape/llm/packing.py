@@ -59,8 +59,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both run from 0 without gaps.
 
     ``pieces`` needs doc_id, piece and a length from 1 to ``capacity``. Pieces of equal length are
-    dealt in the order of doc_id and piece, so the result does not depend on the partitions. Only
-    those three columns are sorted; the token ids and all others wait in a stored table.
+    dealt in the order of doc_id and piece, so the result does not depend on the partitions.
+    ``token_ids`` stay out of that sort: they wait in a stored table, and the places are joined on.
     """
     others = pieces.drop("sequence_id", "offset").columns
     whole_row = F.struct(*map(named, others)).alias("row")
@@ -81,7 +81,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         columns = [first_sequence + sequence, first_offset + within * size]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
-    keys = stored.select("row.length", "row.doc_id", "row.piece", "serial")
+    order = ["row.length", "row.doc_id", "row.piece", "serial"]
+    if "token_ids" not in others:
+        return with_place(stored, order).withColumn("seat", seat("place")).select("row.*", "seat.*")
+    keys = stored.select(*order)
     seats = with_place(keys, keys.columns).select("serial", seat("place").alias("seat"))
     return join_lookup(stored, materialize(seats), ["serial"]).select("row.*", "seat.*")
 

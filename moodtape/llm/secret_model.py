@@ -23,6 +23,8 @@ _CLASS_OF = [0, *(number for number, members in enumerate(_CLASSES, 1) for _ in
 _STATES = range(len(_CLASS_OF))
 # The weight of the step between character classes, which stands in for steps not seen in training.
 _CLASS_WEIGHT = 0.3
+# A character in an array takes some hundred bytes of heap, so long tokens are scored in blocks.
+_BLOCK_CHARS = 4_096
 
 # Words that are common in program identifiers, which a corpus of prose may lack.
 _CODE_WORDS = """
@@ -54,7 +56,7 @@ class SecretModel:
         Only the counts per pair of states are collected. A side without samples is uniform.
         """
         steps = samples.dropna(subset=["token", "is_secret"]).select(
-            "is_secret", F.explode(_steps(F.col("token"))).alias("step")
+            "is_secret", F.explode(_steps(F.col("token"), F.lit(0))).alias("step")
         )
         counts = {True: Counter(), False: Counter()}
         for is_secret, step, count in steps.groupBy("is_secret", "step").count().collect():
@@ -65,8 +67,18 @@ class SecretModel:
     def score(self, token: Column) -> Column:
         """Bits per character by which the token is likelier random than ordinary; 0 if empty."""
         ratios = constant_array(self.ratios, "double")
-        bits = F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + ratios[step])
-        return bits / F.greatest(F.length(token), F.lit(1))
+
+        def per_block(blocks: Column) -> Column:
+            def bits(block: Column, at: Column) -> Column:
+                before = F.when(at > 0, _state(F.right(blocks[at - 1], F.lit(1)))).otherwise(0)
+                steps = _steps(block, before)
+                return F.aggregate(steps, F.lit(0.0), lambda total, step: total + ratios[step])
+
+            return F.transform(blocks, bits)
+
+        cut = F.regexp_extract_all(token, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+        all_bits = F.aggregate(let(cut, per_block), F.lit(0.0), lambda total, bits: total + bits)
+        return all_bits / F.greatest(F.length(token), F.lit(1))
 
 
 def labelled_samples(docs: DataFrame, n_documents: int = 300, n_pairs: int = 6_000) -> DataFrame:
@@ -120,17 +132,21 @@ def _key_styles(pair: Column) -> list[Column]:
     ]
 
 
-def _steps(token: Column) -> Column:
+def _state(character: Column) -> Column:
+    return F.position(character, F.lit(ALPHABET))
+
+
+def _steps(token: Column, first_state: Column) -> Column:
     """For each character, the number of the step that leads to its state."""
     characters = F.filter(F.split(token, ""), lambda character: character != "")
-    states = F.transform(characters, lambda character: F.position(character, F.lit(ALPHABET)))
 
     def numbered(path: Column) -> Column:
-        return F.transform(
-            path, lambda state, at: F.coalesce(F.get(path, at - 1), F.lit(0)) * len(_STATES) + state
-        )
+        def step(state: Column, at: Column) -> Column:
+            return F.coalesce(F.get(path, at - 1), first_state) * len(_STATES) + state
+
+        return F.transform(path, step)
 
-    return let(states, numbered)
+    return let(F.transform(characters, _state), numbered)
 
 
 def _chances(counts: Counter[tuple[int, int]]) -> list[float]:

@@ -4,13 +4,14 @@ import hashlib
 import random
 import re
 import string
+from itertools import pairwise
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodtape.llm import queries
-from moodtape.llm.secret_model import SecretModel, labelled_samples
+from moodtape.llm.secret_model import ALPHABET, SecretModel, labelled_samples
 from moodtape.llm.secret_scan import SecretScanner
 from tests.helpers import plan_of, table_of
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, prose, supplied
@@ -77,6 +78,17 @@ def test_scores_follow_the_labels(spark):
     assert secret > 1 and plain == pytest.approx(-secret) and empty == 0
 
 
+def test_a_token_of_many_blocks_scores_as_one_chain(spark, scanner):
+    draw = random.Random(2)
+    sizes = 1, 4_095, 4_096, 4_097, 30_000
+    tokens = ["".join(draw.choices(ALPHABET + "é😀\n", k=size)) for size in sizes]
+    scored = numbered(spark, tokens).withColumn("score", scanner.model.score(F.col("text")))
+    for token, row in zip(tokens, in_order(scored), strict=True):
+        steps = pairwise([0, *(ALPHABET.find(character) + 1 for character in token)])
+        bits = sum(scanner.model.ratios[a * (len(ALPHABET) + 1) + b] for a, b in steps)
+        assert row.score * len(token) == pytest.approx(bits, abs=1e-6)
+
+
 def test_redaction_masks_overlaps_once_and_nothing_else(spark, scanner):
     cases = {
         f'é token = "{HEX}" 😀 {ACCESS}\n{KEY}': 'é token = "#" 😀 #\n#',

@@ -10,8 +10,9 @@ that training jobs map into memory.
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import Any
 
@@ -40,6 +41,8 @@ _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 # The first bytes of all of Unicode's white space in UTF-8.
 _MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), list(b"\xc2\xe1\xe2\xe3"))
 _NEVER_IN_UTF8 = b"\xff"
+# The library needs some hundred bytes per character to split a text, so it gets this many at once.
+_SPLIT_CHARS = 8_192
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and number the rest from 256.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -131,6 +134,20 @@ class Vocabulary:
         normalized = text if normalizer is None else normalizer.normalize_str(text)
         return [_spelled(piece) for piece, _ in splitter.pre_tokenize_str(normalized)]
 
+    def always_separates(self, before: str, after: str) -> bool:
+        """Whether a piece ends between these two characters, wherever they stand."""
+        # The split rules never look back, and a piece never runs from other characters into white
+        # space, or beyond the letters or digits that end it. Accents may merge with their letter.
+        if any(before + after in special for special in self.special_ids):
+            return False
+        if after in " \t\n\r":
+            return not before.isspace()
+        if not before.isalnum() or unicodedata.category(after).startswith("M"):
+            return False
+        if before.isalpha() and after.isalpha():
+            return False
+        return self.pieces(before + after) == self.pieces(before) + self.pieces(after)
+
     @cached_property
     def library_tokenizer(self) -> Tokenizer:
         """The tokenizers library's own encoder, which is slower but also reports offsets."""
@@ -155,10 +172,23 @@ class Vocabulary:
         cut = pc.binary_join_element_wise(*simple, _NEVER_IN_UTF8)
         # All other words are left to the library, whose Unicode tables define the result.
         others = words.filter(cut.is_null()).to_pylist()
-        cut_others = pa.array([_NEVER_IN_UTF8.join(self.pieces(w)) for w in others], pa.binary())
+        cut_others = pa.array(map(self._delimited_pieces, others), pa.binary())
         cut = pc.replace_with_mask(cut, cut.is_null(), cut_others)
         return _joined(pc.split_pattern(cut, _NEVER_IN_UTF8), self._encode_pieces)
 
+    def _delimited_pieces(self, word: str) -> bytes:
+        """The pieces of a word, which may be as long as an embedded file, with a mark between."""
+        stretches = [word] if len(word) <= _SPLIT_CHARS else self._stretches(word)
+        return _NEVER_IN_UTF8.join(_NEVER_IN_UTF8.join(self.pieces(part)) for part in stretches)
+
+    def _stretches(self, word: str) -> Iterator[str]:
+        separates, start = lru_cache(_SPLIT_CHARS)(self.always_separates), 0
+        while start < len(word):
+            places = range(start + _SPLIT_CHARS, len(word))
+            end = next((at for at in places if separates(word[at - 1], word[at])), len(word))
+            yield word[start:end]
+            start = end
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         data, bounds = _buffers(pieces)
         symbols = data.astype(np.int64)

@@ -7,7 +7,6 @@ any context: what lies on one side of such a place cannot change the tokens on t
 overlap has no such place, it is doubled until it does.
 """
 
-import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -134,16 +133,7 @@ class _ByteEncoder:
         return encoding.ids, encoding.offsets
 
     def always_separates(self, before: str, after: str) -> bool:
-        # The split rules never look back, and a piece never runs from other characters into white
-        # space, or beyond the letters or digits that end it. Accents may merge with their letter.
-        if any(before + after in special for special in self.vocabulary.special_ids):
-            return False
-        if after in " \t\n\r":
-            return not before.isspace()
-        if not before.isalnum() or unicodedata.category(after).startswith("M"):
-            return False
-        pieces = self.vocabulary.pieces
-        return pieces(before + after) == pieces(before) + pieces(after)
+        return self.vocabulary.always_separates(before, after)
 
 
 class _PieceEncoder:

@@ -1,10 +1,12 @@
 """The backtracking encoder against replayed merges and against the tokenizers library."""
 
+import base64
 import hashlib
 import json
 import random
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -63,6 +65,24 @@ def test_any_batch_equals_the_library(both, texts):
         assert vocabulary.decode(packed) == library.decode(expected, skip_special_tokens=False)
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.lists(TRICKY | st.characters(codec="utf-8"), max_size=40).map("".join))
+def test_splitting_a_word_in_stretches_changes_no_id(both, text):
+    vocabulary, library = both
+    with patch.object(bpe, "_SPLIT_CHARS", 1):
+        (packed,) = vocabulary.encode([text.encode()])
+    assert packed == bpe.pack_ids(library.encode(text, add_special_tokens=False).ids)
+
+
+def test_an_embedded_file_is_split_a_little_at_a_time(both):
+    vocabulary, library = both
+    blob = base64.b64encode(random.Random(0).randbytes(90_000))
+    with patch.object(vocabulary, "pieces", wraps=vocabulary.pieces) as split:
+        (packed,) = vocabulary.encode([blob])
+    assert max(len(call.args[0]) for call in split.call_args_list) < len(blob) / 10
+    assert packed == bpe.pack_ids(library.encode(blob.decode(), add_special_tokens=False).ids)
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_odd_and_very_long_texts(spark, name):
     texts = [*ODD_TEXTS, prose(1, 60_000), "a" * 50_001, prose(2, 5_000).replace(" ", "")]

@@ -2,9 +2,11 @@
 
 Both steps are tournaments of one-versus-one linear support vector machines over hashed byte
 n-grams. A machine for two related languages can spend all its weights on what sets them apart.
+The family of a label is looked up by its language code, or else found from its texts.
 """
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -21,7 +23,7 @@ from moodtape.storage.workspace import materialize, small_table
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by family. Labels that are not listed form one more family.
+# ISO 639-1 codes by family. A label such as pt-BR or SR_Latn counts by its first part.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -36,8 +38,6 @@ _OTHER_FAMILY = "other"
 
 _FEATURE_BITS = 14
 _FEATURES = 2**_FEATURE_BITS
-# All machines are collected and broadcast; this many take 64 MB.
-_MAX_MACHINES = 1_024
 # Odd multipliers that hash n-grams of 1 to 4 bytes.
 _MULTIPLIERS = tuple(map(np.uint32, (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)))
 _BLOCK_BYTES = 65_536
@@ -60,6 +60,10 @@ class LanguageSettings:
     max_epochs: int = 20
     tolerance: float = 0.05
     families: Mapping[str, Sequence[str]] = field(default_factory=lambda: FAMILIES)
+    # Labels of no listed family are grouped by the likeness of their texts, up to this many each.
+    family_size: int = 8
+    # Bounds the model, which is broadcast, at 64 KB a machine. This suits some 300 languages.
+    max_machines: int = 4_096
 
 
 @dataclass(frozen=True)
@@ -100,16 +104,16 @@ class LanguageModel:
         """Learn from ``text`` and ``lang``; rows in which either is null are ignored.
 
         Each machine is trained in a task of its own, on a sample of ``settings.sample_texts``
-        distinct whole texts per side.
+        distinct whole texts per side. Labels that need over ``settings.max_machines`` are an error.
         """
         label = F.col("lang").cast("string")
         sample = materialize(sample_texts(docs, label, settings.sample_texts))
-        labels = sample.where("place = 1").select("label").take(_MAX_MACHINES + 2)
-        members = _by_family(sorted(row.label for row in labels), settings.families)
+        labels = sample.where("place = 1").select("label").take(settings.max_machines + 2)
+        _require_room(len(labels) - 1, settings)
+        members = _by_family(sample, sorted(row.label for row in labels), settings)
         fields = [members, *({name: [name] for name in names} for names in members.values())]
+        _require_room(sum(math.comb(len(entrants), 2) for entrants in fields), settings)
         matches = [sides for entrants in fields for sides in combinations(entrants.values(), 2)]
-        if len(matches) > _MAX_MACHINES:
-            raise UnusableInputError("Too many languages share a family; name more families.")
 
         weights, tournaments = _train_machines(sample, matches, settings), []
         for entrants in fields:
@@ -178,14 +182,61 @@ def train_svm(
     return weights.astype(np.float32)
 
 
-def _by_family(labels: list[str], families: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
-    family_of = {code: family for family, codes in families.items() for code in codes}
-    members: dict[str, list[str]] = {}
+def group_relatives(profiles: np.ndarray, size: int) -> list[list[int]]:
+    """Group the numbers of unit vectors, joining the closest first while a group fits ``size``."""
+    left, right = np.triu_indices(len(profiles), 1)
+    closest_first = np.argsort(-(profiles @ profiles.T)[left, right], kind="stable")
+    group_of = {number: [number] for number in range(len(profiles))}
+    for pair in closest_first:
+        one, other = group_of[left[pair]], group_of[right[pair]]
+        if one is not other and len(one) + len(other) <= size:
+            joined = sorted(one + other)
+            group_of |= dict.fromkeys(joined, joined)
+    return [group for number, group in group_of.items() if group[0] == number]
+
+
+def _require_room(n_machines: int, settings: LanguageSettings) -> None:
+    if n_machines > settings.max_machines:
+        raise UnusableInputError(
+            f"These labels need {n_machines} or more machines: clean them or raise max_machines."
+        )
+
+
+def _by_family(
+    sample: DataFrame, labels: list[str], settings: LanguageSettings
+) -> dict[str, list[str]]:
+    """The labels of each listed family, then those of the found ones: other, other-2 and so on."""
+    family_of = {code: family for family, codes in settings.families.items() for code in codes}
+    members, unlisted = {}, []
     for label in labels:
-        members.setdefault(family_of.get(label, _OTHER_FAMILY), []).append(label)
+        code = re.split("[-_]", label.strip().lower())[0]
+        family = family_of.get(label) or family_of.get(code)
+        (members.setdefault(family, []) if family else unlisted).append(label)
+    groups = group_relatives(_profiles(sample, unlisted), settings.family_size) if unlisted else []
+    for number, group in enumerate(groups, 1):
+        family = _OTHER_FAMILY if number == 1 else f"{_OTHER_FAMILY}-{number}"
+        members.setdefault(family, []).extend(unlisted[member] for member in group)
     return members
 
 
+def _profiles(sample: DataFrame, labels: list[str]) -> np.ndarray:
+    """For each label, the mean direction of its texts' features."""
+
+    def profile(texts: pa.Table) -> pa.Table:
+        total = np.zeros(_FEATURES, np.float32)
+        for text in texts.sort_by("place")["text"]:
+            slots, values = ngram_features(text.as_py().decode(errors="replace"))
+            total[slots] += values
+        total /= np.linalg.norm(total)
+        return pa.table({"label": texts["label"][:1], "profile": [total.tobytes()]})
+
+    share_package(sample.sparkSession)
+    chosen = sample.where(F.col("label").isin(labels))
+    by_label = chosen.withColumn("text", F.col("text").cast("binary")).groupBy("label")
+    found = dict(by_label.applyInArrow(profile, "label string, profile binary").collect())
+    return np.stack([np.frombuffer(found[label], np.float32) for label in labels])
+
+
 def _train_machines(
     sample: DataFrame, matches: list[tuple[list[str], list[str]]], settings: LanguageSettings
 ) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Language identification on invented, closely related languages and on held-out documents."""
 
+import random
+import string
 import zlib
 from statistics import fmean
 
@@ -7,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodtape.errors import UnusableInputError
 from moodtape.llm import queries
 from moodtape.llm.languages import (
     LanguageModel,
@@ -54,6 +57,32 @@ def test_relatives_are_told_apart_within_their_family(spark, model):
     assert {row.family for row in rows if row.lang in ("es", "pt")} == {"romance"}
 
 
+def test_many_unlisted_languages_find_their_relatives(spark):
+    draw = random.Random(0)
+
+    def syllables(count):
+        return ["".join(draw.choices(string.ascii_lowercase, k=3)) for _ in range(count)]
+
+    # Twelve made-up families of four. As a single family they would need 1,128 machines.
+    stems = [syllables(8) for _ in range(12)]
+    invented = {f"x{f}.{n}": stem + syllables(3) for f, stem in enumerate(stems) for n in range(4)}
+    rows = [(n, prose(n, 60, parts), lang) for n in range(6) for lang, parts in invented.items()]
+    settings = LanguageSettings(family_size=4, max_machines=138)
+    model = LanguageModel.fit(table_of(spark, LABELLED, rows), settings)
+    found = sorted(tournament.names for tournament in model.languages.values())
+    assert found == sorted([f"x{family}.{n}" for n in range(4)] for family in range(12))
+    for lang, parts in invented.items():
+        assert model.predict(prose(99, 60, parts).encode())[0] == lang
+
+
+def test_regional_labels_join_their_family_and_the_model_is_bounded(spark):
+    docs = table_of(spark, LABELLED, [(1, "um", "pt-BR"), (2, "dois", "PT_pt"), (3, "tre", " sv")])
+    families = {name: t.names for name, t in LanguageModel.fit(docs).languages.items()}
+    assert families == {"germanic": [" sv"], "romance": ["PT_pt", "pt-BR"]}
+    with pytest.raises(UnusableInputError, match="max_machines"):
+        LanguageModel.fit(docs, LanguageSettings(max_machines=1))
+
+
 def test_odd_texts_and_the_end_of_a_long_one(spark, model):
     mostly_swedish = prose(1, 12_000, SYLLABLES["es"]) + prose(2, 60_000, SYLLABLES["sv"])
     texts = [None, "", " \n", "123 ½ ... 😀", "中", "a", mostly_swedish]

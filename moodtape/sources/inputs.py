@@ -16,7 +16,7 @@ from moodtape.operators.exports import loaded_rows, rows_by_header
 from moodtape.operators.joins import join_lookup
 from moodtape.operators.records import join_quoted_lines
 from moodtape.sources.outputs import read_own_csv
-from moodtape.storage.workspace import materialize
+from moodtape.storage.workspace import materialize, materialize_outcome
 
 _OWN_NAMES = {f.header: f.name for f in (*schemas.FILL_EXPORT, *schemas.SENTIMENT_EXPORT)}
 # Every header that a job reads. A file may have any number of others.
@@ -94,9 +94,11 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _read_stored_form(spark: SparkSession, location: str, columns: dict[str, str]) -> DataFrame:
-    table = _as_declared(_with_time_as_stored(_read_named(spark, location)), columns, location)
+    def read() -> DataFrame:
+        return _as_declared(_with_time_as_stored(_read_named(spark, location)), columns, location)
+
     # Jobs read these tables several times, and text should only be parsed once.
-    return table if _is_parquet(spark, location) else materialize(table)
+    return read() if _is_parquet(spark, location) else materialize_outcome(spark, read)
 
 
 def _with_time_as_stored(named: DataFrame) -> DataFrame:

@@ -77,9 +77,14 @@ def materialize(df: DataFrame) -> DataFrame:
     all see the same numbers: a recomputed sum can differ in its last digit, which is enough to move
     a row across a threshold that was taken from it.
     """
-    path = new_scratch_path(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, new_scratch_path(df.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and discard all that it materialized on the way."""
+    path = new_scratch_path(spark)
+    with scratch_scope(spark):
+        return _stored(build(), path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -92,3 +97,8 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     """A few computed rows, such as scores or fitted constants, as a DataFrame."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -225,6 +225,15 @@ def test_a_scope_removes_its_own_scratch_only(spark):
     assert earlier.exists() and not any(path.exists() for path in inside)
 
 
+def test_a_csv_input_leaves_only_its_parsed_rows_in_scratch(spark, tmp_path):
+    (tmp_path / "index.csv").write_text("timestamp,value,classification,date\n1,20,Fear,2024-03-01")
+    shared = Path(workspace.shared_folder(spark))
+    before = set(shared.glob("moodtape-scratch-*/*"))
+    index = read_sentiment(spark, str(tmp_path))
+    assert len(set(shared.glob("moodtape-scratch-*/*")) - before) == 1
+    assert index.collect() == [(1, 20.0, "Fear", "2024-03-01")]
+
+
 def test_a_job_frees_its_scratch(spark, tmp_path):
     shared = Path(workspace.shared_folder(spark))
     before = set(shared.glob("moodtape-scratch-*/*"))

@@ -7,7 +7,7 @@ repetitive half and a random half can cancel out.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.llm.rows import text_hash
 from moodtape.llm.tasks import flat_map_texts, unused_name
 
 SYMBOLS = b"#*$%&|<>"
@@ -86,6 +87,33 @@ def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return judged.where(F.col(reason).isNull()).drop(reason)
 
 
+def fit_bands(
+    trusted: DataFrame,
+    rules: QualityRules = QualityRules(),
+    tail_share: float = 0.005,
+    margin: float = 0.03,
+    min_texts: int = 20,
+) -> QualityRules:
+    """``rules`` with bands that suit another script or kind of text, from good examples of it.
+
+    All distinct texts that pass the word rules count, in classes of doubling length. A class of at
+    least ``min_texts`` gives a band: its ratios without ``tail_share`` at either end, widened by
+    ``margin``. If no class is that large, as in an empty table, the bands stay as they are.
+    """
+    described = trusted.select("text", text_hash(), F.octet_length("text").alias("n_bytes"))
+    assessed = assess(described, rules, keep=["text_hash", "n_bytes"]).where("NOT base_failed")
+    ends = F.percentile_approx("compression_ratio", [tail_share, 1 - tail_share])
+    classes = (
+        assessed.select("text_hash", "n_bytes", "compression_ratio")
+        .distinct()
+        .groupBy(F.floor(F.log2("n_bytes")))
+        .agg(F.floor(F.avg("n_bytes")), ends, F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= min_texts)
+    )
+    bands = [(size, low - margin, high + margin) for _, size, (low, high), _ in classes.collect()]
+    return replace(rules, bands=tuple(sorted(bands))) if bands else rules
+
+
 def count_repeated_words(words: Sequence[bytes]) -> int:
     """The number of words inside three-word windows that occur more than once."""
     windows = list(zip(words, words[1:], words[2:]))

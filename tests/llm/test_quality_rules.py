@@ -70,6 +70,22 @@ def test_limits_fall_with_the_length():
     assert list(lows) == sorted(set(lows))[::-1] and list(highs) == sorted(set(highs))[::-1]
 
 
+def test_fitted_bands_keep_prose_of_another_script_and_ignore_copies(spark):
+    syllables = "ка ло ми рен тас во ши не дур па эл инг ор уст бра це фы гол хи вен".split()
+    examples = [prose(n, 60 + 3 * n, syllables) for n in range(600)]
+    unseen = [prose(1_000 + n, 80 + 30 * n, syllables) for n in range(50)]
+    docs = numbered(spark, [*unseen, listing(600), noise(300)])
+    assert not any(row.kept for row in quality_rules.assess(docs).collect())
+    rules = quality_rules.fit_bands(numbered(spark, [*examples, *[listing(600)] * 300, *ODD_TEXTS]))
+    verdicts = [row.rejected_as for row in in_order(quality_rules.assess(docs, rules))]
+    assert verdicts == [None] * len(unseen) + ["repetitive", "incompressible"]
+
+
+def test_too_few_examples_leave_the_bands_as_they_are(spark):
+    for texts in ([], [*ODD_TEXTS, prose(1)]):
+        assert quality_rules.fit_bands(numbered(spark, texts)) == quality_rules.QualityRules()
+
+
 def test_the_supplied_documents_lose_junk_only(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     assert "Exchange" not in plan_of(verdicts)

@@ -18,6 +18,7 @@ from moodtape.llm import (
 from moodtape.llm.languages import LanguageModel
 from moodtape.llm.secret_model import SecretModel, labelled_samples
 from moodtape.llm.secret_scan import MODEL_KIND, PATTERN_RULES, SecretScanner
+from moodtape.llm.tasks import read_documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -32,7 +33,7 @@ QUALITY_RULES = quality_rules.QualityRules(
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return read_documents(spark, f"{data_dir}/documents.parquet")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodtape.storage import files
+
 Batches = Iterator[pa.RecordBatch]
 
 # Working on a text takes many times its size in memory, so Spark's batches are cut this small.
@@ -19,6 +21,26 @@ _SLICE_BYTES = 3 * 1024 * 1024
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The sums of all tasks are added up in this many tasks, whose totals are then collected.
 _SUMMING_TASKS = 8
+# Less stored text than this does not pay for a task of its own.
+_LEAST_TASK_BYTES = 1024 * 1024
+
+
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet table of documents, dealt out anew if its layout would leave most cores idle.
+
+    Spark cannot split a row group, and working on a text costs far more than moving it. A table
+    with enough files or row groups is read where it lies.
+    """
+    docs = spark.read.parquet(location)
+    n_files, n_cores = len(docs.inputFiles()), spark.sparkContext.defaultParallelism
+    if 2 * n_files >= n_cores:
+        return docs
+    n_bytes = sum(size for _, size, _ in files.signature(spark, location))
+    n_tasks = min(n_cores, n_bytes // _LEAST_TASK_BYTES)
+    busy_tasks = docs.select(F.spark_partition_id()).distinct()
+    if 2 * n_files >= n_tasks or 2 * busy_tasks.count() >= n_tasks:
+        return docs
+    return docs.repartition(n_tasks)
 
 
 def map_texts(

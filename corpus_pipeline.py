@@ -7,8 +7,11 @@ changes a text also renews its ``n_chars``.
 
 Odd rows are treated as ``moodtape.llm`` describes: null and empty texts fall at the first stage,
 and of repeated rows one survives the third. An empty corpus gives an empty result.
+
+As a job: ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,9 @@ from moodtape.llm import line_dedup, packing, quality_rules, queries, simhash
 from moodtape.llm.secret_model import SecretModel, labelled_samples
 from moodtape.llm.secret_scan import SecretScanner
 from moodtape.llm.tasks import named
-from moodtape.storage.workspace import materialize
+from moodtape.session import build_session
+from moodtape.sources.outputs import OutputFolder
+from moodtape.storage.workspace import frees_scratch, materialize_outcome
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,12 +66,36 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents, handing them on as Parquet."""
-    *cleaning, last = (stage for _, stage in STAGES)
-    docs = queries.documents(spark, sf_dir)
-    for stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    """Apply all stages to a data folder's documents, handing them on as Parquet.
+
+    Once a stage's result is written, its input and working tables are discarded. So no more than
+    two copies of the corpus are stored at a time.
+    """
+
+    def result_of(n_stages: int) -> DataFrame:
+        _, stage = STAGES[n_stages - 1]
+        if n_stages == 1:
+            return stage(spark, queries.documents(spark, sf_dir), sf_dir)
+        return stage(spark, materialize_outcome(spark, lambda: result_of(n_stages - 1)), sf_dir)
+
+    return result_of(len(STAGES))
+
+
+@frees_scratch
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write a corpus as the table ``sequences`` in ``output``, one row per training sequence."""
+    with OutputFolder(spark, output).rewriting() as folder:
+        return folder.write_table("sequences", packing.assemble(run(spark, data_dir)))
+
+
+def main() -> None:
+    """Run ``write_sequences`` from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder to write to")
+    options = parser.parse_args()
+    sequences = write_sequences(build_session(), options.data, options.output)
+    print(f"Wrote {sequences.count()} sequences to {options.output}.")
 
 
 def _rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -76,3 +105,7 @@ def _rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -
     if "n_chars" in docs.columns:
         rewritten = rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
     return rewritten.select(*map(named, docs.columns))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,9 +1,12 @@
 """The five stages on a made-up corpus in which each has something to do."""
 
+from pathlib import Path
+
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from moodtape.llm import bpe, queries
+from moodtape.storage.workspace import shared_folder
 from tests.helpers import LARGE_DATA_METHODS, assert_same_rows, session_settings, write_parquet
 from tests.llm.corpus import prose, supplied
 from tests.test_lost_executors import losing_shuffle_output
@@ -45,6 +48,28 @@ def test_lost_shuffle_files_do_not_change_the_sequences(spark, sample_dir):
         assert_same_rows(corpus_pipeline.run(spark, sample_dir), expected)
 
 
+def test_each_stage_finds_only_its_input_in_scratch_and_the_job_leaves_none(
+    spark, tmp_path, monkeypatch
+):
+    def scratch_tables():
+        return set(Path(shared_folder(spark)).glob("moodtape-scratch-*/*"))
+
+    def watched(stage):
+        def apply(*arguments):
+            held.append(len(scratch_tables() - before))
+            return stage(*arguments)
+
+        return apply
+
+    before, held = scratch_tables(), []
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    data_dir = write_documents(tmp_path, [(1, prose(1)), (2, prose(2)), (3, prose(1))])
+    (sequence,) = corpus_pipeline.write_sequences(spark, data_dir, f"{tmp_path}/out").collect()
+    assert sorted(sequence.doc_ids) == [1, 2]
+    assert held == [0, 1, 1, 1, 1] and scratch_tables() == before
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
 

@@ -6,16 +6,15 @@ Aho-Corasick automaton finds, checks it against the token before, and steps back
 No position is given up twice, which keeps the time linear in the text.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 
 from moodtape.errors import UnusableInputError
 
-# The table of verdicts on pairs of tokens is filled on demand, up to this size.
-_TABLE_PAIRS = 400_000
+# The slots of the table of verdicts on pairs of tokens. A prime number spreads the pairs evenly.
+_TABLE_SLOTS = 1_299_709
 # Pieces advance together, one array operation per step. That pays only while many take part, so
 # the few longest take the same steps alone, unless they are short anyway.
 _LONE_PIECES, _SHORT_SYMBOLS = 32, 64
@@ -46,7 +45,7 @@ class BacktrackingEncoder:
                 self._origins[ids[left + right]] = rank, ids[left], ids[right]
                 self._merge_ranks[pair] = rank
 
-        self._compatible = lru_cache(_TABLE_PAIRS)(self._stay_apart)
+        self._compatible = PairTable(self._stay_apart)
         self._matcher = LongestMatcher(usable)
         self._sizes, self._next_shorter = np.zeros((2, n_ids), np.int64)
         numbers = list(usable.values())
@@ -72,7 +71,7 @@ class BacktrackingEncoder:
         position, token = 0, longest[0]
         while True:
             after = position + self._sizes.item(token)
-            fits = not tokens or self._compatible(tokens[-1] * self._n_ids + token)
+            fits = not tokens or self._compatible.of_one(tokens[-1] * self._n_ids + token)
             if fits and after not in dead_ends:
                 tokens.append(token)
                 if after == len(symbols):
@@ -95,8 +94,8 @@ class BacktrackingEncoder:
             after = position + self._sizes[token]
             fits = ~is_dead_end[after]
             inner = np.flatnonzero(fits & ~is_border[position])
-            numbers, pairs = pd.factorize(ending_at[position[inner]] * self._n_ids + token[inner])
-            fits[inner] = np.fromiter(map(self._compatible, pairs.tolist()), bool)[numbers]
+            pairs = ending_at[position[inner]] * self._n_ids + token[inner]
+            fits[inner] = self._compatible.of_many(pairs)
 
             taken, refused = np.flatnonzero(fits), np.flatnonzero(~fits)
             ending_at[after[taken]] = token[taken]
@@ -128,6 +127,36 @@ class BacktrackingEncoder:
         return False
 
 
+class PairTable:
+    """Verdicts on numbered pairs of tokens, in an array of fixed size that is filled on demand.
+
+    A slot holds twice the number of its pair, plus the verdict. A pair takes its slot from any
+    other, which is then judged anew when it is next needed.
+    """
+
+    def __init__(self, decide: Callable[[int], bool], n_slots: int = _TABLE_SLOTS) -> None:
+        self._decide = decide
+        self._slots = np.full(n_slots, _NONE, np.int64)
+
+    def of_one(self, pair: int) -> bool:
+        """The verdict on one pair."""
+        slot = pair % len(self._slots)
+        if (entry := self._slots.item(slot)) >> 1 != pair:
+            self._slots[slot] = entry = 2 * pair + self._decide(pair)
+        return bool(entry & 1)
+
+    def of_many(self, pairs: np.ndarray) -> np.ndarray:
+        """The verdict on each pair."""
+        slots = pairs % len(self._slots)
+        entries = self._slots[slots]
+        absent = np.flatnonzero(entries >> 1 != pairs)
+        if len(absent):
+            distinct, numbers = np.unique(pairs[absent], return_inverse=True)
+            verdicts = np.fromiter(map(self._decide, distinct.tolist()), bool)
+            self._slots[slots[absent]] = entries[absent] = (2 * distinct + verdicts)[numbers]
+        return (entries & 1).astype(bool)
+
+
 class LongestMatcher:
     """An Aho-Corasick automaton that gives the longest token starting at each position.
 

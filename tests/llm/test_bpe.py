@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from moodtape.errors import UnusableInputError
 from moodtape.llm import bpe, queries
-from moodtape.llm.backtracking import BacktrackingEncoder
+from moodtape.llm.backtracking import BacktrackingEncoder, PairTable
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, prose, supplied
 
@@ -55,6 +55,18 @@ def test_any_merge_list_gives_the_replayed_result(seed):
         assert [tokens[n] for n in ids[start:end]] == replay_merges(text, merges)
 
 
+@given(batches=st.lists(st.lists(st.integers(0, 40) | st.integers(0, 2**40), max_size=30)))
+def test_pairs_that_share_a_slot_keep_their_own_verdicts(batches):
+    def decide(pair):
+        return pair % 3 == 0
+
+    table = PairTable(decide, n_slots=7)
+    for pairs in batches:
+        expected = list(map(decide, pairs))
+        assert table.of_many(np.array(pairs, np.int64)).tolist() == expected
+        assert list(map(table.of_one, pairs)) == expected
+
+
 @settings(max_examples=150, deadline=None)
 @given(texts=st.lists(st.text(max_size=30) | st.lists(TRICKY, max_size=30).map("".join)))
 def test_any_batch_equals_the_library(both, texts):

@@ -118,6 +118,20 @@ class Vocabulary:
         passages = [specials.split(text.decode(errors="replace")) for text in texts]
         return _joined(pa.array(passages, pa.list_(pa.string())), self._encode_passages).to_pylist()
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of one text, and for each the start and end of the characters that it touches."""
+        if self._suffix:
+            # Normalising moves and drops characters, and only the library keeps track of that.
+            encoding = self._library_tokenizer.encode(text, add_special_tokens=False)
+            spans = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+            return np.array(encoding.ids, ID_TYPE), spans
+        data = text.encode()
+        ids = np.frombuffer(self.encode([data])[0], ID_TYPE)
+        sizes = self._token_sizes[ids]
+        ends = np.cumsum(sizes)
+        character_of = np.cumsum(np.frombuffer(data, np.uint8) >> 6 != 0b10) - 1
+        return ids, np.column_stack([character_of[ends - sizes], character_of[ends - 1] + 1])
+
     def decode(self, packed: bytes) -> str:
         """The text of packed ids. A file that names no decoder gives the tokens between spaces."""
         spellings, offsets = self._offset_table
@@ -148,14 +162,6 @@ class Vocabulary:
             return False
         return self.pieces(before + after) == self.pieces(before) + self.pieces(after)
 
-    @cached_property
-    def library_tokenizer(self) -> Tokenizer:
-        """The tokenizers library's own encoder, which is slower but also reports offsets."""
-        tokenizer = Tokenizer.from_str(self._content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def _encode_passages(self, passages: pa.Array) -> pa.Array:
         """Encode texts that are either one special token or free of them."""
         special_ids = pa.array([pack_ids([n]) for n in self.special_ids.values()], pa.binary())
@@ -226,6 +232,22 @@ class Vocabulary:
                 spellings[number] = token.encode() if token in self.special_ids else _spelled(token)
         return np.frombuffer(b"".join(spellings), np.uint8), np.cumsum([0, *map(len, spellings)])
 
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        """How many bytes of a text each id stands for, in a vocabulary without word ends."""
+        ids = json.loads(self._content)["model"]["vocab"] | self.special_ids
+        sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        for token, number in ids.items():
+            sizes[number] = len(token.encode() if token in self.special_ids else token)
+        return sizes
+
+    @cached_property
+    def _library_tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _symbols(self, token: str) -> str:
         plain = token.removesuffix(self._suffix).translate(_BYTE_OF_SYMBOL)
         ends_word = len(plain) < len(token)

@@ -129,8 +129,7 @@ class _ByteEncoder:
         return [np.frombuffer(ids, ID_TYPE) for ids in packed]
 
     def ids_with_offsets(self, text: str) -> tuple[Sequence[int], Sequence[tuple[int, int]]]:
-        encoding = self.vocabulary.library_tokenizer.encode(text, add_special_tokens=False)
-        return encoding.ids, encoding.offsets
+        return self.vocabulary.encode_with_offsets(text)
 
     def always_separates(self, before: str, after: str) -> bool:
         return self.vocabulary.always_separates(before, after)

@@ -47,6 +47,13 @@ def test_splicing_gives_the_ids_of_the_whole_text(encoder, whole, text, chunk, o
     assert joined(spliced_ids(text, encoder, Chunking(chunk, overlap))) == whole(text)
 
 
+def test_offsets_count_characters_also_where_a_token_holds_part_of_one():
+    text = "a 😀 b<|endoftext|>\n"
+    _, spans = load_encoder(tokenizer_file(queries.BYTE_VOCABULARY)).ids_with_offsets(text)
+    touched = [text[start:end] for start, end in spans]
+    assert touched == ["a", " 😀", "😀", " b", "<|endoftext|>", "\n"]
+
+
 def test_prose_is_spliced_at_every_chunk(encoder, whole):
     text = prose(3, 2_000)
     runs = list(spliced_ids(text, encoder, Chunking(500, 40)))

@@ -35,7 +35,7 @@ IDENTIFIERS = """
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -59,6 +59,11 @@ def test_patterns_in_odd_texts(spark, scanner):
         assert [tuple(span) for span in row.secrets if span.kind != "random"] == plain_spans(text)
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, scanner):
+    (row,) = in_order(scanner.scan(numbered(spark, [f'😀 Token = "{HEX}" secret=short'])))
+    assert list(map(tuple, row.secrets)) == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_the_model_finds_unseen_keys_and_spares_identifiers(spark, scanner):
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]

@@ -19,6 +19,7 @@ from moodtape.ml.classifier import (
     train_and_test,
 )
 from moodtape.ml.evaluation import Confusion
+from moodtape.ml.partitioning import spread
 from moodtape.operators import features, labels
 from moodtape.operators.ranking import with_place
 from moodtape.session import concurrently
@@ -29,6 +30,8 @@ _POINT_IN_TIME_CATEGORIES = ("market_regime",)
 
 # While one forest's rows are being prepared or scored, another can keep the executors busy.
 _FORESTS_AT_ONCE = 2
+# A test row is scored some fifty times for the importances, so a task takes only this many.
+_IMPORTANCE_TASK_ROWS = 3_500
 
 _TUNING_SCHEMA = (
     "max_depth int, min_leaf_rows int, fit_rows bigint, validation_rows bigint, "
@@ -101,7 +104,7 @@ def feature_importance(
     )
     shuffled = F.col("feature")
     variants = (
-        ring.join(donors, "place")
+        spread(ring.join(donors, "place"), ["place"], n_rows, _IMPORTANCE_TASK_ROWS)
         .withColumn("feature", F.explode(F.lit([*inputs, None])))
         .withColumns(
             {c: F.when(shuffled == c, F.col("donor")[c]).otherwise(F.col(c)) for c in inputs}

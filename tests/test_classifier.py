@@ -119,6 +119,24 @@ def test_scoring_neither_shuffles_nor_stores(spark, split, forest):
     assert set(shared.glob("*/*")) <= before
 
 
+@pytest.mark.parametrize("depth", [0, 10])
+def test_votes_are_counted_in_batches_and_equal_those_of_mllib(spark, large_dir, depth):
+    days = datasets.split_days(spark, large_dir)
+    settings = ForestSettings(trees=5, max_depth=depth, grove_trees=3)
+    fitted = Forest.fit(TrainingSet.prepare(days.where("is_train")), settings)
+    regime = F.expr("if(trades_count = 2, 'Never seen', market_regime)")
+    days, key = days.withColumn("market_regime", regime).coalesce(1), ["account", "trade_date"]
+    votes = Counter()
+    for model in fitted.models:
+        by_mllib = model.transform(fitted.preprocessor.with_features(days))
+        for account, day, raw in by_mllib.select(*key, "rawPrediction").collect():
+            votes[account, day] += raw.toArray()
+    scored = fitted.score(days, key)
+    expected = {day: tuple(found / sum(found)) for day, found in votes.items()}
+    assert plan_of(scored).count("ArrowEvalPython") == 1 and "from_json" not in plan_of(scored)
+    assert {row[:2]: row[-3:] for row in scored.collect()} == expected
+
+
 def test_a_forest_takes_over_ten_thousand_categories(spark):
     tags = [f"string(id) AS {name}" for name in labels.CATEGORY_INPUTS]
     label = f"if(id % 2 = 0, 'Loss', 'Profit') AS {labels.LABEL}"

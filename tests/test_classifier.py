@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from moodtape import schemas
@@ -87,6 +88,22 @@ def test_the_groves_hold_all_trees_and_differ(forest):
     assert len({grove.getSeed() for grove in forest.models}) == 3
 
 
+def test_only_two_groves_grow_at_once_when_one_fills_the_cores(split, monkeypatch):
+    def counted_fit(estimator, rows):
+        growing.add(estimator.uid)
+        at_once.append(len(growing))
+        model = fit(estimator, rows)
+        growing.remove(estimator.uid)
+        return model
+
+    fit, growing, at_once = RandomForestClassifier.fit, set(), []
+    training = TrainingSet.prepare(split.where("is_train"))
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted_fit)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    Forest.fit(training, ForestSettings(trees=4, max_depth=1, grove_trees=1, partition_rows=100))
+    assert (len(at_once), max(at_once)) == (4, 2)
+
+
 def test_next_day_columns_are_not_inputs(split, forest):
     blind = split.drop(labels.LABEL, labels.TARGET, "next_day_trades")
     assert_same_rows(forest.forecast(blind), forest.forecast(split))

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ from moodtape.ml.classifier import (
 from moodtape.ml.evaluation import Confusion
 from moodtape.operators import labels
 from moodtape.queries import datasets
+from moodtape.session import concurrently
 from moodtape.storage.workspace import materialize, shared_folder
 from tests.helpers import (
     LARGE_DATA_METHODS,
@@ -104,6 +106,25 @@ def test_only_two_groves_grow_at_once_when_one_fills_the_cores(split, monkeypatc
     assert (len(at_once), max(at_once)) == (4, 2)
 
 
+def test_forests_fitted_side_by_side_share_the_limit_on_groves(spark, split, monkeypatch):
+    def counted_fit(estimator, rows):
+        growing.add(estimator.uid)
+        at_once.append(len(growing))
+        model = fit(estimator, rows)
+        growing.remove(estimator.uid)
+        return model
+
+    fit, growing, at_once = RandomForestClassifier.fit, set(), []
+    training = TrainingSet.prepare(split.where("is_train"))
+    settings = ForestSettings(trees=2, max_depth=1, grove_trees=1, partition_rows=100)
+    rows = training.partitioned(settings.partition_rows)
+    monkeypatch.setattr(TrainingSet, "partitioned", lambda *_: rows)
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted_fit)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    concurrently(spark, [partial(Forest.fit, training, settings)] * 2)
+    assert (len(at_once), max(at_once)) == (4, 2)
+
+
 def test_next_day_columns_are_not_inputs(split, forest):
     blind = split.drop(labels.LABEL, labels.TARGET, "next_day_trades")
     assert_same_rows(forest.forecast(blind), forest.forecast(split))

@@ -55,31 +55,32 @@ def tune_forest(
 ) -> DataFrame:
     """Score each depth and leaf size on the last fifth of the training days, and mark the best.
 
-    Ties go to the simpler forest: the shallower one, then the one with larger leaves.
+    Ties go to the simpler forest: the shallower one, then the one with larger leaves. One forest is
+    grown per leaf size, to the greatest depth: the shallower ones are its upper levels.
     """
     split = labels.time_split(train)
     fitting, validation = train_and_test(split)
     training = TrainingSet.prepare(fitting)
     sizes = labels.split_summary(split).first()
 
-    def trial(max_depth: int, min_leaf_rows: int) -> dict:
-        candidate = replace(settings, max_depth=max_depth, min_leaf_rows=min_leaf_rows)
-        predictions = Forest.fit(training, candidate).predict_test_days(validation)
+    def trial(forest: Forest, max_depth: int) -> dict:
+        predictions = forest.cut_to(max_depth).predict_test_days(validation)
         return {
             "max_depth": max_depth,
-            "min_leaf_rows": min_leaf_rows,
+            "min_leaf_rows": forest.settings.min_leaf_rows,
             "fit_rows": sizes.train_rows,
             "validation_rows": sizes.test_rows,
             "validation_split_date": sizes.split_date,
             "balanced_accuracy": Confusion.of(predictions).balanced_accuracy(),
         }
 
-    simplest_first = [
-        partial(trial, depth, leaf)
-        for depth in sorted(depths)
+    fits = [
+        partial(Forest.fit, training, replace(settings, max_depth=max(depths), min_leaf_rows=leaf))
         for leaf in sorted(leaf_sizes, reverse=True)
     ]
-    results = concurrently(train.sparkSession, simplest_first, _FORESTS_AT_ONCE)
+    grown = concurrently(train.sparkSession, fits, _FORESTS_AT_ONCE)
+    simplest_first = [partial(trial, forest, depth) for depth in sorted(depths) for forest in grown]
+    results = concurrently(train.sparkSession, simplest_first)
     best = max(results, key=lambda result: result["balanced_accuracy"])
     rows = ({**result, "is_best": result is best} for result in results)
     return small_table(train.sparkSession, rows, _TUNING_SCHEMA)

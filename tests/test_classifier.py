@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -222,6 +223,34 @@ def test_tuning_prefers_the_simpler_of_equal_forests(split):
     assert trials.where("is_best").select("max_depth", "min_leaf_rows").collect() == [(5, 20)]
 
 
+@pytest.fixture(scope="module")
+def noisy_train(split):
+    """Training days of which half have a random bucket, so that trees grow deep."""
+    chance = F.get(F.lit(list(labels.BUCKETS)), F.expr("pmod(hash(account, trade_date), 6)"))
+    return split.where("is_train").withColumn(labels.LABEL, F.coalesce(chance, labels.LABEL))
+
+
+def test_a_cut_forest_scores_like_one_grown_to_that_depth(split, noisy_train):
+    training = TrainingSet.prepare(noisy_train)
+    deep = Forest.fit(training, replace(SMALL_FOREST, max_depth=10))
+    for depth in (0, 5):
+        shallow = Forest.fit(training, replace(SMALL_FOREST, max_depth=depth))
+        expected = shallow.predict_test_days(split)
+        assert_same_rows(deep.cut_to(depth).predict_test_days(split), expected)
+
+
+def test_tuning_grows_one_forest_per_leaf_size(noisy_train, monkeypatch):
+    def recorded_fit(training, settings):
+        grown.append((settings.max_depth, settings.min_leaf_rows))
+        return fit(training, settings)
+
+    fit, grown = Forest.fit, []
+    monkeypatch.setattr(Forest, "fit", recorded_fit)
+    trials = experiments.tune_forest(noisy_train, settings=ForestSettings(trees=3)).collect()
+    assert [trial[:2] for trial in trials] == [(5, 20), (5, 2), (10, 20), (10, 2)]
+    assert sorted(grown) == [(10, 2), (10, 20)]
+
+
 def test_odd_rows_are_predicted_too(spark, awkward_dir):
     daily = datasets.daily_features(spark, awkward_dir)
     predictions = experiments.predict_with_history(daily, SMALL_FOREST).collect()

@@ -44,7 +44,8 @@ def stream_forecasts(spark: SparkSession, feed: Feed, model: str, output: str) -
     table = KeyedTable.of(no_forecasts, f"{output}/forecasts", ["account"], ["trade_date"])
 
     def upsert(changed_days: DataFrame) -> None:
-        table.upsert(forest.forecast(materialize(changed_days)))
+        # A backfill changes an account's whole history, of which only the last day is scored.
+        table.upsert(forest.forecast(materialize(features.latest_days(changed_days))))
 
     feed.for_each_batch(_running_days(spark, feed), output, "update", upsert)
     return table.read()

@@ -11,6 +11,7 @@ from moodtape.ml.classifier import Forest, ForestSettings, TrainingSet
 from moodtape.plans.scoring import run_forecast
 from moodtape.queries import datasets, model_inputs_sql, streams_sql, study_sql
 from moodtape.sources.tables import DayTable, KeyedTable
+from moodtape.storage.workspace import materialize
 from moodtape.streaming import account_days, fills, late_index
 from moodtape.streaming.runner import Feed
 from tests.helpers import (
@@ -79,6 +80,23 @@ def test_streamed_forecasts_equal_batch_forecasts(spark, awkward_dir, tmp_path):
     assert_same_rows(streamed, run_forecast(spark, model, handoff, str(tmp_path / "batch")))
 
 
+def test_a_batch_of_forecasts_stores_one_day_per_account(spark, tmp_path, monkeypatch):
+    def counted(days):
+        stored = materialize(days)
+        sizes.append(stored.count())
+        return stored
+
+    rows = [handoff_row(account=a, index_date=f"2024-03-0{day}") for a in "AB" for day in "12345"]
+    write_parquet(tmp_path / "handoff.parquet" / "0.parquet", rows, schemas.HANDOFF)
+    model, feed, sizes = str(tmp_path / "model"), Feed(str(tmp_path / "handoff.parquet")), []
+    training = TrainingSet.prepare(datasets.labelled_days(spark, str(tmp_path)))
+    Forest.fit(training, ForestSettings(trees=1, max_depth=1)).save(spark, model)
+    monkeypatch.setattr(account_days, "materialize", counted)
+    forecasts = account_days.stream_forecasts(spark, feed, model, str(tmp_path / "output"))
+    assert_same_rows(forecasts.selectExpr("account", "day(trade_date)"), [("A", 5), ("B", 5)])
+    assert sizes == [2]
+
+
 def test_a_replay_publishes_after_each_of_several_batches(spark, awkward_dir, tmp_path):
     stored, sentiment = datasets.paths(awkward_dir, "fills", "sentiment")
     before, feed = spark.conf.getAll, Feed.replay(spark, stored, batches=4)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.errors import MissingOutputError, UnusableInputError
-from moodtape.ml import classifier, experiments
+from moodtape.ml import classifier, experiments, preprocessing
 from moodtape.ml.classifier import (
     BoostedTrees,
     BoostingSettings,
@@ -176,6 +176,18 @@ def test_votes_are_counted_in_batches_and_equal_those_of_mllib(spark, large_dir,
     assert {row[:2]: row[-3:] for row in scored.collect()} == expected
 
 
+def test_few_categories_reach_the_forest_without_json_and_give_the_same_trees(
+    split, noisy_train, monkeypatch
+):
+    dense = TrainingSet.prepare(noisy_train)
+    assert "from_json" not in plan_of(dense.rows)
+    monkeypatch.setattr(preprocessing, "_MOST_DENSE_INDICATORS", 0)
+    sparse = TrainingSet.prepare(noisy_train)
+    assert "from_json" in plan_of(sparse.rows)
+    forests = [Forest.fit(training, SMALL_FOREST) for training in (dense, sparse)]
+    assert_same_rows(*(fitted.predict_test_days(split) for fitted in forests))
+
+
 def test_a_forest_takes_over_ten_thousand_categories(spark):
     tags = [f"string(id) AS {name}" for name in labels.CATEGORY_INPUTS]
     label = f"if(id % 2 = 0, 'Loss', 'Profit') AS {labels.LABEL}"

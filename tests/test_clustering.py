@@ -3,11 +3,12 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodtape import schemas
 from moodtape.errors import MissingOutputError, UnusableInputError
-from moodtape.ml import kmeans, silhouette
+from moodtape.ml import kernels, kmeans, silhouette
 from moodtape.ml.clustering import Clustering, Sweep
 from moodtape.ml.comparisons import archetype_changes
 from moodtape.ml.kmeans import KMeansSettings
@@ -16,7 +17,7 @@ from moodtape.operators.archetypes import name_archetypes
 from moodtape.operators.features import PROFILE_FEATURES
 from moodtape.storage.workspace import materialize
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, handoff_row, table_of
+from tests.helpers import assert_same_rows, frame, handoff_row, plan_of, table_of
 
 
 def profiles_of(spark, points):
@@ -92,6 +93,18 @@ def test_fits_do_not_depend_on_the_partitions(spark):
     assert np.array(one[5]) == pytest.approx(np.array(many[5]))
 
 
+def test_points_are_assigned_in_batches_with_the_ties_of_the_saved_model(spark):
+    rng = np.random.default_rng(9)
+    points = points_of(spark, rng.integers(4, size=(200, 10)) / 10, 3)
+    fits = {k: (rng.integers(4, size=(k, 10)) / 10).tolist() for k in (2, 6)}
+    assigned, expected = kmeans.assign(points, fits), []
+    for k, centres in fits.items():
+        nearest = points.select("account", kmeans.nearest_centre(centres)["cluster"]).collect()
+        expected += [(account, k, cluster) for account, cluster in nearest]
+    assert "zip_with" not in plan_of(assigned)
+    assert_same_rows(assigned.drop("vector"), expected)
+
+
 def test_scores_of_large_clusters_are_estimates_within_the_recorded_tolerance(spark):
     rng = np.random.default_rng(7)
     points = rng.standard_t(4, size=(26_000, 10)) + 6 * (np.arange(26_000) < 1_500)[:, None]
@@ -155,6 +168,49 @@ def test_exact_silhouettes_equal_brute_force(spark, either_method):
     assert (rows[1].own_distance, rows[1].other_distance) == (0, 0)
 
 
+def test_groupings_share_the_distances_of_their_accounts(monkeypatch):
+    def counted_sqrt(squares, out):
+        n_distances.append(squares.size)
+        return sqrt(squares, out=out)
+
+    sqrt, n_distances = np.sqrt, []
+    members = pa.table(
+        {
+            "grouping": [2, 2, 2, 3, 3, 3],
+            "account": ["a", "b", None] * 2,
+            "cluster": [0, 0, 1, 0, 1, 1],
+            "vector": [[0.0], [1.0], [5.0]] * 2,
+            "weight": [1.0, 1.0, 1.0, 2.0, 3.0, 4.0],
+        }
+    )
+    monkeypatch.setattr(np, "sqrt", counted_sqrt)
+    sums = kernels.distance_sums(members, members.slice(0, 5)).to_pydict()
+    assert sum(n_distances) == 3 * 3
+    assert sums["other"] == [0, 1] * 6
+    assert sums["distance"] == pytest.approx([1, 5, 1, 4, 9, 0, 0, 3, 2, 0, 10, 12])
+    assert sums["weight"] == [1, 1, 1, 1, 2, 0, 0, 3, 2, 0, 2, 3]
+
+
+def test_groupings_scored_together_equal_brute_force(spark, either_method):
+    rng = np.random.default_rng(8)
+    points, rows, expected = rng.normal(size=(60, 10)), [], []
+    for k in range(2, 9):
+        # The groupings differ in their accounts, and the last one in its vectors too.
+        vectors = points[k:] if k < 8 else points[k:] ** 2
+        clusters = rng.integers(k, size=len(vectors))
+        rows += [(k, f"{k + n:05d}", int(clusters[n]), list(v)) for n, v in enumerate(vectors)]
+        expected += list(brute_force.silhouettes(vectors, clusters))
+    schema = "grouping int, account string, cluster int, vector array<double>"
+    scores = silhouette.exact_silhouettes(table_of(spark, schema, rows)).collect()
+    assert [row.silhouette for row in sorted(scores)] == pytest.approx(expected)
+
+
+def test_every_block_of_distances_gets_a_task_of_its_own(spark):
+    members = members_of(spark, np.arange(4_000.0)[:, None], np.arange(4_000) % 2)
+    below_the_sums = plan_of(silhouette.exact_silhouettes(members)).split("CoGroupsInArrow")[1]
+    assert below_the_sums.count("Exchange") == 2 and "hashpartitioning" not in below_the_sums
+
+
 def test_distances_are_not_squared(spark):
     members = members_of(spark, [[1.0], [2.0], [3.0], [10.0]], [0, 0, 1, 1])
     mean = silhouette.exact_silhouettes(members).groupBy().avg("silhouette").first()[0]
